@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeris.operators import enrich as en
 from aeris.operators import feeds as fd
+from aeris.operators import geo
 from aeris.operators import quality as ql
 from aeris.operators import reports as rp
+from aeris.operators import stats as st
+from aeris.operators import timeseries as ts
 from aeris.sources.tables import read_readings, read_stations
 
 
@@ -189,3 +192,94 @@ def station_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return ql.readings_outside_service(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+# Time-series analytics.
+def rolling_24h_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.rolling_24h_pm25(read_readings(spark, data_dir))
+
+
+def nowcast_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.nowcast_pm25(read_readings(spark, data_dir))
+
+
+def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.category_transitions(_enriched(spark, data_dir))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.pollution_episodes(_enriched(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.reporting_gaps(read_readings(spark, data_dir))
+
+
+def flatline_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.flatline_sensors(read_readings(spark, data_dir))
+
+
+def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.daily_completeness(read_readings(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.weekday_hour_profile(_enriched(spark, data_dir))
+
+
+def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.latest_reading_per_station(_enriched(spark, data_dir))
+
+
+def top_aqi_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.top_aqi_readings(_enriched(spark, data_dir))
+
+
+def daily_worst_stations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.daily_worst_stations(_enriched(spark, data_dir), 10)
+
+
+def exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.exceedance_days(_enriched(spark, data_dir))
+
+
+def monthly_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.monthly_station_report(_enriched(spark, data_dir))
+
+
+def aqi_rollup_by_type_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.aqi_rollup_by_type_station(_enriched(spark, data_dir))
+
+
+# Statistics.
+def station_pm25_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.station_pm25_percentiles(read_readings(spark, data_dir))
+
+
+def approx_pm25_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.approx_pm25_quantiles(read_readings(spark, data_dir))
+
+
+def approx_daily_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.approx_daily_station_count(read_readings(spark, data_dir))
+
+
+def pollutant_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.pollutant_correlations(read_readings(spark, data_dir))
+
+
+def sigma_clipped_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.sigma_clipped_station_means(spark, read_readings(spark, data_dir))
+
+
+# Geography.
+def station_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.station_neighbors(read_stations(spark, data_dir))
+
+
+def neighbor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.neighbor_components(spark, read_stations(spark, data_dir))
+
+
+def city_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.city_hourly_aqi(_enriched(spark, data_dir), read_stations(spark, data_dir))
