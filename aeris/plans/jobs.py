@@ -8,6 +8,7 @@ them in a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeris.operators import enrich as en
 from aeris.operators import feeds as fd
@@ -16,7 +17,11 @@ from aeris.operators import quality as ql
 from aeris.operators import reports as rp
 from aeris.operators import stats as st
 from aeris.operators import timeseries as ts
-from aeris.sources.tables import read_readings, read_stations
+from aeris.plans import pipeline as pl
+from aeris.session import run_folder
+from aeris.sources import extracts as ex
+from aeris.sources import storage as so
+from aeris.sources.tables import read_extract_lines, read_readings, read_stations
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,3 +288,84 @@ def neighbor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.city_hourly_aqi(_enriched(spark, data_dir), read_stations(spark, data_dir))
+
+
+# Extract files, loads and exports.
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.scan_extracts(read_extract_lines(spark, data_dir))
+
+
+def extract_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.quarantine(read_extract_lines(spark, data_dir)).select("file_name", "line_no", "reason")
+
+
+def extract_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.file_inventory(read_extract_lines(spark, data_dir))
+
+
+def extract_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.schema_drift(read_extract_lines(spark, data_dir))
+
+
+def raw_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "raw_load_typed")
+    pl.load_stage(spark, read_extract_lines(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/raw")
+
+
+def raw_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "raw_load_inferred")
+    pl.load_stage_all_columns(spark, read_extract_lines(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/raw")
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "csv_sink")
+    so.write_csv(read_readings(spark, data_dir), out)
+    return so.read_csv(spark, out)
+
+
+def raw_parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "raw_parquet_snapshot")
+    so.write_parquet(read_readings(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "json_records_export")
+    enriched_path = f"{out}/analytics"
+    so.write_parquet(_enriched(spark, data_dir), enriched_path)
+    enriched = spark.read.parquet(enriched_path)
+    schemas = {}
+    for name, report in pl.REPORTS.items():
+        df = report(enriched)
+        schemas[name] = df.schema
+        so.write_json_records(df, f"{out}/{name}")
+    return so.read_json_records(spark, f"{out}/daily_stats", schemas["daily_stats"])
+
+
+def daily_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "daily_extract_ingest")
+    pl.ingest_extract_days(spark, read_extract_lines(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/raw")
+
+
+def readings_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the readings into the current-readings table one delivery month at a time."""
+    out = run_folder(spark, "readings_upsert_latest")
+    readings = read_readings(spark, data_dir)
+    month = F.date_format("extract_date", "yyyy-MM")
+    months = sorted(r[0] for r in readings.select(month).distinct().collect())
+    for m in months:
+        so.merge_current(spark, readings.where(month == m), m, out)
+    return so.read_current(spark, out)
+
+
+def elt_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "elt_script_run")
+    return pl.run_daily(spark, read_extract_lines(spark, data_dir), out)
+
+
+def elt_dag_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "elt_dag_run")
+    return pl.run_scheduled(spark, read_extract_lines(spark, data_dir), out)
