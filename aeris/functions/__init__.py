@@ -17,8 +17,10 @@ from aeris.functions.aqi import (
 )
 from aeris.functions.keys import station_key, type_key
 from aeris.functions.timeparts import (
+    as_utc_instant,
     day_of_week,
     epoch_seconds,
+    wall_clock_of,
     from_hour_index,
     hour_index,
     hour_start,
@@ -26,6 +28,8 @@ from aeris.functions.timeparts import (
 )
 
 __all__ = [
+    "as_utc_instant",
+    "wall_clock_of",
     "CATEGORIES",
     "HEALTH_BANDS",
     "HEALTH_TOP",

@@ -58,3 +58,31 @@ def from_hour_index(idx: Column | str) -> Column:
 def day_of_week(ts: Column | str) -> Column:
     """Day of week with Sunday as 0 and Saturday as 6."""
     return (F.dayofweek(_col(ts)) - 1).cast("long")
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def as_utc_instant(ts: Column | str) -> Column:
+    """The instant whose UTC wall clock equals a zone-less date-time (no session zone).
+
+    Streaming watermarks need ``TIMESTAMP`` columns; this maps wall-clock time
+    to one without any daylight-saving shift.
+    """
+    t = _col(ts)
+    micros = (
+        F.datediff(F.to_date(t), F.lit(EPOCH_DATE)).cast("long") * _MICROS_PER_DAY
+        + (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+    return F.timestamp_micros(micros)
+
+
+def wall_clock_of(instant: Column | str) -> Column:
+    """Inverse of :func:`as_utc_instant`: the UTC wall clock of an instant, zone-less."""
+    micros = F.unix_micros(_col(instant))
+    days = F.floor(micros / _MICROS_PER_DAY)
+    rest = (micros - days * _MICROS_PER_DAY) / F.lit(1_000_000)
+    return F.lit(EPOCH_DATE).cast("timestamp_ntz") + F.make_dt_interval(
+        days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)")
+    )

@@ -225,8 +225,8 @@ EXTRACT_SCHEMA_DRIFT_SQL = """
 WITH h AS (SELECT file_name, string_split(line, ',') AS h FROM extract_lines WHERE line_no = 1),
 s AS (SELECT ['station_id','station_type','timestamp','pm25','pm10','no2','o3','so2','co','temperature','humidity'] AS s)
 SELECT file_name,
-  list_filter(s, x -> NOT list_contains(h, x)) AS missing,
-  list_filter(h, x -> NOT list_contains(s, x)) AS extra,
-  list_filter(s, x -> list_contains(h, x)) <> list_filter(h, x -> list_contains(s, x)) AS reordered
+  list_filter(s, lambda x: NOT list_contains(h, x)) AS missing,
+  list_filter(h, lambda x: NOT list_contains(s, x)) AS extra,
+  list_filter(s, lambda x: list_contains(h, x)) <> list_filter(h, lambda x: list_contains(s, x)) AS reordered
 FROM h, s WHERE h <> s
 """
