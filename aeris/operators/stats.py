@@ -84,8 +84,13 @@ def pollutant_correlations(readings: DataFrame) -> DataFrame:
     )
     aggs = []
     for m in CORRELATED:
-        r = F.corr("pm25", m)
-        aggs.append(F.when(F.isnan(r), F.lit(None)).otherwise(r).alias(f"corr_{m}"))
+        # Moments over complete pairs only; ANSI-safe division gives NULL for
+        # a single pair or a constant side instead of failing the job.
+        pair = F.col("pm25").isNotNull() & F.col(m).isNotNull()
+        x = F.when(pair, F.col("pm25"))
+        y = F.when(pair, F.col(m))
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs.append(r.alias(f"corr_{m}"))
     return keyed.groupBy("station_id").agg(*aggs)
 
 
