@@ -20,7 +20,9 @@ from aeris.operators import timeseries as ts
 from aeris.plans import pipeline as pl
 from aeris.session import run_folder
 from aeris.sources import extracts as ex
+from aeris.schema import RAW_SCHEMA
 from aeris.sources import storage as so
+from aeris.sources import synth as sy
 from aeris.sources.tables import read_extract_lines, read_readings, read_stations
 
 
@@ -309,13 +311,13 @@ def extract_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "raw_load_typed")
-    pl.load_stage(spark, read_extract_lines(spark, data_dir), out)
+    pl.load_stage(spark, read_extract_lines(spark, data_dir), out, validate_timestamps=False)
     return spark.read.parquet(f"{out}/raw")
 
 
 def raw_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "raw_load_inferred")
-    pl.load_stage_all_columns(spark, read_extract_lines(spark, data_dir), out)
+    pl.load_stage_all_columns(spark, read_extract_lines(spark, data_dir), out, validate_timestamps=False)
     return spark.read.parquet(f"{out}/raw")
 
 
@@ -369,3 +371,96 @@ def elt_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_dag_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "elt_dag_run")
     return pl.run_scheduled(spark, read_extract_lines(spark, data_dir), out)
+
+
+# Synthetic readings for the registered stations (30 days from 2025-11-01).
+SYNTH_START = "2025-11-01"
+SYNTH_DAYS = 30
+
+
+def synth_station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS)
+
+
+def synth_activity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS)
+    return sy.with_factors(grid, sy.DAILY_PROFILE).select("station_id", "station_type", "timestamp", "base", "r", "w")
+
+
+def synth_readings_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = sy.with_factors(sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS))
+    return sy.gaussian_readings(grid)
+
+
+def synth_readings_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = sy.with_factors(
+        sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS), sy.SCHEDULED_PROFILE
+    )
+    return sy.uniform_readings(grid)
+
+
+def synth_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sy.synthetic_readings(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS)
+
+
+# Storage steps of the runs, each on its own.
+def raw_table_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the empty raw table (an existing one is left alone); its schema as rows."""
+    out = run_folder(spark, "raw_table_init")
+    so.init_table(spark, f"{out}/raw", RAW_SCHEMA)
+    so.init_table(spark, f"{out}/raw", RAW_SCHEMA)
+    table = spark.read.parquet(f"{out}/raw")
+    rows = [(f.name, f.dataType.simpleString(), table.count()) for f in table.schema.fields]
+    return spark.createDataFrame(rows, "column_name string, data_type string, rows bigint")
+
+
+def analytics_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "analytics_materialize")
+    so.write_parquet(_enriched(spark, data_dir), f"{out}/analytics")
+    return spark.read.parquet(f"{out}/analytics")
+
+
+def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports as temporary views over the enriched table; list them with row counts."""
+    out = run_folder(spark, "report_views")
+    so.write_parquet(_enriched(spark, data_dir), f"{out}/analytics")
+    names = pl.publish_report_views(spark, spark.read.parquet(f"{out}/analytics"))
+    counts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}") for n in names]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the enriched table and three reports as Parquet; list what was written."""
+    out = run_folder(spark, "parquet_export")
+    so.write_parquet(_enriched(spark, data_dir), f"{out}/analytics")
+    enriched = spark.read.parquet(f"{out}/analytics")
+    written = {"analytics": f"{out}/analytics"}
+    for name, report in pl.REPORTS.items():
+        so.write_parquet(report(enriched), f"{out}/{name}")
+        written[name] = f"{out}/{name}"
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, p in written.items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def json_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the overall summary as one JSON object and read it back."""
+    out = run_folder(spark, "json_summary_export")
+    summary = rp.summary_stats(_enriched(spark, data_dir))
+    so.write_json_object(summary, f"{out}/summary_stats")
+    return spark.read.schema(summary.schema).json(f"{out}/summary_stats")
+
+
+def backfill_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the health category to a stored scheduled-run table, written to a new location."""
+    out = run_folder(spark, "backfill_category")
+    so.write_parquet(_enriched_scheduled(spark, data_dir).drop("health_category"), f"{out}/analytics")
+    stored = spark.read.parquet(f"{out}/analytics")
+    so.write_parquet(en.with_health(stored, color=False), f"{out}/analytics_categorised")
+    return spark.read.parquet(f"{out}/analytics_categorised")

@@ -38,14 +38,20 @@ REPORTS = {
 }
 
 
-def load_stage(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, int]:
+def load_stage(
+    spark: SparkSession, lines: DataFrame, out: str, validate_timestamps: bool = True
+) -> dict[str, int]:
     """Parse and validate the extracts; replace the raw table; quarantine rejects.
 
-    Lines are classified once and checkpointed, so accepted rows, rejects and
-    per-file counts come from one parse.
+    With ``validate_timestamps`` (the daily run) only lines that pass every
+    check are loaded; without it every readable line is loaded with its
+    timestamp text untouched, as a plain typed load does. Lines are classified
+    once and checkpointed, so loaded rows, rejects and per-file counts come
+    from one parse.
     """
     classified = ex.classify_lines(lines).checkpoint()
-    accepted = classified.where(F.col("reason").isNull()).select(*ex.typed_columns())
+    keep = F.col("reason").isNull() if validate_timestamps else F.col("readable")
+    accepted = classified.where(keep).select(*ex.typed_columns())
     metrics = so.load_raw(accepted, f"{out}/raw")
     so.write_parquet(spark.read.parquet(f"{out}/raw"), f"{out}/raw_snapshot")
     so.write_parquet(
@@ -82,6 +88,20 @@ def export_stage(spark: SparkSession, out: str) -> dict:
     return summary
 
 
+def publish_report_views(spark: SparkSession, enriched: DataFrame, scheduled: bool = False) -> list[str]:
+    """Publish the reports as replaceable temporary views; returns their names."""
+    if scheduled:
+        views = {
+            "hourly_patterns": rp.hourly_patterns_scheduled(enriched),
+            "station_summary": rp.station_summary_scheduled(enriched),
+        }
+    else:
+        views = {name: report(enriched) for name, report in REPORTS.items()}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def run_daily(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Load, transform and export; returns the overall summary of the run."""
     load_stage(spark, lines, out)
@@ -90,9 +110,11 @@ def run_daily(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return rp.summary_stats(spark.read.parquet(f"{out}/analytics"))
 
 
-def load_stage_all_columns(spark: SparkSession, lines: DataFrame, out: str) -> None:
+def load_stage_all_columns(
+    spark: SparkSession, lines: DataFrame, out: str, validate_timestamps: bool = True
+) -> None:
     """Replace the raw table keeping every header column; write the snapshot."""
-    rows = ex.scan_extracts_all_columns(lines).drop("file_name", "line_no")
+    rows = ex.scan_extracts_all_columns(lines, validate_timestamps).drop("file_name", "line_no")
     so.write_parquet(rows, f"{out}/raw")
     raw = spark.read.parquet(f"{out}/raw")
     so.write_parquet(raw, f"{out}/raw_snapshot")
@@ -105,8 +127,7 @@ def transform_stage_scheduled(spark: SparkSession, out: str) -> None:
     raw = spark.read.parquet(f"{out}/raw")
     so.write_parquet(en.enrich_readings_scheduled(raw.select(*RAW_COLUMNS)), f"{out}/analytics")
     enriched = spark.read.parquet(f"{out}/analytics")
-    rp.hourly_patterns_scheduled(enriched).createOrReplaceTempView("hourly_patterns")
-    rp.station_summary_scheduled(enriched).createOrReplaceTempView("station_summary")
+    publish_report_views(spark, enriched, scheduled=True)
     stats = rp.run_stats(enriched).first()
     log.info("transformed %s records, mean AQI %s", stats["total_records"], stats["avg_aqi"])
 

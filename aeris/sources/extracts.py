@@ -98,7 +98,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(bad_ts, "bad_timestamp")
         .when(bad_num, "bad_number")
     )
-    return joined.withColumn("reason", reason)
+    # ``readable``: bound by name with numeric measures; the timestamp is not checked.
+    readable = ~missing & ~count_off & ~bad_num
+    return joined.withColumns({"reason": reason, "readable": readable})
 
 
 def typed_columns() -> list[Column]:
@@ -110,9 +112,17 @@ def typed_columns() -> list[Column]:
     return out
 
 
-def scan_extracts(lines: DataFrame) -> DataFrame:
-    """Accepted data lines: file name, line number and the eleven raw columns."""
-    ok = classify_lines(lines).where(F.col("reason").isNull())
+def scan_extracts(lines: DataFrame, validate_timestamps: bool = False) -> DataFrame:
+    """Readable data lines: file name, line number and the eleven raw columns.
+
+    A line is readable when its file's header names all eleven raw columns,
+    its field count matches the header and every measure is a number or a
+    NULL token. The timestamp stays text as written and is not checked unless
+    ``validate_timestamps`` is set, which keeps only lines the validation
+    accepts (the set a validated load uses).
+    """
+    classified = classify_lines(lines)
+    ok = classified.where(F.col("reason").isNull() if validate_timestamps else F.col("readable"))
     return ok.select("file_name", "line_no", *typed_columns())
 
 
@@ -185,7 +195,7 @@ def all_header_names(lines: DataFrame) -> list[str]:
     return RAW_COLUMNS + extra
 
 
-def scan_extracts_all_columns(lines: DataFrame) -> DataFrame:
+def scan_extracts_all_columns(lines: DataFrame, validate_timestamps: bool = False) -> DataFrame:
     """Accepted data lines keeping every header column, extras included.
 
     Raw measures are doubles; an extra column becomes a double when every
@@ -193,7 +203,8 @@ def scan_extracts_all_columns(lines: DataFrame) -> DataFrame:
     station_type and timestamp stay text.
     """
     names = all_header_names(lines)
-    ok = classify_lines(lines).where(F.col("reason").isNull())
+    classified = classify_lines(lines)
+    ok = classified.where(F.col("reason").isNull() if validate_timestamps else F.col("readable"))
     cols = []
     for n in names:
         pos = F.array_position("header", n)

@@ -56,6 +56,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def init_table(spark: SparkSession, path: str, schema) -> bool:
+    """Create an empty Parquet table with ``schema`` unless one exists; True if created."""
+    if path_exists(spark, path):
+        return False
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return True
+
+
 def load_raw(df: DataFrame, path: str) -> dict[str, int]:
     """Replace the raw table with the eleven raw columns of ``df``, values untouched.
 

@@ -30,8 +30,12 @@ def _valid_ts(v: str) -> bool:
         return False
 
 
-def reference_parse(rows):
-    """(accepted rows, rejected (file, line, reason)) from (file_name, line_no, line)."""
+def reference_parse(rows, validate_timestamps=True):
+    """(loaded rows, rejected (file, line, reason)) from (file_name, line_no, line).
+
+    Without ``validate_timestamps`` a line with a bad timestamp but numeric
+    measures is still loaded, as the plain scan does.
+    """
     files = defaultdict(dict)
     for f, n, line in rows:
         files[f][n] = line
@@ -50,10 +54,12 @@ def reference_parse(rows):
                 continue
             val = {c: fields[header.index(c)] for c in RAW_COLUMNS}
             val = {c: (None if v in NULL_TOKENS else v) for c, v in val.items()}
+            bad_num = any(val[m] is not None and not NUMBER.match(val[m]) for m in MEASURES)
             if val["timestamp"] is not None and not _valid_ts(val["timestamp"]):
                 rejected.append((f, n, "bad_timestamp"))
-                continue
-            if any(val[m] is not None and not NUMBER.match(val[m]) for m in MEASURES):
+                if validate_timestamps or bad_num:
+                    continue
+            elif bad_num:
                 rejected.append((f, n, "bad_number"))
                 continue
             typed = [val[c] if c in TEXT_COLUMNS or val[c] is None else float(val[c]) for c in RAW_COLUMNS]
@@ -100,10 +106,11 @@ def _sort_key(t):
 
 
 def _check(spark, lines_df, rows):
-    exp_ok, exp_bad = reference_parse(rows)
-    got_ok = sorted(tuple(r) for r in ex.scan_extracts(lines_df).collect())
+    for validate in (True, False):
+        exp_ok, exp_bad = reference_parse(rows, validate)
+        got_ok = [tuple(r) for r in ex.scan_extracts(lines_df, validate).collect()]
+        assert sorted(got_ok, key=_sort_key) == sorted(exp_ok, key=_sort_key)
     got_bad = sorted(tuple(r) for r in ex.quarantine(lines_df).select("file_name", "line_no", "reason").collect())
-    assert sorted(got_ok, key=_sort_key) == sorted(exp_ok, key=_sort_key)
     assert got_bad == sorted(exp_bad)
 
 
@@ -112,7 +119,9 @@ def test_made_up_extracts(spark):
     _check(spark, lines_df, rows)
     bad = {(r["line_no"]): r["reason"] for r in ex.quarantine(lines_df).where("file_name like '%_a.csv'").collect()}
     assert bad == {6: "bad_timestamp", 7: "bad_timestamp", 8: "field_count", 9: "bad_number"}
-    ok = {r["line_no"]: r for r in ex.scan_extracts(lines_df).collect() if r["file_name"].endswith("_a.csv")}
+    ok = {r["line_no"]: r for r in ex.scan_extracts(lines_df, True).collect() if r["file_name"].endswith("_a.csv")}
+    plain = {r["line_no"] for r in ex.scan_extracts(lines_df).collect() if r["file_name"].endswith("_a.csv")}
+    assert plain - set(ok) == {6, 7}
     assert ok[3]["station_id"] == "ST000002" and ok[3]["pm25"] is None and ok[3]["so2"] is None
     assert ok[5]["station_id"] == " ST000003 " and ok[5]["pm25"] == 1e-05
     assert ok[10]["station_id"] == "ST,000005"

@@ -71,7 +71,7 @@ def test_day_ingest_is_idempotent_in_any_order(spark, sf01, scratch):
     pl.ingest_extract_days(spark, lines, f"{scratch}/b", days[half:])
     twice = spark.read.parquet(f"{scratch}/b/raw")
     _multiset_equal(twice, once)
-    expected = ex.scan_extracts(lines).select(*RAW_COLUMNS, ex.extract_date_of(F.col("file_name")).alias("extract_date"))
+    expected = ex.scan_extracts(lines, True).select(*RAW_COLUMNS, ex.extract_date_of(F.col("file_name")).alias("extract_date"))
     _multiset_equal(once, expected)
     assert spark.read.parquet(f"{scratch}/b/ingest_log").groupBy("file_name").count().where("count > 1").count() == 0
 
@@ -107,7 +107,7 @@ def test_daily_run_writes_everything_and_matches_reports(spark, sf01, scratch):
     lines = spark.read.parquet(f"{sf01}/extract_lines.parquet")
     out = f"{scratch}/run"
     summary = pl.run_daily(spark, lines, out).first().asDict()
-    raw = ex.scan_extracts(lines).select(*RAW_COLUMNS)
+    raw = ex.scan_extracts(lines, validate_timestamps=True).select(*RAW_COLUMNS)
     assert summary == rp.summary_stats(en.enrich_readings(raw)).first().asDict()
     for name in ["raw", "raw_snapshot", "quarantine", "analytics", "reports/daily_stats", "json/hourly_patterns"]:
         assert os.path.isdir(f"{out}/{name}")
@@ -132,6 +132,6 @@ def test_daily_run_refuses_empty_raw_before_writing(spark, scratch):
 def test_scheduled_run_counts(spark, sf01, scratch):
     lines = spark.read.parquet(f"{sf01}/extract_lines.parquet")
     row = pl.run_scheduled(spark, lines, f"{scratch}/dag").first()
-    n = ex.scan_extracts(lines).count()
+    n = ex.scan_extracts(lines, True).count()
     assert row["raw_rows"] == n and row["analytics_rows"] == n and row["counts_match"] is True
     assert spark.table("hourly_patterns").count() <= 25

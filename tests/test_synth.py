@@ -1,0 +1,45 @@
+"""The synthetic-readings generator: distributions, gap rates and repeatability."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from aeris.sources import synth as sy
+
+
+def _stations(spark, n=40):
+    types = list(sy.PM25_BASE)
+    rows = [(f"ST{i:06d}", types[i % len(types)]) for i in range(n)]
+    return spark.createDataFrame(rows, "station_id string, station_type string")
+
+
+def test_daily_profile_levels_and_gaps(spark):
+    df = sy.synthetic_readings(_stations(spark), "2025-11-01", 30).cache()
+    n = df.count()
+    assert n == 40 * 30 * 24
+    rates = df.agg(*[(F.count_if(F.col(c).isNull()) / n).alias(c) for c in ("pm25", "no2", "o3", "so2")]).first()
+    assert abs(rates["pm25"] - 0.05) < 0.01 and abs(rates["no2"] - 0.03) < 0.01
+    assert abs(rates["o3"] - 0.02) < 0.01 and rates["so2"] == 0
+    quiet = df.where(~F.hour(F.col("timestamp").cast("timestamp_ntz")).isin(list(sy.DAILY_PROFILE.rush_hours)))
+    weekday = quiet.where(F.weekday(F.col("timestamp").cast("timestamp_ntz")) < 5)
+    means = {r["station_type"]: r["m"] for r in weekday.groupBy("station_type").agg(F.avg("pm25").alias("m")).collect()}
+    for t, base in sy.PM25_BASE.items():
+        assert abs(means[t] - base) < 2.0 + (1.0 if base < 20 else 0.0)
+    assert df.where((F.col("pm25") < 0) | (F.col("humidity") > 100)).count() == 0
+    rush = df.where(F.hour(F.col("timestamp").cast("timestamp_ntz")) == 8).agg(F.avg("no2")).first()[0]
+    calm = df.where(F.hour(F.col("timestamp").cast("timestamp_ntz")) == 3).agg(F.avg("no2")).first()[0]
+    assert rush > calm * 1.3
+
+
+def test_scheduled_profile_ranges(spark):
+    grid = sy.with_factors(sy.station_grid(_stations(spark), "2025-11-01", 7), sy.SCHEDULED_PROFILE)
+    df = sy.uniform_readings(grid)
+    lo_hi = df.agg(F.min("o3"), F.max("o3"), F.min("humidity"), F.max("humidity")).first()
+    assert 20 <= lo_hi[0] and lo_hi[1] <= 80 and 40 <= lo_hi[2] and lo_hi[3] <= 90
+
+
+def test_same_output_under_any_partitioning(spark):
+    stations = _stations(spark)
+    a = sy.synthetic_readings(stations, "2025-11-01", 3)
+    b = sy.synthetic_readings(stations.repartition(7), "2025-11-01", 3)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
