@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aeris.operators import enrich as en
 from aeris.operators import feeds as fd
 from aeris.operators import geo
+from aeris.operators import models as md
 from aeris.operators import quality as ql
 from aeris.operators import reports as rp
 from aeris.operators import stats as st
@@ -464,3 +465,21 @@ def backfill_category(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/analytics")
     so.write_parquet(en.with_health(stored, color=False), f"{out}/analytics_categorised")
     return spark.read.parquet(f"{out}/analytics_categorised")
+
+
+# Learned models.
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.station_profile_clusters(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+def pm25_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.pm25_next_hour_forecast(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+def learned_pm25_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    filled, _ = md.learned_pm25_gap_fill(read_readings(spark, data_dir))
+    return filled
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.reading_anomaly_scores(read_readings(spark, data_dir))
