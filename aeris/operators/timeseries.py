@@ -72,68 +72,73 @@ def rolling_24h_pm25(readings: DataFrame, min_hours: int = 18) -> DataFrame:
     )
 
 
-def _nowcast_of(arr: Column, target: Column) -> Column:
-    """NowCast of ``target`` from an array of (h, c) structs within its 12 hours."""
-    values = F.transform(arr, lambda x: x["c"])
-    cmax = F.array_max(values)
-    cmin = F.array_min(values)
-    w = F.when(cmax == 0, F.lit(1.0)).otherwise(cmin / cmax)
-    ws = F.greatest(w, F.lit(0.5))
-    num = F.aggregate(
-        arr, F.lit(0.0), lambda acc, x: acc + F.pow(ws, target - x["h"]) * x["c"]
-    )
-    den = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.pow(ws, target - x["h"]))
-    return num / den
+def _nowcast_weight(values: list[Column]) -> Column:
+    """w* = max(cmin / cmax, 0.5) over the present values (1 when cmax is 0)."""
+    cmax = F.greatest(*values)
+    cmin = F.least(*values)
+    return F.greatest(F.when(cmax == 0, F.lit(1.0)).otherwise(cmin / cmax), F.lit(0.5))
 
 
-def _recent(lo: Column) -> Column:
-    """Number of window values at or after hour ``lo``."""
-    return F.size(F.filter("arr", lambda x: x["h"] >= lo))
+def _weighted(values: list[Column], ws: Column) -> tuple[Column, Column, Column]:
+    """Weighted sum, weight total and count of ``values[i]`` at hour offset ``i``."""
+    num = sum((F.coalesce(F.pow(ws, F.lit(float(i))) * v, F.lit(0.0)) for i, v in enumerate(values)), F.lit(0.0))
+    den = sum(
+        (F.when(v.isNotNull(), F.pow(ws, F.lit(float(i)))).otherwise(0.0) for i, v in enumerate(values)),
+        F.lit(0.0),
+    )
+    used = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in values), F.lit(0))
+    return num, den, used
 
 
 def nowcast_pm25(readings: DataFrame) -> DataFrame:
     """12-hour weighted NowCast per station and clock hour.
 
     A NowCast exists for hour h when at least two of h, h-1 and h-2 have data.
-    For hours with data it is computed from the window ending there. The only
-    hour without data that can qualify is the one right after a data hour whose
-    previous hour also has data; its window holds the same values, so it is
-    emitted from the data hour's row. One sort per station serves both.
+    For hours with data it is computed from the twelve hours ending there. The
+    only hour without data that can qualify is the one right after a data hour
+    whose previous hour also has data; its window holds the same values shifted
+    by one hour, so it is emitted from the data hour's row.
+
+    One sort per station feeds row lags 1..11 of (hour, value); the value at
+    hour offset i is the lag whose hour is exactly h - i, so gaps are handled
+    without range frames, and the weighting is plain arithmetic in generated
+    code.
     """
     w = Window.partitionBy("k").orderBy("h")
-    frame = w.rangeBetween(-11, 0)
     hourly = hourly_pm25(readings)
-    arr = F.collect_list(F.struct(F.col("h"), F.col("c"))).over(frame)
-    base = hourly.select(
+    lagged = hourly.select(
         "k",
         "h",
-        arr.alias("arr"),
+        "c",
+        *[F.lag("h", j).over(w).alias(f"h_{j}") for j in range(1, 12)],
+        *[F.lag("c", j).over(w).alias(f"c_{j}") for j in range(1, 12)],
         F.lead("h").over(w).alias("next_h"),
     )
+    at_offset = [F.col("c")]
+    for i in range(1, 12):
+        picks = [F.when(F.col(f"h_{j}") == F.col("h") - i, F.col(f"c_{j}")) for j in range(1, i + 1)]
+        at_offset.append(F.coalesce(*picks))
+    by_offset = lagged.select("k", "h", "next_h", *[v.alias(f"v{i}") for i, v in enumerate(at_offset)])
+    vals = [F.col(f"v{i}") for i in range(12)]
+    shifted = [F.lit(None).cast("double")] + vals[:11]
+    weights = by_offset.withColumns({"ws_own": _nowcast_weight(vals), "ws_next": _nowcast_weight(vals[:11])})
+    own_num, own_den, own_used = _weighted(vals, F.col("ws_own"))
+    next_num, next_den, next_used = _weighted(shifted, F.col("ws_next"))
+    no_next = F.col("next_h").isNull() | (F.col("next_h") != F.col("h") + 1)
     own = F.when(
-        _recent(F.col("h") - 2) >= 2,
-        F.struct(
-            F.col("h").alias("t"),
-            F.size("arr").alias("n"),
-            _nowcast_of(F.col("arr"), F.col("h")).alias("v"),
-        ),
-    )
-    next_arr = F.filter("arr", lambda x: x["h"] >= F.col("h") - 10)
-    has_prev = _recent(F.col("h") - 1) >= 2
+        F.col("v1").isNotNull() | F.col("v2").isNotNull(),
+        F.struct(F.col("h").alias("t"), own_used.alias("n"), (own_num / own_den).alias("v")),
+    )
     nxt = F.when(
-        (F.col("next_h").isNull() | (F.col("next_h") != F.col("h") + 1)) & has_prev,
-        F.struct(
-            (F.col("h") + 1).alias("t"),
-            F.size(next_arr).alias("n"),
-            _nowcast_of(next_arr, F.col("h") + 1).alias("v"),
-        ),
-    )
-    out = base.select("k", F.explode(F.filter(F.array(own, nxt), lambda x: x.isNotNull())).alias("o"))
+        no_next & F.col("v1").isNotNull(),
+        F.struct((F.col("h") + 1).alias("t"), next_used.alias("n"), (next_num / next_den).alias("v")),
+    )
+    out = weights.select("k", F.inline(F.array(own, nxt))).where(F.col("t").isNotNull())
     return out.select(
         F.col("k").alias("station_id"),
-        from_hour_index(F.col("o.t")).alias("hour_start"),
-        F.col("o.n").cast("int").alias("hours_used"),
-        F.col("o.v").alias("nowcast"),
+        from_hour_index(F.col("t")).alias("hour_start"),
+        F.col("n").cast("int").alias("hours_used"),
+        F.col("v").alias("nowcast"),
     )
 
 
