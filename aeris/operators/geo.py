@@ -95,11 +95,14 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label. Labels only decrease and stay inside the component, so at the fixed
-    point every node carries the component minimum. Labels are checkpointed
-    every round so the plan stays one round deep.
+    point every node carries the component minimum. The edge list is
+    checkpointed once and the labels every round, so each round reads stored
+    data and the plan stays one round deep.
     """
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = (
+        edges.select(F.col("src"), F.col("dst"))
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .checkpoint()
     )
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
     while True:

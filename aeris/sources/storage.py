@@ -1,8 +1,9 @@
 """Writers for the raw layer, snapshots, exports and the current-readings table.
 
-Tables are Parquet folders. Partitioned writes are not repartitioned by their
-partition column first: each task writes its own files, so one busy day never
-lands in a single task. Every write replaces what it owns and nothing
+Tables are Parquet folders. Partitioned writes are range-partitioned by the
+partition column plus the station and time first: each task then holds a
+contiguous run of days and writes few files, while a busy day is still split
+over several tasks instead of landing whole in one. Every write replaces what it owns and nothing
 else: whole-table loads overwrite the folder, the day ingest overwrites only
 the extract days it loads (dynamic partition overwrite), and the keyed merge
 rewrites only the reading days a batch touches. All of them are idempotent, so
@@ -115,6 +116,7 @@ def ingest_days(accepted: DataFrame, path: str) -> None:
     """
     (
         accepted.select(*RAW_COLUMNS, "extract_date")
+        .repartitionByRange("extract_date", "station_id", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_date")
@@ -213,7 +215,8 @@ def merge_current(spark: SparkSession, batch: DataFrame, batch_id: str, path: st
     # Cut the lineage: the write replaces partitions that this plan reads.
     staged = rows.checkpoint()
     (
-        staged.write.mode("overwrite")
+        staged.repartitionByRange("day", "station_id", "timestamp")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)

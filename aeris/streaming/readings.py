@@ -153,17 +153,26 @@ class WindowAlertWriter:
         last = rows.agg(F.max("batch")).first()[0]
         return None if last is None else rows.where(F.col("batch") == last).drop("batch")
 
-    def latest_windows(self, before: int) -> DataFrame | None:
-        """The newest version of every window written by batches before ``before``."""
+    def latest_windows(self, before: int, start_from=None, start_before=None) -> DataFrame | None:
+        """The newest version of every window written by batches before ``before``.
+
+        Optional bounds on ``window_start`` are applied before the grouping, so
+        Parquet statistics skip the files and row groups of other hours.
+        """
         versions = self._batches("windows", before)
         if versions is None:
             return None
+        if start_from is not None:
+            versions = versions.where(F.col("window_start") >= F.lit(str(start_from)).cast("timestamp_ntz"))
+        if start_before is not None:
+            versions = versions.where(F.col("window_start") < F.lit(str(start_before)).cast("timestamp_ntz"))
         newest = versions.groupBy("station_id", "window_start").agg(F.max("batch").alias("batch"))
         return versions.join(newest, ["station_id", "window_start", "batch"]).drop("batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch, "windows", batch_id)
-        self._advance(batch_id, final_all=False)
+        written = self.spark.read.parquet(f"{self.out}/windows/batch={batch_id}")
+        self._advance(batch_id, final_all=False, batch_newest=written.agg(F.max("last_arrival")).first()[0])
 
     def finish(self) -> None:
         """After the input is exhausted every window is final: raise the rest.
@@ -174,37 +183,35 @@ class WindowAlertWriter:
         if versions is None:
             return
         last = versions.agg(F.max("batch")).first()[0]
-        self._advance(int(last) + 1, final_all=True)
+        self._advance(int(last) + 1, final_all=True, batch_newest=None)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         # The batch id is the folder's partition value, read back as column ``batch``.
         df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
 
-    def _advance(self, batch_id: int, final_all: bool) -> None:
-        windows = self.latest_windows(batch_id + 1)
-        if windows is None:
-            return
+    def _advance(self, batch_id: int, final_all: bool, batch_newest) -> None:
         mark = self._last_batch("alert_mark", batch_id)
-        prev_cutoff = None if mark is None else mark.first()["cutoff"]
+        prev = None if mark is None else mark.first()
+        prev_cutoff = None if prev is None else prev["cutoff"]
+        newest = max([t for t in (batch_newest, None if prev is None else prev["newest"]) if t is not None], default=None)
         if final_all:
             cutoff = self.FAR_FUTURE
+        elif newest is None:
+            return
         else:
-            newest = windows.agg(F.max("last_arrival")).first()[0]
-            if newest is None:
-                return
             cutoff = str(newest - dt.timedelta(hours=self.lateness_hours + 1))
-        start = F.col("window_start")
-        fresh = windows.where((F.col("readings") > 0) & (start < F.lit(cutoff).cast("timestamp_ntz")))
-        if prev_cutoff is not None:
-            fresh = fresh.where(start >= F.lit(str(prev_cutoff)).cast("timestamp_ntz"))
+        windows = self.latest_windows(batch_id + 1, prev_cutoff, cutoff)
+        if windows is None:
+            return
+        fresh = windows.where(F.col("readings") > 0)
         rows = fresh.select("station_id", "window_start", aqi("avg_pm25").alias("aqi"), F.lit(False).alias("prior"))
         state = self._last_batch("alert_state", batch_id)
         if state is not None:
             rows = rows.unionByName(state.withColumn("prior", F.lit(True)))
         w = Window.partitionBy("station_id").orderBy("window_start")
-        prev = F.lag("aqi").over(w)
+        prev_aqi = F.lag("aqi").over(w)
         raised = (
-            rows.withColumn("prev_aqi", prev)
+            rows.withColumn("prev_aqi", prev_aqi)
             .where(~F.col("prior") & (F.col("aqi") > self.threshold))
             .where(F.col("prev_aqi").isNull() | (F.col("prev_aqi") <= self.threshold))
             .select("station_id", "window_start", "aqi", health_category("aqi").alias("health_category"))
@@ -218,8 +225,9 @@ class WindowAlertWriter:
         )
         self._write(last, "alert_state", batch_id)
         self._write(
-            self.spark.createDataFrame([(cutoff,)], "cutoff string").select(
-                F.col("cutoff").cast("timestamp_ntz").alias("cutoff")
+            self.spark.createDataFrame([(cutoff, None if newest is None else str(newest))], "cutoff string, newest string").select(
+                F.col("cutoff").cast("timestamp_ntz").alias("cutoff"),
+                F.col("newest").cast("timestamp_ntz").alias("newest"),
             ),
             "alert_mark",
             batch_id,
