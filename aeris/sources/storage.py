@@ -97,13 +97,15 @@ def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def write_json_object(df: DataFrame, path: str) -> dict:
-    """Write a one-row result as a single JSON object and return it as a dict."""
+    """Write a one-row result as a single JSON object and return it as a dict.
+
+    The row is computed once; the file is written from that row.
+    """
     row = df.first()
     if row is None:
         raise ValueError("no row to write")
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    one = df.sparkSession.createDataFrame([row], df.schema)
+    one.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
     return row.asDict()
 
 

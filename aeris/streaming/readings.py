@@ -146,12 +146,26 @@ class WindowAlertWriter:
             return None
         return self.spark.read.parquet(path).where(F.col("batch") < before)
 
+    def _batch_ids(self, name: str) -> list[int]:
+        """Batch ids written under ``out/name``, from the folder listing (no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/{name}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        ids = []
+        for status in fs.listStatus(path):
+            part = status.getPath().getName()
+            if status.isDirectory() and part.startswith("batch="):
+                ids.append(int(part.split("=", 1)[1]))
+        return ids
+
     def _last_batch(self, name: str, before: int) -> DataFrame | None:
-        rows = self._batches(name, before)
-        if rows is None:
+        """What the newest batch before ``before`` wrote under ``out/name``."""
+        ids = [i for i in self._batch_ids(name) if i < before]
+        if not ids:
             return None
-        last = rows.agg(F.max("batch")).first()[0]
-        return None if last is None else rows.where(F.col("batch") == last).drop("batch")
+        return self.spark.read.parquet(f"{self.out}/{name}/batch={max(ids)}")
 
     def latest_windows(self, before: int, start_from=None, start_before=None) -> DataFrame | None:
         """The newest version of every window written by batches before ``before``.
@@ -179,11 +193,9 @@ class WindowAlertWriter:
 
         Runs as one more batch after the last one written, and is safe to repeat.
         """
-        versions = self._batches("windows", 1 << 62)
-        if versions is None:
-            return
-        last = versions.agg(F.max("batch")).first()[0]
-        self._advance(int(last) + 1, final_all=True, batch_newest=None)
+        ids = self._batch_ids("windows")
+        if ids:
+            self._advance(max(ids) + 1, final_all=True, batch_newest=None)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         # The batch id is the folder's partition value, read back as column ``batch``.
@@ -208,6 +220,8 @@ class WindowAlertWriter:
         state = self._last_batch("alert_state", batch_id)
         if state is not None:
             rows = rows.unionByName(state.withColumn("prior", F.lit(True)))
+        # Used twice below (alerts and new state); kept for this batch only.
+        rows = rows.persist()
         w = Window.partitionBy("station_id").orderBy("window_start")
         prev_aqi = F.lag("aqi").over(w)
         raised = (
@@ -224,6 +238,7 @@ class WindowAlertWriter:
             .select("station_id", "window_start", "aqi")
         )
         self._write(last, "alert_state", batch_id)
+        rows.unpersist()
         self._write(
             self.spark.createDataFrame([(cutoff, None if newest is None else str(newest))], "cutoff string, newest string").select(
                 F.col("cutoff").cast("timestamp_ntz").alias("cutoff"),
