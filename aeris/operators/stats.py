@@ -1,15 +1,15 @@
 """Per-station and per-type statistics: percentiles, sketches, clipping, correlation.
 
-Exact percentiles use Spark's ``percentile`` with a frequency column over
-(value, count) pairs: values are first counted per station with a partial
-aggregate, so a hot station contributes one row per distinct value rather than
-one per reading. Approximate answers use mergeable sketches (quantile summaries
+Exact percentiles rank (value, count) pairs that were first counted per
+station with a partial aggregate; the ranking is spread over range-partitioned
+slices, so even a station with a third of all rows and as many distinct values
+never lands in one task. Approximate answers use mergeable sketches (quantile summaries
 and HyperLogLog++), which combine map-side like any other aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.functions import parse_ts, station_key, type_key
@@ -28,19 +28,61 @@ def _value_counts(readings: DataFrame, key, value: str = "pm25") -> DataFrame:
     )
 
 
+def exact_percentiles(vc: DataFrame, percentiles: list[float], slices: int | None = None) -> DataFrame:
+    """Exact, linearly interpolated percentiles per key from (k, v, n) value counts.
+
+    With the n values of a key in ascending order (positions 0..N-1), the
+    percentile p is the value at position (N-1)*p, interpolated between its
+    neighbours. Ranks are computed without gathering a key in one task: the
+    counts are range-partitioned by (key, value), so a key with many distinct
+    values spreads over many slices; each slice's total is prefix-summed per
+    key (at most one row per slice), running counts are taken within slices,
+    and the two neighbours of each position are picked by a partial aggregate.
+    The sliced table is checkpointed so every branch sees the same slices.
+    """
+    n_slices = slices or int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        vc.repartitionByRange(n_slices, "k", "v")
+        .withColumn("slice", F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = sliced.groupBy("k", "slice").agg(F.sum("n").alias("slice_n"))
+    by_slice = Window.partitionBy("k").orderBy("slice")
+    offsets = totals.select(
+        "k",
+        "slice",
+        (F.sum("slice_n").over(by_slice) - F.col("slice_n")).alias("offset"),
+        F.sum("slice_n").over(Window.partitionBy("k")).alias("total"),
+    )
+    in_slice = Window.partitionBy("k", "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = sliced.withColumn("upto", F.sum("n").over(in_slice)).join(offsets, ["k", "slice"])
+    before = F.col("offset") + F.col("upto") - F.col("n")
+    upto = F.col("offset") + F.col("upto")
+    picks = []
+    for i, p in enumerate(percentiles):
+        pos = (F.col("total") - 1) * p
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks.append(F.max(F.when((before <= lo) & (lo < upto), F.col("v"))).alias(f"lo{i}"))
+        picks.append(F.max(F.when((before <= hi) & (hi < upto), F.col("v"))).alias(f"hi{i}"))
+    chosen = ranked.groupBy("k").agg(F.first("total").alias("total"), *picks)
+    out = [F.col("k"), F.col("total")]
+    for i, p in enumerate(percentiles):
+        pos = (F.col("total") - 1) * p
+        frac = pos - F.floor(pos)
+        out.append((F.col(f"lo{i}") + frac * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(f"p{i}"))
+    return chosen.select(*out)
+
+
 def station_pm25_percentiles(readings: DataFrame) -> DataFrame:
     """Exact median, 90th and 98th percentile of raw PM2.5 per station (linear interpolation)."""
     vc = _value_counts(readings, station_key("station_id"))
-    agg = vc.groupBy("k").agg(
-        F.sum("n").alias("readings"),
-        F.percentile(F.col("v"), F.array(*[F.lit(p) for p in PERCENTILES]), F.col("n")).alias("p"),
-    )
-    return agg.select(
+    pct = exact_percentiles(vc, PERCENTILES)
+    return pct.select(
         F.col("k").alias("station_id"),
-        "readings",
-        F.col("p")[0].alias("p50"),
-        F.col("p")[1].alias("p90"),
-        F.col("p")[2].alias("p98"),
+        F.col("total").alias("readings"),
+        F.col("p0").alias("p50"),
+        F.col("p1").alias("p90"),
+        F.col("p2").alias("p98"),
     )
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aeris.operators import geo
 from aeris.operators import stats as st
@@ -198,3 +199,16 @@ def test_approx_station_count_within_five_percent(spark, sf01):
         assert got[d]["readings"] == n
         e = len(exact[d])
         assert math.floor(e * 0.95) <= got[d]["stations"] <= math.ceil(e * 1.05)
+
+
+def test_exact_percentiles_across_slices(spark):
+    rng = np.random.default_rng(7)
+    hot = rng.normal(30, 12, 5000).round(6)
+    rows = [("HOT", float(v), 1) for v in hot] + [("COLD", float(v), 2) for v in (1.0, 2.0, 4.0)]
+    vc = spark.createDataFrame(rows, "k string, v double, n long").groupBy("k", "v").agg(F.sum("n").alias("n"))
+    got = {r["k"]: r for r in st.exact_percentiles(vc, [0.0, 0.5, 0.9, 0.98, 1.0], slices=7).collect()}
+    for q, col in [(0.0, "p0"), (0.5, "p1"), (0.9, "p2"), (0.98, "p3"), (1.0, "p4")]:
+        assert got["HOT"][col] == pytest.approx(np.percentile(hot, q * 100), rel=1e-12)
+    cold = np.array([1.0, 1.0, 2.0, 2.0, 4.0, 4.0])
+    assert got["COLD"]["total"] == 6
+    assert got["COLD"]["p1"] == pytest.approx(np.percentile(cold, 50))
