@@ -21,6 +21,12 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Remove checkpoint files of iterative jobs once their DataFrames are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (windows, dedup keys) in RocksDB: off-heap, spills to local
+    # disk, checkpointed incrementally to the shared checkpoint location.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
