@@ -71,11 +71,19 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _enriched(spark, data_dir)
+    """Refuse an empty raw table, write the enriched table (replacing it) and read it back."""
+    out = run_folder(spark, "enrich_readings")
+    raw = read_readings(spark, data_dir)
+    ql.require_rows(raw, "raw table")
+    so.write_parquet(en.enrich_readings(raw), f"{out}/analytics")
+    return spark.read.parquet(f"{out}/analytics")
 
 
 def enrich_readings_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _enriched_scheduled(spark, data_dir)
+    """Write the scheduled-run enriched table to its own location and read it back."""
+    out = run_folder(spark, "enrich_readings_scheduled")
+    so.write_parquet(_enriched_scheduled(spark, data_dir), f"{out}/analytics")
+    return spark.read.parquet(f"{out}/analytics")
 
 
 # Reports.
@@ -171,7 +179,11 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ql.exact_duplicate_readings(read_readings(spark, data_dir))
+    """Report repeated rows; also write the deduplicated raw table (one copy of each row)."""
+    out = run_folder(spark, "exact_duplicate_readings")
+    readings = read_readings(spark, data_dir)
+    so.write_parquet(ql.deduplicate_readings(readings), f"{out}/raw_deduplicated")
+    return ql.exact_duplicate_readings(readings)
 
 
 def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +311,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.quarantine(read_extract_lines(spark, data_dir)).select("file_name", "line_no", "reason")
+    """Validate every line: load accepted ones, quarantine the rest, count both per file."""
+    out = run_folder(spark, "extract_validation_quarantine")
+    pl.load_stage(spark, read_extract_lines(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no", "reason")
 
 
 def extract_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import inspect
 
 import pytest
 
+from aeris.operators import enrich as en
 from aeris.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -22,7 +23,8 @@ READ_ONLY = [
         "daily_extract_ingest", "readings_upsert_latest", "elt_script_run", "elt_dag_run", "raw_table_init",
         "analytics_materialize", "report_views", "parquet_export", "json_summary_export", "backfill_category",
         "sigma_clipped_station_means", "neighbor_components", "station_profile_clusters",
-        "pm25_next_hour_forecast", "learned_pm25_gap_fill",
+        "pm25_next_hour_forecast", "learned_pm25_gap_fill", "enrich_readings", "enrich_readings_scheduled",
+        "extract_validation_quarantine", "exact_duplicate_readings",
     }
 ]
 
@@ -40,7 +42,7 @@ def test_no_python_in_plan(spark, sf001, name):
 
 
 def test_gap_filling_never_shuffles_the_readings(spark, sf001):
-    df = jobs.enrich_readings(spark, sf001)
+    df = en.enrich_readings(spark.read.parquet(f"{sf001}/readings.parquet"))
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
