@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeris.functions import parse_ts, station_key, type_key
+from aeris.functions import hour_start, parse_ts, station_key, type_key
 from aeris.schema import MEASURES, READING_COLUMNS
 
 SENTINEL = -999.0
@@ -344,3 +344,84 @@ FROM m
 WHERE d < commissioned_on OR (decommissioned_on IS NOT NULL AND d > decommissioned_on)
 GROUP BY station_id
 """
+
+
+def station_uptime_monthly(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per registered station and month of the reading period: share of in-service hours reported.
+
+    Expected hours are the clock hours of the month that fall inside both the
+    station's service days and the days the readings cover; reported hours are
+    the distinct clock hours with any reading of the station (code trimmed and
+    upper-cased). Months come from a per-station sequence, not from a join of
+    every station with every month, so a station's work is its own months.
+    """
+    keyed = readings.where(F.col("timestamp").isNotNull()).select(
+        station_key("station_id").alias("station_id"), parse_ts("timestamp").alias("ts")
+    )
+    span = keyed.agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi")).first()
+    if span["lo"] is None:
+        return readings.sparkSession.createDataFrame(
+            [], "station_id string, month date, expected_hours bigint, reported_hours bigint, uptime_pct double"
+        )
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
+    first = F.greatest(F.col("commissioned_on"), lo)
+    last = F.least(F.coalesce(F.col("decommissioned_on"), hi), hi)
+    months = stations.where(first <= last).select(
+        "station_id",
+        first.alias("first"),
+        last.alias("last"),
+        F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    start = F.greatest(F.col("month"), F.col("first"))
+    end = F.least(F.last_day("month"), F.col("last"))
+    expected = months.select("station_id", "month", ((F.datediff(end, start) + 1) * 24).cast("long").alias("expected_hours"))
+    in_service = keyed.join(stations.select("station_id", "commissioned_on", "decommissioned_on"), "station_id").where(
+        (F.to_date("ts") >= F.col("commissioned_on"))
+        & (F.col("decommissioned_on").isNull() | (F.to_date("ts") <= F.col("decommissioned_on")))
+    )
+    reported = (
+        in_service.groupBy("station_id", F.trunc(F.to_date("ts"), "month").alias("month"), hour_start("ts").alias("h"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("station_id", "month")
+        .agg(F.count(F.lit(1)).alias("reported_hours"))
+    )
+    joined = expected.join(reported, ["station_id", "month"], "left")
+    return joined.select(
+        "station_id",
+        "month",
+        "expected_hours",
+        F.coalesce("reported_hours", F.lit(0)).alias("reported_hours"),
+        (F.coalesce("reported_hours", F.lit(0)) * 100.0 / F.col("expected_hours")).alias("uptime_pct"),
+    )
+
+
+# Reference SQL (DuckDB) over ``readings`` and ``stations``: monthly station uptime.
+STATION_UPTIME_MONTHLY_SQL = """
+WITH k AS (
+  SELECT upper(trim(station_id)) AS station_id, CAST("timestamp" AS TIMESTAMP) AS ts
+  FROM readings WHERE "timestamp" IS NOT NULL
+), span AS (SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM k),
+svc AS (
+  SELECT s.station_id, greatest(s.commissioned_on, span.lo) AS first,
+    least(coalesce(s.decommissioned_on, span.hi), span.hi) AS last
+  FROM stations s, span
+), m AS (
+  SELECT station_id, first, last,
+    unnest(generate_series(date_trunc('month', first), date_trunc('month', last), INTERVAL 1 MONTH)) AS month
+  FROM svc WHERE first <= last
+), e AS (
+  SELECT station_id, CAST(month AS DATE) AS month,
+    CAST((least(last_day(month), last) - greatest(CAST(month AS DATE), first) + 1) * 24 AS BIGINT) AS expected_hours
+  FROM m
+), r AS (
+  SELECT k.station_id, CAST(date_trunc('month', ts) AS DATE) AS month,
+    count(DISTINCT date_trunc('hour', ts)) AS reported_hours
+  FROM k JOIN stations s ON k.station_id = s.station_id
+  WHERE CAST(ts AS DATE) >= s.commissioned_on
+    AND (s.decommissioned_on IS NULL OR CAST(ts AS DATE) <= s.decommissioned_on)
+  GROUP BY ALL
+)
+SELECT e.station_id, e.month, e.expected_hours, coalesce(r.reported_hours, 0) AS reported_hours,
+  coalesce(r.reported_hours, 0) * 100.0 / e.expected_hours AS uptime_pct
+FROM e LEFT JOIN r USING (station_id, month)
+"""

@@ -560,3 +560,35 @@ SELECT CASE grouping(t, station_id) WHEN 0 THEN 'station' WHEN 1 THEN 'type' ELS
     AS pct_unhealthy
 FROM t GROUP BY ROLLUP (t, station_id)
 """
+
+
+# Daily limit values (µg/m³) used for the limit-exceedance count.
+PM10_DAILY_LIMIT = 50.0
+
+
+def limit_exceedance_days(
+    enriched: DataFrame, pm25_limit: float = DAILY_LIMIT_PM25, pm10_limit: float = PM10_DAILY_LIMIT
+) -> DataFrame:
+    """Per station: days with a daily mean, and days whose mean PM2.5 or PM10 exceeds its limit."""
+    daily = (
+        enriched.where(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("station_id", "date")
+        .agg(F.avg("pm25").alias("m25"), F.avg("pm10").alias("m10"))
+    )
+    return daily.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("m25") > pm25_limit).alias("pm25_exceedance_days"),
+        F.count_if(F.col("m10") > pm10_limit).alias("pm10_exceedance_days"),
+        F.count_if((F.col("m25") > pm25_limit) & (F.col("m10") > pm10_limit)).alias("both_exceeded_days"),
+    )
+
+
+LIMIT_EXCEEDANCE_DAYS_SQL = _E + """
+, d AS (SELECT station_id, date, avg(pm25) AS m25, avg(pm10) AS m10 FROM e
+        WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT station_id, count(*) AS days,
+  count(*) FILTER (WHERE m25 > 35.4) AS pm25_exceedance_days,
+  count(*) FILTER (WHERE m10 > 50.0) AS pm10_exceedance_days,
+  count(*) FILTER (WHERE m25 > 35.4 AND m10 > 50.0) AS both_exceeded_days
+FROM d GROUP BY station_id
+"""

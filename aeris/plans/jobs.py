@@ -498,3 +498,12 @@ def learned_pm25_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.reading_anomaly_scores(read_readings(spark, data_dir))
+
+
+# Further monitoring reports.
+def station_uptime_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.station_uptime_monthly(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+def limit_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.limit_exceedance_days(_enriched(spark, data_dir))

@@ -77,6 +77,8 @@ CASES = {
     "station_neighbors": (jobs.station_neighbors, geo.STATION_NEIGHBORS_SQL),
     "city_hourly_aqi": (jobs.city_hourly_aqi, geo.CITY_HOURLY_AQI_SQL),
     "extract_schema_drift": (jobs.extract_schema_drift, ex.EXTRACT_SCHEMA_DRIFT_SQL),
+    "station_uptime_monthly": (jobs.station_uptime_monthly, ql.STATION_UPTIME_MONTHLY_SQL),
+    "limit_exceedance_days": (jobs.limit_exceedance_days, ts.LIMIT_EXCEEDANCE_DAYS_SQL),
 }
 
 ORDERED = {"hourly_patterns", "hourly_patterns_scheduled", "hourly_pm25_series", "station_table"}
