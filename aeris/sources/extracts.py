@@ -51,9 +51,11 @@ def extract_date_of(file_name: Column) -> Column:
 
 
 def _field(name: str) -> Column:
-    """The data field under header column ``name``; NULL if absent or cut short."""
-    pos = F.col(f"pos_{name}")
-    return F.when(pos > 0, F.get(F.col("fields"), pos - 1))
+    """The data field under header column ``name``; NULL if absent or cut short.
+
+    An absent column has position 0, and ``get`` gives NULL outside the array.
+    """
+    return F.get(F.col("fields"), F.col(f"pos_{name}") - 1)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -84,14 +86,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.array(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]), lambda p: p == 0
     )
     count_off = F.size("fields") != F.size("header")
-    ts = null_if_token(_field("timestamp"))
-    bad_ts = ts.isNotNull() & ~(
-        ts.rlike(_DATETIME) & F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    ts = _field("timestamp")
+    bad_ts = F.coalesce(
+        ~ts.isin(NULL_TOKENS)
+        & ~(ts.rlike(_DATETIME) & F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()),
+        F.lit(False),
     )
     bad_num = F.lit(False)
     for m in MEASURES:
-        v = null_if_token(_field(m))
-        bad_num = bad_num | (v.isNotNull() & ~v.rlike(_NUMBER))
+        v = _field(m)
+        bad_num = bad_num | F.coalesce(~v.isin(NULL_TOKENS) & ~v.rlike(_NUMBER), F.lit(False))
     reason = (
         F.when(missing, "missing_column")
         .when(count_off, "field_count")
