@@ -31,12 +31,10 @@ def row_count_guard(raw: DataFrame) -> DataFrame:
     )
 
 
-def require_rows(df: DataFrame, what: str = "raw table") -> int:
-    """Count rows and raise ``ValueError`` when there are none."""
-    n = df.count()
-    if n == 0:
+def require_rows(df: DataFrame, what: str = "raw table") -> None:
+    """Raise ``ValueError`` when ``df`` has no rows (reads at most one row)."""
+    if df.isEmpty():
         raise ValueError(f"the {what} is empty")
-    return n
 
 
 def null_counts(df: DataFrame) -> DataFrame:
