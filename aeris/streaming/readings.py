@@ -122,7 +122,9 @@ class WindowAlertWriter:
     Each micro-batch's updated windows go to ``out/windows/batch=N``. A window
     is final once its end plus the lateness lies before the latest arrival
     seen: no counted row can still reach it. Each batch takes the windows that
-    became final since the previous batch's cutoff and raises alerts for them
+    became final since the previous batch's cutoff, appends them to
+    ``out/final/batch=N`` (so every window is written there exactly once), and
+    raises alerts for them
     in window order per station, against the station's previous final window
     kept in ``out/alert_state``. Alerts go to ``out/alerts/batch=N`` and the
     cutoff to ``out/alert_mark/batch=N``. Everything a batch writes is keyed by
@@ -215,7 +217,9 @@ class WindowAlertWriter:
         windows = self.latest_windows(batch_id + 1, prev_cutoff, cutoff)
         if windows is None:
             return
-        fresh = windows.where(F.col("readings") > 0)
+        # Windows final as of this batch are appended once to the final table.
+        self._write(windows, "final", batch_id)
+        fresh = self.spark.read.parquet(f"{self.out}/final/batch={batch_id}").where(F.col("readings") > 0)
         rows = fresh.select("station_id", "window_start", aqi("avg_pm25").alias("aqi"), F.lit(False).alias("prior"))
         state = self._last_batch("alert_state", batch_id)
         if state is not None:
@@ -264,19 +268,26 @@ def start_windows_and_alerts(
 
 
 def final_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The final hourly windows: newest version of each window with a counted row."""
-    writer = WindowAlertWriter(spark, out)
-    latest = writer.latest_windows(1 << 62)
-    return latest.where(F.col("readings") > 0).select(
+    """The final hourly windows with at least one counted row, each once."""
+    final = spark.read.parquet(f"{out}/final")
+    return final.where(F.col("readings") > 0).select(
         "station_id", "window_start", "readings", "avg_pm25", "max_pm25", "avg_no2"
     )
 
 
 def late_row_count(spark: SparkSession, out: str) -> int:
-    """Rows counted as late in the final windows."""
-    writer = WindowAlertWriter(spark, out)
-    latest = writer.latest_windows(1 << 62)
-    return int(latest.agg(F.sum("late_rows")).first()[0] or 0)
+    """Rows counted as late, over the newest version of every window.
+
+    A late row can reach a window after the window was declared final (it
+    arrived with the delivery that closed it); it is not in the window's
+    values but is in the window's newer versions, so the count takes each
+    window's largest late count over all versions. Rows older than the
+    watermark itself are dropped by Spark before aggregation and reported in
+    the query progress as rows dropped by watermark.
+    """
+    versions = spark.read.parquet(f"{out}/windows")
+    per_window = versions.groupBy("station_id", "window_start").agg(F.max("late_rows").alias("late"))
+    return int(per_window.agg(F.sum("late")).first()[0] or 0)
 
 
 def alerts(spark: SparkSession, out: str) -> DataFrame:

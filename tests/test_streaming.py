@@ -12,12 +12,12 @@ from aeris.streaming import readings as sr
 
 
 def _land(spark, readings, folder, chunks=4):
-    """Write readings as consecutive delivery-day folders, one write after another."""
+    """Write readings as consecutive delivery-day folders of one arrival-sorted file each."""
     days = sorted(r[0] for r in readings.select("extract_date").distinct().collect())
     size = max(1, -(-len(days) // chunks))
     for i in range(0, len(days), size):
         part = readings.where(F.col("extract_date").between(days[i], days[min(i + size, len(days)) - 1]))
-        part.write.parquet(f"{folder}/chunk_{i // size:05d}")
+        part.coalesce(1).sortWithinPartitions("received_at").write.parquet(f"{folder}/chunk_{i // size:05d}")
     return f"{folder}/chunk_*/*.parquet"
 
 
