@@ -369,12 +369,16 @@ def daily_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the readings into the current-readings table one delivery month at a time."""
+    """Merge the readings into the current-readings table one delivery month at a time.
+
+    The first month is merged once more at the end, as a redelivered batch
+    would be; the merge replaces that batch's own rows, so nothing changes.
+    """
     out = run_folder(spark, "readings_upsert_latest")
     readings = read_readings(spark, data_dir)
     month = F.date_format("extract_date", "yyyy-MM")
     months = sorted(r[0] for r in readings.select(month).distinct().collect())
-    for m in months:
+    for m in months + months[:1]:
         so.merge_current(spark, readings.where(month == m), m, out)
     return so.read_current(spark, out)
 
