@@ -11,13 +11,15 @@ never compare all members of a group with each other:
 3. Signatures of a candidate pair are compared batch by batch. A pair is dropped once the probability
    that it is similar enough, given the matches so far, falls below `MISS`.
 4. Pairs that remain are decided on their whole sets, and links are joined to components.
-5. Buckets that still hold several components are settled completely: all classes outside the bucket's
-   largest component are compared with every class of another component.
+5. Where buckets still hold several components, every class outside the largest is compared with all
+   classes of the others, in blocks: a task holds two blocks at most and returns one link for each class
+   and component, so that work on a large group is split and its pairs are never rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -34,10 +36,13 @@ from aeris.sources.tables import read_table
 #: 32 bands of 6 hashes find a pair with 80% in common with probability 0.9999, one with 30% in 1 of 40 cases.
 BANDS, ROWS = 32, 6
 BATCH = 32
+#: Most classes that each side of a task holds while open buckets are settled.
+BLOCK = 1024
 #: Probability with which a pair that is similar enough may be dropped after any batch.
 MISS = 1e-6
 
 
+@cache
 def least_matches(percent: int, compared: int, miss: float = MISS) -> int:
     """Fewest matches among `compared` hashes that leave a pair in.
 
@@ -167,16 +172,53 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "members_a", "members_b").mapInArrow(run, "a long, b long")
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs that are links."""
-    plausible = stored(_plausible(pairs, classes, percent), "near-duplicate-pairs")
-    nodes = plausible.select(F.col("a").alias("node")).union(plausible.select("b")).distinct()
-    sets = stored(_sets(docs, nodes, size), "near-duplicate-sets")
-    return stored(_verified(plausible, sets, percent), "near-duplicate-links")
-
-
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).where("a < b").distinct()
+def _settled(placed: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a bucket but not yet a component: one for each class and component."""
+    counts = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
+    open_buckets = largest.where("labels > 1").select("bucket", F.col("most.label").alias("most"))
+    # Buckets around one component are settled together: other bands repeat the same classes.
+    around = stored(placed.join(open_buckets, "bucket").select("most", "node", "label").distinct(), "near-duplicate-open")
+    outside = F.col("label") != F.col("most")
+    blocks = around.groupBy("most").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.ceil(F.count_if(outside) / BLOCK).alias("outside_blocks")
+    )
+    sized = around.join(blocks, "most").join(classes, "node").join(sets, "node")
+    block = lambda n: F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1)))
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    content = ["node", "label", "signature", "members"]
+    searching = sized.where(outside).select("most", block(F.col("outside_blocks")).alias("x"), each(F.col("blocks")).alias("y"), F.lit(True).alias("searching"), *content)
+    searched = sized.select("most", each(F.col("outside_blocks")).alias("x"), block(F.col("blocks")).alias("y"), F.lit(False).alias("searching"), *content)
+
+    def run(table: pa.Table) -> pa.Table:
+        searching = table.column("searching").to_numpy()
+        nodes, labels = table.column("node").to_numpy(), table.column("label").to_numpy()
+        hashes = _matrix(table.column("signature"), "<u4", BANDS * ROWS)
+        packed = table.column("members").to_pylist()
+        bounds = running(np.array([len(x) // 8 for x in packed], dtype=np.int64))
+        known, members = np.unique(np.frombuffer(b"".join(packed), dtype=np.uint64), return_inverse=True)
+        there = np.flatnonzero(~searching)
+        held = np.concatenate([members[bounds[i] : bounds[i + 1]] for i in there]) if len(there) else members[:0]
+        sizes = np.diff(bounds)
+        starts = running(sizes[there])[:-1]
+        found = []
+        for i in np.flatnonzero(searching):
+            plausible = labels[there] != labels[i]
+            for part in range(0, BANDS * ROWS, BATCH):
+                on = np.flatnonzero(plausible)
+                same = (hashes[there[on], : part + BATCH] == hashes[i, : part + BATCH]).sum(axis=1)
+                plausible[on] = same >= least_matches(percent, part + BATCH)
+            if not plausible.any():
+                continue
+            own = np.zeros(len(known), dtype=np.int32)
+            own[members[bounds[i] : bounds[i + 1]]] = 1
+            common = np.add.reduceat(own[held], starts)
+            linked = np.flatnonzero(plausible & (100 * common >= percent * (sizes[there] + sizes[i] - common)))
+            _, first = np.unique(labels[there[linked]], return_index=True)
+            found += [(nodes[i], nodes[there[k]]) for k in linked[first]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return searching.union(searched).groupBy("most", "x", "y").applyInArrow(run, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,17 +246,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key
     shared = stored(
         buckets.join(hubs.where("n > 1").select("bucket", F.col("hub.node").alias("hub")), "bucket"), "near-duplicate-buckets"
     )
-    links = _links(_pairs(shared, "node", "hub"), classes, rows, size, percent)
+    sets = stored(_sets(rows, shared.select("node").distinct(), size), "near-duplicate-sets")
+    candidates = shared.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).where("a < b").distinct()
+    links = stored(_verified(_plausible(candidates, classes, percent), sets, percent), "near-duplicate-links")
     labels = _components(spark, members, links)
-
     placed = shared.join(labels, "node").select("bucket", "node", "label")
-    counts = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
-    open_buckets = largest.where("labels > 1").select("bucket", F.col("most.label").alias("most"))
-    outside = placed.join(open_buckets, "bucket").where("label != most").select("bucket", F.col("node").alias("own"), F.col("label").alias("own_label"))
-    rest = _pairs(placed.join(outside, "bucket").where("label != own_label"), "node", "own")
-    tested = _pairs(shared, "node", "hub")
-    more = _links(rest.join(tested, ["a", "b"], "left_anti"), classes, rows, size, percent)
+    more = stored(_settled(placed, classes, sets, percent), "near-duplicate-links")
     if not more.isEmpty():
         labels = _components(spark, members, links.union(more))
 
