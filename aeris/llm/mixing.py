@@ -3,7 +3,9 @@
 Each document is due an expected number of copies: its source's target over the source's size. Within a
 source, the expected copies are summed up in order of document size, one random offset is added, and a
 document is taken once for each whole number that the sum crosses at it. Every source so comes out near
-its target with short and long documents alike, and a rerun takes the same documents.
+its target with short and long documents alike, and a rerun takes the same documents. Of a few random
+offsets, each source uses the one that brings its words nearest to the target, which matters where a
+source has few documents.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from aeris.sources.tables import read_table
 
 #: Expected copies are whole numbers of this share of a copy, so that sums are exact in any order.
 UNIT = 1_000_000
+#: Random offsets that each source chooses from.
+OFFSETS = 16
 
 
 def word_count(text: str) -> Column:
@@ -60,10 +64,14 @@ def draw(docs: DataFrame, seed: int = 1, most_copies: int = 3, key: str = "doc_i
     planned = sizes.distinct().join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     due = F.least(F.lit(most_copies * UNIT), F.round(F.col("target") / F.col("source_size") * UNIT))
     planned = planned.withColumn("due", F.when(F.col("source_size") > 0, due).otherwise(0).cast("long"))
-    summed = running_total(planned, "due", ["size", "key"], within=["source"])
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit("\0"))), F.lit(UNIT))
-    crossed = lambda at: F.floor((at + offset) / UNIT)
-    copies = (crossed(F.col("before") + F.col("due")) - crossed(F.col("before"))).cast("int")
+    summed = stored(running_total(planned, "due", ["size", "key"], within=["source"]), "mixing-sums")
+    offset = lambda i: F.pmod(F.xxhash64((F.lit(seed) + i).cast("int"), F.coalesce("source", F.lit("\0"))), F.lit(UNIT))
+    crossed = lambda at: F.floor(at / UNIT)
+    taken = lambda shift: crossed(F.col("before") + F.col("due") + shift) - crossed(F.col("before") + shift)
+    missed = [F.struct(F.abs(F.sum(taken(offset(i)) * F.col("size")) - F.first("target")).alias("by"), F.lit(i).alias("i")) for i in range(OFFSETS)]
+    best = stored(summed.groupBy(F.col("source").alias("of")).agg(F.least(*missed)["i"].alias("best")), "mixing-offsets")
+    summed = summed.join(best, F.col("source").eqNullSafe(F.col("of")))
+    copies = taken(offset(F.col("best"))).cast("int")
     drawn = summed.select(*columns, "source_size", "target", copies.alias("copies"))
     same = [sizes[c].eqNullSafe(drawn[c]) for c in columns]
     return sizes.join(drawn, same).select(sizes["key"].alias(key), sizes["source"], sizes["size"], "source_size", "target", "copies")
