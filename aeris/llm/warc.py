@@ -13,7 +13,7 @@ that it belongs to.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,14 @@ LEAST_SHARED = 1000
 #: Offsets are followed inside parts of a file of this many bytes first, and then from part to part.
 PART_BYTES = 64 << 20
 
-RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
+#: Columns of a record: name, and type in Spark and in Arrow.
+RECORD = [
+    ("page_id", "long", pa.int64()),
+    ("record_type", "string", pa.string()),
+    ("refers_to", "long", pa.int64()),
+    ("payload_bytes", "long", pa.int64()),
+    ("payload_digest", "string", pa.string()),
+]
 
 
 def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id", url: str = "url", payload: str = "html") -> None:
@@ -81,28 +88,32 @@ def parse(record: bytes) -> tuple[int, tuple] | None:
     return len(OPENING) + len(head) + len(BREAK) + int(length) + len(BREAK), columns
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Every stretch of an archive that an opening begins: its place, stated length and columns, and its bytes if they do not match."""
-    stretches = spark.read.option("lineSep", OPENING.decode()).text(path)
-    rows = stretches.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value"))
-    names = ["file", "split", "inside", "size", "stated", "rest", "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+def _stretches(spark: SparkSession, path: str, columns: list[tuple[str, str, pa.DataType]], read: Callable[[bytes], tuple]) -> DataFrame:
+    """Every stretch of the archives that an opening begins: file, split, place inside the split, size, and what `read` makes of it."""
+    text = spark.read.option("lineSep", OPENING.decode()).text(path)
+    rows = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value"))
+    every = [("file", "string", pa.string()), *((n, "long", pa.int64()) for n in ("split", "inside", "size")), *columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, inside = None, 0
         for batch in batches:
             out = []
-            for file, split, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i in range(batch.num_rows):
+                file, split, value = (c[i].as_py() for c in batch.columns)
                 if (file, split) != place:
                     place, inside = (file, split), 0
                 # A stretch reaches to the next opening, which the reader has taken off.
                 size = len(value) + len(OPENING)
-                stated, columns = parse(value) or (None, (None,) * 5)
-                out.append((file, split, inside, size, stated, None if stated == size else value, *columns))
+                out.append((file, split, inside, size, *read(value)))
                 inside += size
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names) if out else batch.slice(0, 0)
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], c[2]) for i, c in enumerate(every)], [c[0] for c in every])
+
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind, _ in every))
+
 
-    found = stored(rows.mapInArrow(run, f"file string, split long, inside long, size long, stated long, rest binary, {RECORD}"), "archive-candidates")
+def _candidates(spark: SparkSession, path: str) -> DataFrame:
+    """Every stretch with its start in the file, the length that it states, and its columns as a record."""
+    found = stored(_stretches(spark, path, [("stated", "long", pa.int64()), *RECORD], lambda x: _flat(parse(x))), "archive-candidates")
     # Splits cover a file without gaps, so their sizes add up to places in it. The first stretch of a file is
     # what stands before its first opening.
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,6 +122,10 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     return found.join(stored(splits.drop("bytes"), "archive-splits"), ["file", "split"]).withColumn("start", start)
 
 
+def _flat(parsed: tuple[int, tuple] | None) -> tuple:
+    return (parsed[0], *parsed[1]) if parsed else (None,) * (1 + len(RECORD))
+
+
 def _follow(starts: np.ndarray, ends: np.ndarray, entry: int | None) -> np.ndarray:
     """Where the chain from each candidate leaves this part, or, with an entry, the candidates on the chain from there."""
     order = np.argsort(starts)
@@ -164,20 +179,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     candidates = _candidates(spark, path)
     records = stored(_reachable(candidates), "archive-records")
     found = stored(candidates.join(records, ["file", "start"]), "archive-found")
-    columns = [c.split()[0] for c in RECORD.split(", ")]
-    # A record that is longer than its stretch goes on in the stretches up to its end.
+    columns = [name for name, _, _ in RECORD]
+    every = found.where(F.col("stated") <= F.col("size")).select(*columns)
+    # A record that is longer than its stretch goes on in the stretches up to its end, which are read again.
     cut = found.where(F.col("stated") > F.col("size")).select("file", F.col("start").alias("record"), (F.col("start") + F.col("stated")).alias("end"))
-    pieces = candidates.where("rest IS NOT NULL").select("file", "start", "rest")
-    pieces = pieces.join(cut, "file").where("start >= record AND start < end")
-    whole = pieces.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("start", "rest"))).alias("pieces")).select("pieces.rest")
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
-        for batch in batches:
-            rows = [parse(OPENING.join(p))[1] for p in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], columns)
-
-    every = stored(found.where(F.col("stated") <= F.col("size")).select(*columns).union(whole.mapInArrow(join, RECORD)), "archive-index")
+    if not cut.isEmpty():
+        pieces = candidates.join(cut, "file").where("start >= record AND start < end").select("file", "split", "inside", "record", "start")
+        content = _stretches(spark, path, [("content", "binary", pa.binary())], lambda x: (x,))
+        parts = content.join(stored(pieces, "archive-pieces"), ["file", "split", "inside"])
+        whole = parts.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("start", "content"))).alias("parts"))
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [parse(OPENING.join(p))[1] for p in batch.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], c[2]) for i, c in enumerate(RECORD)], columns)
+
+        every = every.union(whole.select("parts.content").mapInArrow(join, ", ".join(f"{n} {k}" for n, k, _ in RECORD)))
+    every = stored(every, "archive-index")
     full = every.where("record_type = 'response'").select(F.col("page_id").alias("of"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
     joined = every.join(stored(full.join(every.select(F.col("refers_to").alias("of")).distinct(), "of", "left_semi").dropDuplicates(["of"]), "archive-shared"), F.col("refers_to") == F.col("of"), "left")
     return joined.select("page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
