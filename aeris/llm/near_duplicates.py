@@ -268,11 +268,25 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key
     )
 
 
+def _fewer(edges: DataFrame) -> DataFrame:
+    """Edges that join the same nodes: each node keeps its smallest neighbour, which its other neighbours turn to.
+
+    A large group has many links for each node; what is left is little more than one.
+    """
+    ordered = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+    least = ordered.groupBy("node").agg(F.min("other").alias("src"))
+    turned = ordered.join(least, "node").select("src", F.col("other").alias("dst"))
+    return least.select("src", F.col("node").alias("dst")).union(turned).where("src != dst").distinct()
+
+
 def _components(spark: SparkSession, members: DataFrame, links: DataFrame) -> DataFrame:
     """The smallest class of each class's component. Classes that share a key are linked by it."""
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
         members.where("key != node").join(members.where("key = node").select("key").distinct(), "key").select(F.col("key"), F.col("node"))
     )
+    for _ in range(2):
+        edges = _fewer(edges)
+    edges = stored(edges, "near-duplicate-edges")
     linked = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     found = connected_components(spark, linked, edges)
     nodes = members.select("node").distinct()
