@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeris.functions import UNHEALTHY_ALL, UNHEALTHY_NOT_HAZARDOUS, rnd, share
-from aeris.operators.enrich import ENRICHED_SQL
 
 RUSH_HOURS = [7, 8, 9, 17, 18, 19]
 WEEKEND_DAYS = [0, 6]
@@ -141,79 +140,6 @@ def _r(expr: str, places: int) -> str:
     return f"CAST(ROUND(CAST({expr} AS DECIMAL(28,8)), {places}) AS DOUBLE)"
 
 
-_E = "WITH e AS (" + ENRICHED_SQL + ")\n"
 _GOOD = "count(*) FILTER (WHERE health_category = 'Good')"
 _U3 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy', 'Hazardous'))"
 _U2 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy'))"
-
-# Reference SQL (DuckDB) over ``readings`` for each feed.
-KPI_CARDS_SQL = _E + f"""
-SELECT count(*) AS total_records, {_r('AVG(aqi)', 1)} AS avg_aqi,
-  {_r(_GOOD + ' * 100.0 / count(*)', 1)} AS pct_good,
-  {_r(_U3 + ' * 100.0 / count(*)', 1)} AS pct_unhealthy,
-  {_r('AVG(pm25)', 1)} AS avg_pm25, count(DISTINCT station_id) AS total_stations
-FROM e
-"""
-
-HOURLY_PM25_SERIES_SQL = _E + f"""
-SELECT lpad(CAST(hour AS VARCHAR), 2, '0') AS hour_label, {_r('AVG(pm25)', 2)} AS avg_pm25
-FROM e WHERE hour IS NOT NULL GROUP BY hour ORDER BY 1
-"""
-
-AQI_BY_STATION_TYPE_SQL = _E + f"""
-SELECT station_type, {_r('AVG(aqi)', 2)} AS avg_aqi, {_r('AVG(pm25)', 2)} AS avg_pm25
-FROM e GROUP BY station_type
-"""
-
-POLLUTANT_COMPARISON_SQL = _E + f"""
-SELECT hour, 'pm25' AS pollutant, {_r('AVG(pm25)', 2)} AS avg_value FROM e WHERE hour IS NOT NULL GROUP BY hour
-UNION ALL
-SELECT hour, 'no2' AS pollutant, {_r('AVG(no2)', 2)} AS avg_value FROM e WHERE hour IS NOT NULL GROUP BY hour
-"""
-
-CATEGORY_DISTRIBUTION_SQL = _E + f"""
-SELECT 'Good' AS category, {_r(_GOOD + ' * 100.0 / count(*)', 1)} AS pct FROM e
-UNION ALL
-SELECT 'Moderate', {_r("count(*) FILTER (WHERE health_category = 'Moderate') * 100.0 / count(*)", 1)} FROM e
-UNION ALL
-SELECT 'Unhealthy', {_r(_U3 + ' * 100.0 / count(*)', 1)} FROM e
-"""
-
-STATION_TABLE_SQL = _E + f"""
-SELECT station_id,
-  CASE WHEN station_type IS NULL THEN NULL
-       ELSE upper(substr(trim(station_type), 1, 1)) || lower(substr(trim(station_type), 2)) END AS st,
-  {_r('AVG(pm25)', 1)} AS avg_pm25, {_r('AVG(aqi)', 1)} AS avg_aqi, {_r('MAX(aqi)', 0)} AS max_aqi,
-  {_r(_GOOD + ' * 100.0 / count(*)', 1)} AS pct_good,
-  {_r(_U2 + ' * 100.0 / count(*)', 1)} AS pct_unhealthy
-FROM e GROUP BY 1, 2 ORDER BY station_id NULLS LAST, st NULLS LAST
-""".replace(" AS st,", " AS station_type,").replace("st NULLS LAST", "station_type NULLS LAST")
-
-RUSH_HOUR_UPLIFT_SQL = _E + f"""
-, m AS (
-  SELECT AVG(pm25) FILTER (WHERE hour IN (7, 8, 9, 17, 18, 19)) AS rush,
-         AVG(pm25) FILTER (WHERE hour NOT IN (7, 8, 9, 17, 18, 19)) AS off
-  FROM e WHERE hour IS NOT NULL AND pm25 IS NOT NULL
-)
-SELECT {_r('rush', 2)} AS rush_pm25, {_r('off', 2)} AS off_peak_pm25,
-  {_r('(rush / NULLIF(off, 0) - 1) * 100', 1)} AS uplift_pct
-FROM m
-"""
-
-WEEKEND_EFFECT_SQL = _E + f"""
-, m AS (
-  SELECT AVG(pm25) FILTER (WHERE day_of_week IN (0, 6)) AS weekend,
-         AVG(pm25) FILTER (WHERE day_of_week NOT IN (0, 6)) AS weekday
-  FROM e WHERE day_of_week IS NOT NULL AND pm25 IS NOT NULL
-)
-SELECT {_r('weekend', 2)} AS weekend_pm25, {_r('weekday', 2)} AS weekday_pm25,
-  {_r('(weekend / NULLIF(weekday, 0) - 1) * 100', 1)} AS change_pct
-FROM m
-"""
-
-STATION_TYPE_RATIO_SQL = _E + f"""
-, t AS (SELECT station_type, AVG(pm25) AS m FROM e GROUP BY station_type),
-b AS (SELECT MAX(m) AS bm FROM t WHERE station_type = 'background')
-SELECT station_type, {_r('m', 2)} AS avg_pm25, {_r('m / NULLIF(bm, 0)', 2)} AS ratio
-FROM t, b
-"""

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeris.functions import hour_start, station_key
-from aeris.operators.enrich import ENRICHED_SQL
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOR_KM = 5.0
@@ -172,12 +171,3 @@ WITH p AS (
 )
 SELECT * FROM p WHERE distance_km <= 5.0
 """
-
-CITY_HOURLY_AQI_SQL = "WITH e AS (" + ENRICHED_SQL + ")\n" + """
-SELECT s.city, date_trunc('hour', e."timestamp") AS hour_start,
-  count(DISTINCT s.station_id) AS stations, count(*) AS readings,
-  avg(e.pm25) AS avg_pm25, avg(e.aqi) AS avg_aqi
-FROM e JOIN stations s ON upper(trim(e.station_id)) = s.station_id
-WHERE e."timestamp" IS NOT NULL
-GROUP BY ALL
-"""

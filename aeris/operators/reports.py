@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeris.functions import UNHEALTHY_ALL, UNHEALTHY_NOT_HAZARDOUS, rnd, share
-from aeris.operators.enrich import ENRICHED_SCHEDULED_SQL, ENRICHED_SQL
 
 
 def _is(cat: str):
@@ -129,62 +128,6 @@ def _r(expr: str, places: int) -> str:
     return f"CAST(ROUND(CAST({expr} AS DECIMAL(28,8)), {places}) AS DOUBLE)"
 
 
-_E = "WITH e AS (" + ENRICHED_SQL + ")\n"
-_D = "WITH d AS (" + ENRICHED_SCHEDULED_SQL + ")\n"
 _GOOD = "count(*) FILTER (WHERE health_category = 'Good')"
 _U3 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy', 'Hazardous'))"
 _U2 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy'))"
-
-# Reference SQL (DuckDB) over ``readings`` for each report.
-DAILY_STATS_SQL = _E + f"""
-SELECT date, station_id, station_type,
-  {_r('AVG(pm25)', 2)} AS avg_pm25, {_r('MAX(pm25)', 2)} AS max_pm25, {_r('MIN(pm25)', 2)} AS min_pm25,
-  {_r('AVG(pm10)', 2)} AS avg_pm10, {_r('AVG(no2)', 2)} AS avg_no2, {_r('AVG(o3)', 2)} AS avg_o3,
-  {_r('AVG(aqi)', 2)} AS avg_aqi, {_r('MAX(aqi)', 2)} AS max_aqi,
-  count(*) AS measurements, {_GOOD} AS good_hours, {_U3} AS unhealthy_hours
-FROM e GROUP BY date, station_id, station_type
-"""
-
-HOURLY_PATTERNS_SQL = _E + f"""
-SELECT hour, {_r('AVG(pm25)', 2)} AS avg_pm25, {_r('AVG(pm10)', 2)} AS avg_pm10,
-  {_r('AVG(no2)', 2)} AS avg_no2, {_r('AVG(o3)', 2)} AS avg_o3, {_r('AVG(aqi)', 2)} AS avg_aqi,
-  count(*) AS measurements
-FROM e GROUP BY hour ORDER BY hour NULLS LAST
-"""
-
-STATION_SUMMARY_SQL = _E + f"""
-SELECT station_id, station_type, {_r('AVG(pm25)', 2)} AS avg_pm25, {_r('AVG(aqi)', 2)} AS avg_aqi,
-  {_r('MAX(aqi)', 2)} AS max_aqi, count(*) AS total_measurements,
-  {_r(_GOOD + ' * 100.0 / count(*)', 1)} AS pct_good,
-  {_r(_U2 + ' * 100.0 / count(*)', 1)} AS pct_unhealthy
-FROM e GROUP BY station_id, station_type
-"""
-
-SUMMARY_STATS_SQL = _E + f"""
-SELECT count(*) AS total_records, count(DISTINCT date) AS total_days,
-  count(DISTINCT station_id) AS total_stations,
-  {_r('AVG(pm25)', 2)} AS avg_pm25, {_r('MAX(pm25)', 2)} AS max_pm25,
-  {_r('AVG(aqi)', 2)} AS avg_aqi, {_r('MAX(aqi)', 2)} AS max_aqi,
-  {_r(_GOOD + ' * 100.0 / count(*)', 1)} AS pct_good,
-  {_r("count(*) FILTER (WHERE health_category = 'Moderate') * 100.0 / count(*)", 1)} AS pct_moderate,
-  {_r(_U3 + ' * 100.0 / count(*)', 1)} AS pct_unhealthy
-FROM e
-"""
-
-HOURLY_PATTERNS_SCHEDULED_SQL = _D + """
-SELECT CAST(hour("timestamp") AS BIGINT) AS hour, AVG(pm25) AS avg_pm25, AVG(no2) AS avg_no2,
-  AVG(aqi) AS avg_aqi
-FROM d GROUP BY 1 ORDER BY 1 NULLS LAST
-"""
-
-STATION_SUMMARY_SCHEDULED_SQL = _D + f"""
-SELECT station_id, station_type, {_r('AVG(pm25)', 1)} AS avg_pm25, {_r('AVG(aqi)', 1)} AS avg_aqi,
-  {_r('MAX(aqi)', 0)} AS max_aqi,
-  {_r(_GOOD + ' * 100.0 / count(*)', 1)} AS good_pct,
-  {_r(_U3 + ' * 100.0 / count(*)', 1)} AS unhealthy_pct
-FROM d GROUP BY station_id, station_type
-"""
-
-RUN_STATS_SQL = _D + f"""
-SELECT count(*) AS total_records, {_r('AVG(aqi)', 2)} AS avg_aqi FROM d
-"""

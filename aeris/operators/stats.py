@@ -230,7 +230,6 @@ def sigma_clipped_station_means(
     )
 
 
-# Reference SQL (DuckDB) over ``readings`` for the exact statistics.
 STATION_PM25_PERCENTILES_SQL = """
 WITH q AS (
   SELECT upper(trim(station_id)) AS station_id, count(*) AS readings,

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeris.operators.enrich import ENRICHED_SQL
 from aeris.functions import (
     aqi,
     epoch_seconds,
@@ -411,70 +410,13 @@ def aqi_rollup_by_type_station(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _aqi_sql(x: str) -> str:
-    """The daily-run index of SQL expression ``x`` as a DuckDB CASE."""
-    return f"""CASE
-      WHEN {x} <= 12.0 THEN 0.0 + ({x} - 0.0) * 50.0 / 12.0
-      WHEN {x} <= 35.4 THEN 50.0 + ({x} - 12.0) * 50.0 / 23.4
-      WHEN {x} <= 55.4 THEN 100.0 + ({x} - 35.4) * 50.0 / 20.0
-      WHEN {x} <= 150.4 THEN 150.0 + ({x} - 55.4) * 50.0 / 95.0
-      WHEN {x} <= 250.4 THEN 200.0 + ({x} - 150.4) * 100.0 / 100.0
-      WHEN {x} IS NOT NULL THEN 300.0 + ({x} - 250.4) * 100.0 / 150.0
-    END"""
-
-
-def _category_sql(x: str) -> str:
-    return (
-        f"CASE WHEN {x} <= 50 THEN 'Good' WHEN {x} <= 100 THEN 'Moderate' "
-        f"WHEN {x} <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN {x} <= 200 THEN 'Unhealthy' "
-        f"WHEN {x} <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END"
-    )
-
-
-_E = "WITH e AS (" + ENRICHED_SQL + ")\n"
 _KEYED = (
     'SELECT upper(trim(station_id)) AS k, CAST("timestamp" AS TIMESTAMP) AS ts, * EXCLUDE (station_id, "timestamp") '
     'FROM readings WHERE upper(trim(station_id)) IS NOT NULL AND "timestamp" IS NOT NULL'
 )
 
 # Reference SQL (DuckDB) over ``readings`` and ``stations`` for the analytics.
-ROLLING_24H_PM25_SQL = f"""
-WITH r AS ({_KEYED}),
-h AS (SELECT k, date_trunc('hour', ts) AS hs, avg(pm25) AS c FROM r WHERE pm25 >= 0 GROUP BY ALL),
-w AS (
-  SELECT k, hs, count(c) OVER win AS n, avg(c) OVER win AS m FROM h
-  WINDOW win AS (PARTITION BY k ORDER BY hs RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW)
-)
-SELECT k AS station_id, hs AS hour_start, CAST(n AS INTEGER) AS hours_used, m AS mean_24h,
-  CASE WHEN n >= 18 THEN {_aqi_sql('m')} END AS aqi_24h
-FROM w
-"""
-
-CATEGORY_TRANSITIONS_SQL = _E + f"""
-, h AS (
-  SELECT station_id, date_trunc('hour', "timestamp") AS hs, avg(aqi) AS v FROM e
-  WHERE station_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
-), c AS (
-  SELECT station_id, hs, {_category_sql('v')} AS cat FROM h
-), p AS (
-  SELECT cat AS from_category, lead(cat) OVER (PARTITION BY station_id ORDER BY hs) AS to_category,
-    lead(hs) OVER (PARTITION BY station_id ORDER BY hs) AS nh
-  FROM c
-)
-SELECT from_category, to_category, count(*) AS transitions FROM p WHERE nh IS NOT NULL GROUP BY ALL
-"""
 
-POLLUTION_EPISODES_SQL = _E + """
-, h AS (
-  SELECT station_id, date_trunc('hour', "timestamp") AS hs, avg(aqi) AS v FROM e
-  WHERE station_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL HAVING avg(aqi) > 150
-), g AS (
-  SELECT *, epoch(hs) / 3600 - row_number() OVER (PARTITION BY station_id ORDER BY hs) AS grp FROM h
-)
-SELECT station_id, min(hs) AS start_hour, max(hs) AS end_hour, CAST(count(*) AS INTEGER) AS hours,
-  max(v) AS peak_aqi
-FROM g GROUP BY station_id, grp
-"""
 
 REPORTING_GAPS_SQL = f"""
 WITH r AS ({_KEYED}),
@@ -507,60 +449,6 @@ SELECT k AS station_id, CAST(ts AS DATE) AS date,
 FROM r GROUP BY ALL
 """
 
-WEEKDAY_HOUR_PROFILE_SQL = _E + """
-SELECT day_of_week, hour, count(*) AS readings, avg(pm25) AS avg_pm25, avg(no2) AS avg_no2, avg(aqi) AS avg_aqi
-FROM e WHERE "timestamp" IS NOT NULL GROUP BY ALL
-"""
-
-LATEST_READING_PER_STATION_SQL = _E + """
-, k AS (SELECT upper(trim(station_id)) AS k, * FROM e WHERE upper(trim(station_id)) IS NOT NULL AND "timestamp" IS NOT NULL),
-r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY "timestamp" DESC, aqi DESC NULLS LAST, pm25 DESC NULLS LAST) AS rn FROM k)
-SELECT k AS station_id, "timestamp", pm25, aqi, health_category FROM r WHERE rn = 1
-"""
-
-TOP_AQI_READINGS_SQL = _E + """
-SELECT CAST(row_number() OVER (ORDER BY aqi DESC, station_id ASC NULLS LAST, "timestamp" ASC NULLS LAST) AS INTEGER) AS rank,
-  station_id, "timestamp", pm25, aqi
-FROM e WHERE aqi IS NOT NULL
-ORDER BY aqi DESC, station_id ASC NULLS LAST, "timestamp" ASC NULLS LAST LIMIT 100
-"""
-
-DAILY_WORST_STATIONS_TOP10_SQL = _E + """
-, d AS (SELECT date, station_id, avg(aqi) AS avg_aqi FROM e
-        WHERE date IS NOT NULL AND station_id IS NOT NULL GROUP BY ALL HAVING avg(aqi) IS NOT NULL),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY avg_aqi DESC, station_id COLLATE "C") AS INTEGER) AS rank FROM d)
-SELECT date, rank, station_id, avg_aqi FROM r WHERE rank <= 10
-"""
-
-EXCEEDANCE_DAYS_SQL = _E + """
-, d AS (SELECT station_id, date, avg(pm25) AS m FROM e
-        WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL HAVING avg(pm25) IS NOT NULL)
-SELECT station_id, count(*) AS days_measured, count(*) FILTER (WHERE m > 35.4) AS exceedance_days,
-  arg_min(date, (-m, date)) AS worst_day, max(m) AS worst_mean
-FROM d GROUP BY station_id
-"""
-
-MONTHLY_STATION_REPORT_SQL = _E + """
-SELECT station_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS readings,
-  avg(pm25) AS avg_pm25, avg(aqi) AS avg_aqi, max(aqi) AS max_aqi,
-  count(*) FILTER (WHERE health_category = 'Good') AS good,
-  count(*) FILTER (WHERE health_category = 'Moderate') AS moderate,
-  count(*) FILTER (WHERE health_category = 'Unhealthy for Sensitive Groups') AS sensitive,
-  count(*) FILTER (WHERE health_category = 'Unhealthy') AS unhealthy,
-  count(*) FILTER (WHERE health_category = 'Very Unhealthy') AS very_unhealthy,
-  count(*) FILTER (WHERE health_category = 'Hazardous') AS hazardous
-FROM e WHERE date IS NOT NULL GROUP BY ALL
-"""
-
-AQI_ROLLUP_BY_TYPE_STATION_SQL = _E + """
-, t AS (SELECT lower(trim(station_type)) AS t, station_id, aqi, health_category FROM e)
-SELECT CASE grouping(t, station_id) WHEN 0 THEN 'station' WHEN 1 THEN 'type' ELSE 'all' END AS level,
-  t AS station_type, station_id, count(*) AS readings, avg(aqi) AS avg_aqi,
-  count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy', 'Hazardous')) * 100.0 / count(*)
-    AS pct_unhealthy
-FROM t GROUP BY ROLLUP (t, station_id)
-"""
-
 
 # Daily limit values (µg/m³) used for the limit-exceedance count.
 PM10_DAILY_LIMIT = 50.0
@@ -581,14 +469,3 @@ def limit_exceedance_days(
         F.count_if(F.col("m10") > pm10_limit).alias("pm10_exceedance_days"),
         F.count_if((F.col("m25") > pm25_limit) & (F.col("m10") > pm10_limit)).alias("both_exceeded_days"),
     )
-
-
-LIMIT_EXCEEDANCE_DAYS_SQL = _E + """
-, d AS (SELECT station_id, date, avg(pm25) AS m25, avg(pm10) AS m10 FROM e
-        WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
-SELECT station_id, count(*) AS days,
-  count(*) FILTER (WHERE m25 > 35.4) AS pm25_exceedance_days,
-  count(*) FILTER (WHERE m10 > 50.0) AS pm10_exceedance_days,
-  count(*) FILTER (WHERE m25 > 35.4 AND m10 > 50.0) AS both_exceeded_days
-FROM d GROUP BY station_id
-"""

@@ -21,9 +21,8 @@ from aeris.operators import timeseries as ts
 from aeris.plans import pipeline as pl
 from aeris.session import run_folder
 from aeris.sources import extracts as ex
-from aeris.schema import RAW_SCHEMA
+
 from aeris.sources import storage as so
-from aeris.sources import synth as sy
 from aeris.sources.tables import read_extract_lines, read_readings, read_stations
 
 
@@ -365,7 +364,7 @@ def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "daily_extract_ingest")
     pl.ingest_extract_days(spark, read_extract_lines(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/raw")
+    return so.read_days(spark, f"{out}/raw")
 
 
 def readings_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,53 +392,7 @@ def elt_dag_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.run_scheduled(spark, read_extract_lines(spark, data_dir), out)
 
 
-# Synthetic readings for the registered stations (30 days from 2025-11-01).
-SYNTH_START = "2025-11-01"
-SYNTH_DAYS = 30
-
-
-def synth_station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS)
-
-
-def synth_activity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS)
-    return sy.with_factors(grid, sy.DAILY_PROFILE).select("station_id", "station_type", "timestamp", "base", "r", "w")
-
-
-def synth_readings_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = sy.with_factors(sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS))
-    return sy.gaussian_readings(grid)
-
-
-def synth_readings_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = sy.with_factors(
-        sy.station_grid(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS), sy.SCHEDULED_PROFILE
-    )
-    return sy.uniform_readings(grid)
-
-
-def synth_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sy.synthetic_readings(read_stations(spark, data_dir), SYNTH_START, SYNTH_DAYS)
-
-
 # Storage steps of the runs, each on its own.
-def raw_table_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the empty raw table (an existing one is left alone); its schema as rows."""
-    out = run_folder(spark, "raw_table_init")
-    so.init_table(spark, f"{out}/raw", RAW_SCHEMA)
-    so.init_table(spark, f"{out}/raw", RAW_SCHEMA)
-    table = spark.read.parquet(f"{out}/raw")
-    rows = [(f.name, f.dataType.simpleString(), table.count()) for f in table.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string, rows bigint")
-
-
-def analytics_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "analytics_materialize")
-    so.write_parquet(_enriched(spark, data_dir), f"{out}/analytics")
-    return spark.read.parquet(f"{out}/analytics")
-
-
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports as temporary views over the enriched table; list them with row counts."""
     out = run_folder(spark, "report_views")

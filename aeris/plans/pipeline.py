@@ -145,27 +145,26 @@ def ingest_extract_days(
     """Load the extracts of the given extract days into ``out/raw``, partitioned by day.
 
     ``days`` are ``YYYY-MM-DD`` texts; by default every day found in the file
-    names. Only those days' partitions are replaced, so a rerun (of any days,
-    in any order, or after a failure) leaves the table as a single run would.
-    Per-file accepted and skipped line counts go to ``out/ingest_log``,
-    partitioned the same way.
+    names. Each of these days is replaced whole, also when nothing is accepted
+    for it any more, and other days are left alone, so a rerun (of any days, in
+    any order, or after a failure) leaves the table as a single run would.
+    Per-file accepted and skipped line counts go to ``out/ingest_log``. Both
+    tables are read with ``storage.read_days``.
     """
     day = ex.extract_date_of(F.col("file_name"))
     chosen = lines.withColumn("extract_date", day)
-    if days is not None:
+    if days is None:
+        replaced = chosen.select("extract_date")
+    else:
         chosen = chosen.where(F.col("extract_date").cast("string").isin(list(days)))
+        replaced = spark.createDataFrame([(d,) for d in days], "day string").select(F.col("day").cast("date").alias("extract_date"))
     classified = ex.classify_lines(chosen.drop("extract_date")).withColumn("extract_date", day).checkpoint()
     accepted = classified.where(F.col("reason").isNull()).select(*ex.typed_columns(), "extract_date")
-    so.ingest_days(accepted, f"{out}/raw")
+    so.replace_days(accepted, replaced, f"{out}/raw")
     counts = classified.groupBy("extract_date", "file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("skipped"),
     )
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extract_date")
-        .parquet(f"{out}/ingest_log")
-    )
+    so.replace_days(counts, replaced, f"{out}/ingest_log")
     totals = counts.agg(F.sum("accepted").alias("a"), F.sum("skipped").alias("s")).first()
     return {"accepted": int(totals["a"] or 0), "skipped": int(totals["s"] or 0)}

@@ -7,9 +7,10 @@ checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for. Adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed partitions.
@@ -51,13 +52,17 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
+    """The shared checkpoint folder of the session. When none is set, a new one on a single machine, an error on a cluster."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        # One machine: the driver and all tasks share its folders.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aeris-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for their tables"
@@ -68,3 +73,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/aeris/{job}/{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write rows to a new shared folder and read them back.
+
+    They are computed once, survive lost executors, and joins with them are planned by their true size.
+    """
+    path = run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

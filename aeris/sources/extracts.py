@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeris.schema import MEASURES, NULL_TOKENS, RAW_COLUMNS, TEXT_COLUMNS
+from aeris.session import stored
 
 # Split on commas that are outside double quotes.
 _QUOTE_AWARE_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -21,7 +22,7 @@ _QUOTE_AWARE_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Exact date-time text YYYY-MM-DD HH:MM:SS.
 _DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_FILE_DATE = r"^extract_(\d{4}-\d{2}-\d{2})_"
+_FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
 
 REASONS = ["missing_column", "field_count", "bad_timestamp", "bad_number"]
 
@@ -46,8 +47,8 @@ def null_if_token(value: Column) -> Column:
 
 
 def extract_date_of(file_name: Column) -> Column:
-    """The extract day written in a file name ``extract_YYYY-MM-DD_<feed>.csv``."""
-    return F.to_date(F.regexp_extract(file_name, _FILE_DATE, 1))
+    """The first ``YYYY-MM-DD`` in a file name, wherever it stands; NULL without a real day."""
+    return F.regexp_extract(file_name, _FILE_DATE, 1).try_cast("date")
 
 
 def _field(name: str) -> Column:
@@ -81,7 +82,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", "line", split_fields(F.col("line")).alias("fields")
     )
-    joined = data.join(headers(lines), "file_name", "left")
+    # Stored, so that the lines are joined by the headers' true size and not shuffled by file.
+    joined = data.join(stored(headers(lines), "extract_headers"), "file_name", "left")
     missing = F.col("header").isNull() | F.exists(
         F.array(*[F.col(f"pos_{c}") for c in RAW_COLUMNS]), lambda p: p == 0
     )
@@ -185,13 +187,16 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def all_header_names(lines: DataFrame) -> list[str]:
-    """Every column name used by any header: the eleven raw ones, then extras by name.
+    """Every column name of the headers that have all raw columns: these eleven, then extras by name.
 
-    Only the distinct names (a handful) reach the driver.
+    Only the distinct names (a handful) reach the driver. Headers that lack a raw column belong to files
+    that are set aside whole, so their names do not count.
     """
+    complete = F.forall(F.array(*map(F.lit, RAW_COLUMNS)), lambda c: F.array_contains("header", c))
     names = (
-        lines.where(F.col("line_no") == 1)
-        .select(F.explode(split_fields(F.col("line"))).alias("n"))
+        headers(lines)
+        .where(complete)
+        .select(F.explode("header").alias("n"))
         .distinct()
         .collect()
     )
@@ -199,6 +204,20 @@ def all_header_names(lines: DataFrame) -> list[str]:
     return RAW_COLUMNS + extra
 
 
+def distinct_labels(names: list[str]) -> dict[str, str]:
+    """A column label for each header name. Names that differ only in case get ``_2``, ``_3`` and so on."""
+    labels: dict[str, str] = {}
+    taken: set[str] = set()
+    for name in names:
+        label, n = name, 1
+        while label.lower() in taken:
+            n += 1
+            label = f"{name}_{n}"
+        taken.add(label.lower())
+        labels[name] = label
+    return labels
+
+
 def scan_extracts_all_columns(lines: DataFrame, validate_timestamps: bool = False) -> DataFrame:
     """Accepted data lines keeping every header column, extras included.
 
@@ -207,14 +226,16 @@ def scan_extracts_all_columns(lines: DataFrame, validate_timestamps: bool = Fals
     station_type and timestamp stay text.
     """
     names = all_header_names(lines)
+    labels = distinct_labels(names)
     classified = classify_lines(lines)
     ok = classified.where(F.col("reason").isNull() if validate_timestamps else F.col("readable"))
     cols = []
     for n in names:
         pos = F.array_position("header", n)
         v = null_if_token(F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int"))))
-        cols.append(v.alias(n))
+        cols.append(v.alias(labels[n]))
     texts = ok.select("file_name", "line_no", *cols)
+    names = list(labels.values())
     extras = [n for n in names if n not in RAW_COLUMNS]
     numeric = {}
     if extras:

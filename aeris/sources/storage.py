@@ -57,14 +57,6 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def init_table(spark: SparkSession, path: str, schema) -> bool:
-    """Create an empty Parquet table with ``schema`` unless one exists; True if created."""
-    if path_exists(spark, path):
-        return False
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-    return True
-
-
 def load_raw(df: DataFrame, path: str) -> dict[str, int]:
     """Replace the raw table with the eleven raw columns of ``df``, values untouched.
 
@@ -105,20 +97,24 @@ def write_json_object(df: DataFrame, path: str) -> dict:
     if row is None:
         raise ValueError("no row to write")
     one = df.sparkSession.createDataFrame([row], df.schema)
-    one.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
+    one.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)
     return row.asDict()
 
 
-def ingest_days(accepted: DataFrame, path: str) -> None:
-    """Write accepted extract rows into the raw table partitioned by extract day.
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole content of the given extract days in the table at ``path``.
 
-    Only the extract days present in ``accepted`` are replaced (dynamic
-    partition overwrite); other days keep their content, so rerunning a day in
-    any order leaves the table unchanged.
+    ``days`` has the column ``extract_date``. Every one of them is replaced, also
+    a day without rows: it gets a marker row (``is_marker``), which
+    :func:`read_days` leaves out. Other days keep their content, so rerunning a
+    day in any order leaves the table unchanged.
     """
+    marked = rows.withColumn("is_marker", F.lit(False)).unionByName(
+        days.where(F.col("extract_date").isNotNull()).distinct().withColumn("is_marker", F.lit(True)), allowMissingColumns=True
+    )
+    order = [c for c in ("station_id", "timestamp") if c in rows.columns]
     (
-        accepted.select(*RAW_COLUMNS, "extract_date")
-        .repartitionByRange("extract_date", "station_id", "timestamp")
+        marked.repartitionByRange("extract_date", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_date")
@@ -126,6 +122,11 @@ def ingest_days(accepted: DataFrame, path: str) -> None:
     )
 
 
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table written by :func:`replace_days`."""
+    return spark.read.parquet(path).where(~F.col("is_marker")).drop("is_marker")
+
+
 # Columns of the current-readings table, keyed by (station_id, timestamp).
 CURRENT_COLUMNS = [
     "station_id",

@@ -308,26 +308,5 @@ SELECT k AS station_id, ws AS window_start, count(*) AS readings, avg(pm25) AS a
 FROM c GROUP BY ALL
 """
 
-ALERTS_SQL = "WITH w AS (" + FINAL_WINDOWS_SQL + """),
-a AS (
-  SELECT station_id, window_start,
-    CASE
-      WHEN avg_pm25 <= 12.0 THEN 0.0 + (avg_pm25 - 0.0) * 50.0 / 12.0
-      WHEN avg_pm25 <= 35.4 THEN 50.0 + (avg_pm25 - 12.0) * 50.0 / 23.4
-      WHEN avg_pm25 <= 55.4 THEN 100.0 + (avg_pm25 - 35.4) * 50.0 / 20.0
-      WHEN avg_pm25 <= 150.4 THEN 150.0 + (avg_pm25 - 55.4) * 50.0 / 95.0
-      WHEN avg_pm25 <= 250.4 THEN 200.0 + (avg_pm25 - 150.4) * 100.0 / 100.0
-      WHEN avg_pm25 IS NOT NULL THEN 300.0 + (avg_pm25 - 250.4) * 100.0 / 150.0
-    END AS aqi
-  FROM w
-), l AS (
-  SELECT *, lag(aqi) OVER (PARTITION BY station_id ORDER BY window_start) AS prev FROM a
-)
-SELECT station_id, window_start, aqi,
-  CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Moderate'
-       WHEN aqi <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN aqi <= 200 THEN 'Unhealthy'
-       WHEN aqi <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS health_category
-FROM l WHERE aqi > 150 AND (prev IS NULL OR prev <= 150)
-"""
 
 DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM readings"

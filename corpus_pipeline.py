@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeris.llm import byte_bpe, line_dedup, mixing, near_duplicates, toxicity
-from aeris.llm.ordering import stored
 from aeris.llm.words import tokenizer_file
+from aeris.session import stored
 from aeris.sources.tables import read_table
 
 

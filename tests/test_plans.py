@@ -20,8 +20,8 @@ READ_ONLY = [
     and name
     not in {
         "raw_load_typed", "raw_load_inferred", "csv_sink", "raw_parquet_snapshot", "json_records_export",
-        "daily_extract_ingest", "readings_upsert_latest", "elt_script_run", "elt_dag_run", "raw_table_init",
-        "analytics_materialize", "report_views", "parquet_export", "json_summary_export", "backfill_category",
+        "daily_extract_ingest", "readings_upsert_latest", "elt_script_run", "elt_dag_run",
+        "report_views", "parquet_export", "json_summary_export", "backfill_category",
         "sigma_clipped_station_means", "neighbor_components", "station_profile_clusters",
         "pm25_next_hour_forecast", "learned_pm25_gap_fill", "enrich_readings", "enrich_readings_scheduled",
         "extract_validation_quarantine", "exact_duplicate_readings",
@@ -41,14 +41,17 @@ def test_no_python_in_plan(spark, sf001, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_gap_filling_never_shuffles_the_readings(spark, sf001):
-    df = en.enrich_readings(spark.read.parquet(f"{sf001}/readings.parquet"))
-    df.collect()
-    plan = _plan(df)
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    # The only hash exchange is the one of the per-station partial means.
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_avg" in plan
+def test_gap_filling_does_not_shuffle_the_readings(spark, sf001):
+    """A threshold below the size of the readings but above that of the means stands for large data."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        df = en.enrich_readings(spark.read.parquet(f"{sf001}/readings.parquet"))
+        df.collect()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_column_pruning_and_pushdown_reach_the_scan(spark, sf001):

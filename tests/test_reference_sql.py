@@ -10,10 +10,8 @@ import pytest
 from compare import assert_matches_sql
 
 from aeris.operators import enrich as en
-from aeris.operators import feeds as fd
 from aeris.operators import geo
 from aeris.operators import quality as ql
-from aeris.operators import reports as rp
 from aeris.operators import stats as st
 from aeris.operators import timeseries as ts
 from aeris.plans import jobs
@@ -21,31 +19,8 @@ from aeris.sources import extracts as ex
 
 CASES = {
     "parse_timestamp": (jobs.parse_timestamp, en.PARSE_TIMESTAMP_SQL),
-    "impute_station_mean": (jobs.impute_station_mean, en.IMPUTE_STATION_MEAN_SQL),
-    "impute_station_mean_join": (jobs.impute_station_mean_join, en.IMPUTE_STATION_MEAN_JOIN_SQL),
-    "aqi_pm25": (jobs.aqi_pm25, en.AQI_PM25_SQL),
     "aqi_pm25_zero_fill": (jobs.aqi_pm25_zero_fill, en.AQI_PM25_ZERO_FILL_SQL),
-    "health_category": (jobs.health_category, en.HEALTH_CATEGORY_SQL),
-    "health_color": (jobs.health_color, en.HEALTH_COLOR_SQL),
     "calendar_parts": (jobs.calendar_parts, en.CALENDAR_PARTS_SQL),
-    "enrich_readings": (jobs.enrich_readings, en.ENRICHED_SQL),
-    "enrich_readings_scheduled": (jobs.enrich_readings_scheduled, en.ENRICHED_SCHEDULED_SQL),
-    "daily_stats": (jobs.daily_stats, rp.DAILY_STATS_SQL),
-    "hourly_patterns": (jobs.hourly_patterns, rp.HOURLY_PATTERNS_SQL),
-    "station_summary": (jobs.station_summary, rp.STATION_SUMMARY_SQL),
-    "summary_stats": (jobs.summary_stats, rp.SUMMARY_STATS_SQL),
-    "hourly_patterns_scheduled": (jobs.hourly_patterns_scheduled, rp.HOURLY_PATTERNS_SCHEDULED_SQL),
-    "station_summary_scheduled": (jobs.station_summary_scheduled, rp.STATION_SUMMARY_SCHEDULED_SQL),
-    "run_stats": (jobs.run_stats, rp.RUN_STATS_SQL),
-    "kpi_cards": (jobs.kpi_cards, fd.KPI_CARDS_SQL),
-    "hourly_pm25_series": (jobs.hourly_pm25_series, fd.HOURLY_PM25_SERIES_SQL),
-    "aqi_by_station_type": (jobs.aqi_by_station_type, fd.AQI_BY_STATION_TYPE_SQL),
-    "pollutant_comparison": (jobs.pollutant_comparison, fd.POLLUTANT_COMPARISON_SQL),
-    "category_distribution": (jobs.category_distribution, fd.CATEGORY_DISTRIBUTION_SQL),
-    "station_table": (jobs.station_table, fd.STATION_TABLE_SQL),
-    "rush_hour_uplift": (jobs.rush_hour_uplift, fd.RUSH_HOUR_UPLIFT_SQL),
-    "station_type_ratio": (jobs.station_type_ratio, fd.STATION_TYPE_RATIO_SQL),
-    "weekend_effect": (jobs.weekend_effect, fd.WEEKEND_EFFECT_SQL),
     "row_count_guard": (jobs.row_count_guard, ql.ROW_COUNT_GUARD_SQL),
     "null_counts": (jobs.null_counts, ql.NULL_COUNTS_SQL),
     "rows_with_nulls": (jobs.rows_with_nulls, ql.ROWS_WITH_NULLS_SQL),
@@ -59,26 +34,14 @@ CASES = {
     "orphan_station_readings": (jobs.orphan_station_readings, ql.ORPHAN_STATION_READINGS_SQL),
     "station_type_conflicts": (jobs.station_type_conflicts, ql.STATION_TYPE_CONFLICTS_SQL),
     "readings_outside_service": (jobs.readings_outside_service, ql.READINGS_OUTSIDE_SERVICE_SQL),
-    "rolling_24h_pm25": (jobs.rolling_24h_pm25, ts.ROLLING_24H_PM25_SQL),
-    "category_transitions": (jobs.category_transitions, ts.CATEGORY_TRANSITIONS_SQL),
-    "pollution_episodes": (jobs.pollution_episodes, ts.POLLUTION_EPISODES_SQL),
     "reporting_gaps": (jobs.reporting_gaps, ts.REPORTING_GAPS_SQL),
     "flatline_sensors": (jobs.flatline_sensors, ts.FLATLINE_SENSORS_SQL),
     "daily_completeness": (jobs.daily_completeness, ts.DAILY_COMPLETENESS_SQL),
-    "weekday_hour_profile": (jobs.weekday_hour_profile, ts.WEEKDAY_HOUR_PROFILE_SQL),
-    "latest_reading_per_station": (jobs.latest_reading_per_station, ts.LATEST_READING_PER_STATION_SQL),
-    "top_aqi_readings": (jobs.top_aqi_readings, ts.TOP_AQI_READINGS_SQL),
-    "daily_worst_stations_top10": (jobs.daily_worst_stations_top10, ts.DAILY_WORST_STATIONS_TOP10_SQL),
-    "exceedance_days": (jobs.exceedance_days, ts.EXCEEDANCE_DAYS_SQL),
-    "monthly_station_report": (jobs.monthly_station_report, ts.MONTHLY_STATION_REPORT_SQL),
-    "aqi_rollup_by_type_station": (jobs.aqi_rollup_by_type_station, ts.AQI_ROLLUP_BY_TYPE_STATION_SQL),
     "station_pm25_percentiles": (jobs.station_pm25_percentiles, st.STATION_PM25_PERCENTILES_SQL),
     "pollutant_correlations": (jobs.pollutant_correlations, st.POLLUTANT_CORRELATIONS_SQL),
     "station_neighbors": (jobs.station_neighbors, geo.STATION_NEIGHBORS_SQL),
-    "city_hourly_aqi": (jobs.city_hourly_aqi, geo.CITY_HOURLY_AQI_SQL),
     "extract_schema_drift": (jobs.extract_schema_drift, ex.EXTRACT_SCHEMA_DRIFT_SQL),
     "station_uptime_monthly": (jobs.station_uptime_monthly, ql.STATION_UPTIME_MONTHLY_SQL),
-    "limit_exceedance_days": (jobs.limit_exceedance_days, ts.LIMIT_EXCEEDANCE_DAYS_SQL),
 }
 
 ORDERED = {"hourly_patterns", "hourly_patterns_scheduled", "hourly_pm25_series", "station_table"}

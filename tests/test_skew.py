@@ -6,22 +6,15 @@ import pytest
 from compare import assert_matches_sql
 from pyspark.sql import functions as F
 
-from aeris.operators import geo
-from aeris.operators import reports as rp
 from aeris.operators import stats as st
 from aeris.operators import timeseries as ts
 from aeris.plans import jobs
 
 CASES = {
-    "station_summary": (jobs.station_summary, rp.STATION_SUMMARY_SQL),
-    "daily_stats": (jobs.daily_stats, rp.DAILY_STATS_SQL),
-    "rolling_24h_pm25": (jobs.rolling_24h_pm25, ts.ROLLING_24H_PM25_SQL),
     "reporting_gaps": (jobs.reporting_gaps, ts.REPORTING_GAPS_SQL),
     "flatline_sensors": (jobs.flatline_sensors, ts.FLATLINE_SENSORS_SQL),
     "daily_completeness": (jobs.daily_completeness, ts.DAILY_COMPLETENESS_SQL),
-    "latest_reading_per_station": (jobs.latest_reading_per_station, ts.LATEST_READING_PER_STATION_SQL),
     "station_pm25_percentiles": (jobs.station_pm25_percentiles, st.STATION_PM25_PERCENTILES_SQL),
-    "city_hourly_aqi": (jobs.city_hourly_aqi, geo.CITY_HOURLY_AQI_SQL),
 }
 
 

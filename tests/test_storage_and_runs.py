@@ -63,17 +63,42 @@ def test_day_ingest_is_idempotent_in_any_order(spark, sf01, scratch):
     lines = spark.read.parquet(f"{sf01}/extract_lines.parquet")
     days = sorted(r[0] for r in lines.select(ex.extract_date_of(F.col("file_name")).cast("string")).distinct().collect())
     pl.ingest_extract_days(spark, lines, f"{scratch}/a")
-    once = spark.read.parquet(f"{scratch}/a/raw")
+    once = so.read_days(spark, f"{scratch}/a/raw")
     half = len(days) // 2
     pl.ingest_extract_days(spark, lines, f"{scratch}/b", days[half:])
     pl.ingest_extract_days(spark, lines, f"{scratch}/b", days[:half])
     pl.ingest_extract_days(spark, lines, f"{scratch}/b", days[:3])
     pl.ingest_extract_days(spark, lines, f"{scratch}/b", days[half:])
-    twice = spark.read.parquet(f"{scratch}/b/raw")
+    twice = so.read_days(spark, f"{scratch}/b/raw")
     _multiset_equal(twice, once)
     expected = ex.scan_extracts(lines, True).select(*RAW_COLUMNS, ex.extract_date_of(F.col("file_name")).alias("extract_date"))
     _multiset_equal(once, expected)
-    assert spark.read.parquet(f"{scratch}/b/ingest_log").groupBy("file_name").count().where("count > 1").count() == 0
+    assert so.read_days(spark, f"{scratch}/b/ingest_log").groupBy("file_name").count().where("count > 1").count() == 0
+
+
+def test_a_redelivered_day_without_accepted_lines_becomes_empty(spark, scratch):
+    # Made-up extracts: two days, the first redelivered with a broken line only.
+    head, good = ",".join(RAW_COLUMNS), "ST000001,urban,2025-12-0{} 10:00:00,1,2,3,4,5,6,7,8"
+    lines = lambda rows: spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    both = [(f"extract_2025-12-0{d}.csv", n, x) for d in (1, 2) for n, x in ((1, head), (2, good.format(d)))]
+    pl.ingest_extract_days(spark, lines(both), scratch + "/t")
+    assert so.read_days(spark, scratch + "/t/raw").count() == 2
+    pl.ingest_extract_days(spark, lines([both[0], (both[1][0], 2, "broken")]), scratch + "/t", ["2025-12-01"])
+    assert [str(r.extract_date) for r in so.read_days(spark, scratch + "/t/raw").collect()] == ["2025-12-02"]
+    log = {str(r.extract_date): (r.accepted, r.skipped) for r in so.read_days(spark, scratch + "/t/ingest_log").collect()}
+    assert log == {"2025-12-01": (0, 1), "2025-12-02": (1, 0)}
+    # A first run with nothing accepted leaves a readable, empty table.
+    pl.ingest_extract_days(spark, lines([both[0], (both[1][0], 2, "broken")]), scratch + "/u")
+    assert so.read_days(spark, scratch + "/u/raw").count() == 0
+
+
+def test_headers_that_differ_in_case_load_side_by_side(spark, scratch):
+    # Made-up extracts: one file names a column twice in different case, one lacks a raw column.
+    head, row = ",".join(RAW_COLUMNS), "ST000001,urban,2025-12-01 10:00:00,1,2,3,4,5,6,7,8"
+    rows = [("a.csv", 1, head + ",PM25"), ("a.csv", 2, row + ",9"), ("b.csv", 1, head.replace("pm25", "Pm25")), ("b.csv", 2, row)]
+    found = ex.scan_extracts_all_columns(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert found.columns == ["file_name", "line_no", *RAW_COLUMNS, "PM25_2"]
+    assert [(r.file_name, r.pm25, r.PM25_2) for r in found.collect()] == [("a.csv", 1.0, 9.0)]
 
 
 def test_merge_current_order_and_repeats(spark, odd, scratch):
