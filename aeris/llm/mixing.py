@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeris.llm.ordering import running_total, stored
+from aeris.llm.ordering import running_total
+from aeris.session import stored
 from aeris.sources.tables import read_table
 
 #: Expected copies are whole numbers of this share of a copy, so that sums are exact in any order.

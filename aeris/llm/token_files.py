@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from aeris.llm import range_coding
 from aeris.llm.byte_bpe import load, packed
-from aeris.llm.ordering import running_total, stored
+from aeris.llm.ordering import running_total
 from aeris.llm.words import running, slices, tokenizer_file
-from aeris.session import run_folder
+from aeris.session import run_folder, stored
 from aeris.sources.tables import read_table
 
 #: A segment closes with the document that takes it to this many ids.

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeris.llm.ordering import stored
-from aeris.session import run_folder
+from aeris.session import run_folder, stored
 from aeris.sources.tables import read_table
 
 OPENING = b"WARC/1.0\r\n"
