@@ -93,14 +93,11 @@ def _norms(letters: np.ndarray) -> np.ndarray:
     return np.sqrt(total.sum(axis=(1, 2)))
 
 
-def _table(word: np.ndarray) -> np.ndarray:
-    """Weight of every three-letter subsequence in one word."""
-    return np.bincount(_codes(word[None, :])[0], weights=_triples(len(word))[1], minlength=LETTERS**3).astype(np.float32)
-
-
-def kernel(letters: np.ndarray, lengths: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+def kernel(letters: np.ndarray, lengths: np.ndarray, tables: list[np.ndarray], places: np.ndarray | None = None) -> np.ndarray:
     """For each word, the sums of its subsequences' weights in each table, over the word's own norm.
 
+    `places` tells where a subsequence stands in the tables, if they do not hold all of them.
+
     Words of fewer than three letters have none. A word of more than LONGEST letters has the largest sum of
     its parts.
     """
@@ -111,7 +108,7 @@ def kernel(letters: np.ndarray, lengths: np.ndarray, tables: list[np.ndarray]) -
         steps = [np.append(np.arange(0, lengths[i] - LONGEST, LONGEST // 2), lengths[i] - LONGEST) for i in long]
         begins = np.concatenate([starts[i] + s for i, s in zip(long, steps, strict=True)])
         parts = letters[begins[:, None] + np.arange(LONGEST)]
-        sums = kernel(parts.ravel(), np.full(len(parts), LONGEST), tables)
+        sums = kernel(parts.ravel(), np.full(len(parts), LONGEST), tables, places)
         out[long] = np.maximum.reduceat(sums, running(np.array([len(s) for s in steps]))[:-1])
     for length in range(3, LONGEST + 1):
         rows = np.flatnonzero(lengths == length)
@@ -119,7 +116,7 @@ def kernel(letters: np.ndarray, lengths: np.ndarray, tables: list[np.ndarray]) -
         step = max(1, 1_000_000 // len(weights))
         for some in (rows[i : i + step] for i in range(0, len(rows), step)):
             matrix = letters[starts[some][:, None] + np.arange(length)]
-            codes = _codes(matrix)
+            codes = _codes(matrix) if places is None else places[_codes(matrix)]
             norms = _norms(matrix)
             for k, table in enumerate(tables):
                 out[some, k] = table[codes] @ weights / norms
@@ -154,17 +151,27 @@ class Machine:
         bounds = running(lengths)
         fit = np.flatnonzero((lengths >= 3) & (lengths <= LONGEST))
         words = [letters[bounds[i] : bounds[i + 1]] for i in fit]
-        self.tables, self.power = [_table(w) / _norms(w[None, :])[0] for w in words], power
-        values, vectors = np.linalg.eigh(kernel(np.concatenate(words), lengths[fit], self.tables).astype(np.float64) ** power)
+        # Tables hold the subsequences of landmarks only, after a first place for all others.
+        codes = [_codes(w[None, :])[0] for w in words]
+        known = np.unique(np.concatenate(codes))
+        self.places = np.zeros(LETTERS**3, dtype=np.int32)
+        self.places[known] = np.arange(1, len(known) + 1)
+        self.tables = [
+            (np.bincount(self.places[c], _triples(len(w))[1], len(known) + 1) / _norms(w[None, :])[0]).astype(np.float32)
+            for c, w in zip(codes, words, strict=True)
+        ]
+        self.power = power
+        similar = kernel(np.concatenate(words), lengths[fit], self.tables, self.places).astype(np.float64)
+        values, vectors = np.linalg.eigh(similar**power)
         root = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
         examples = letter_classes(pa.array([*toxic, *clean], pa.large_string()))
         signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
         weights = np.array([*toxic.values(), *clean.values()], dtype=np.float64)
-        machine = _separate(kernel(*examples, self.tables).astype(np.float64) ** power @ root, signs, weights, penalty=PENALTY)
+        machine = _separate(kernel(*examples, self.tables, self.places).astype(np.float64) ** power @ root, signs, weights, penalty=PENALTY)
         self.shares, self.constant = root @ machine[:-1], float(machine[-1])
 
     def score(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return kernel(letters, lengths, self.tables) ** self.power @ self.shares + self.constant
+        return kernel(letters, lengths, self.tables, self.places) ** self.power @ self.shares + self.constant
 
 
 def with_gaps(word: str, seed: int = 1) -> list[str]:
@@ -183,8 +190,7 @@ class ToxicityModel:
         if toxic and clean:  # else there is nothing to tell apart, and every text gets the same low score
             coarse = Machine([*toxic, *list(clean)[: LANDMARKS // 4]], toxic, clean, power=1)
             self.constant = coarse.constant
-            for share, table in zip(coarse.shares, coarse.tables, strict=True):
-                self.table += np.float32(share) * table
+            self.table = (coarse.shares @ np.array(coarse.tables)).astype(np.float32)[coarse.places]
 
     def coarse(self, words: pa.Array) -> np.ndarray:
         return kernel(*letter_classes(words), [self.table])[:, 0] + np.float32(self.constant)
