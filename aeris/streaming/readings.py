@@ -6,12 +6,10 @@ each micro-batch through its metadata log, and ``foreachBatch`` writers put
 each batch in its own folder and overwrite it, so a replayed batch replaces
 what it wrote instead of adding to it.
 
-Hourly windows use event time (the reading's timestamp) with a 48-hour
-watermark. A reading counts only if it arrives at most 48 hours after its
-window ends, a rule applied per row from its own ``received_at``. Because a
-reading never arrives before it is taken, the watermark (latest timestamp
-seen minus 48 hours) never passes a window that can still receive a counted
-row, so evicting closed windows loses nothing.
+Hourly windows are kept as partial sums per station and hour. A reading counts
+only if it arrives at most 48 hours after its window ends, judged from its own
+``received_at``; windows close by arrival times too. The readings' own times
+move nothing, so a reading dated years ahead closes no other window.
 """
 
 from __future__ import annotations
@@ -23,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aeris.functions import aqi, as_utc_instant, health_category, parse_ts, station_key, wall_clock_of
+from aeris.functions import aqi, as_utc_instant, health_category, hour_start, parse_ts, station_key
 from aeris.schema import READINGS_SCHEMA
 
 log = logging.getLogger(__name__)
 
-LATENESS = "48 hours"
+LATENESS_HOURS = 48
 ALERT_AQI = 150.0
 
 
@@ -72,81 +70,86 @@ def deduplicate(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
 
 
 def ingest_deduplicated(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, delay: str = "1 hour"
 ) -> StreamingQuery:
-    return ingest(deduplicate(stream), table_path, checkpoint, available_now)
+    """Like :func:`ingest`, without exact repeats. ``delay`` is the longest time by which files land out of arrival order."""
+    return ingest(deduplicate(stream, delay), table_path, checkpoint, available_now)
+
+
+SUMS = ["readings", "pm25_sum", "pm25_count", "no2_sum", "no2_count", "late_rows"]
+PEAKS = ["max_pm25", "last_arrival"]
 
 
-def hourly_windows(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per station and clock hour: counted readings, PM2.5 mean and peak, NO2 mean.
+def hourly_sums(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+    """Partial sums per station and clock hour, which :func:`add_up` combines.
 
-    Rows arriving more than ``lateness`` after their window's end are counted
-    as late and left out of the means.
+    Rows without station or time are left out. Rows that arrive more than
+    ``lateness_hours`` after their window's end, or without an arrival time, are
+    only counted, as late.
     """
-    keyed = stream.select(
-        station_key("station_id").alias("k"),
-        as_utc_instant(parse_ts("timestamp")).alias("event_time"),
+    keyed = readings.select(
+        station_key("station_id").alias("station_id"),
+        hour_start(parse_ts("timestamp")).alias("window_start"),
         "pm25",
         "no2",
         "received_at",
-        as_utc_instant("received_at").alias("arrival"),
-    ).where(F.col("k").isNotNull() & F.col("event_time").isNotNull())
-    # End of the row's clock-hour window, from the instant's whole hours.
-    window_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 3600) + 1) * 3600)
-    flagged = keyed.withColumn("on_time", F.col("arrival") <= window_end + F.expr(f"INTERVAL {lateness}"))
-    w = F.window("event_time", "1 hour")
-    grouped = flagged.withWatermark("event_time", lateness).groupBy("k", w.alias("w"))
-    on_time = F.col("on_time")
-    return grouped.agg(
+    ).where(F.col("station_id").isNotNull() & F.col("window_start").isNotNull())
+    closes = F.col("window_start") + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
+    on_time = F.coalesce(F.col("received_at") <= closes, F.lit(False))
+    pm25, no2 = F.when(on_time, F.col("pm25")), F.when(on_time, F.col("no2"))
+    return keyed.groupBy("station_id", "window_start").agg(
         F.count_if(on_time).alias("readings"),
-        F.avg(F.when(on_time, F.col("pm25"))).alias("avg_pm25"),
-        F.max(F.when(on_time, F.col("pm25"))).alias("max_pm25"),
-        F.avg(F.when(on_time, F.col("no2"))).alias("avg_no2"),
+        F.sum(pm25).alias("pm25_sum"),
+        F.count(pm25).alias("pm25_count"),
+        F.sum(no2).alias("no2_sum"),
+        F.count(no2).alias("no2_count"),
         F.count_if(~on_time).alias("late_rows"),
+        F.max(pm25).alias("max_pm25"),
         F.max("received_at").alias("last_arrival"),
-    ).select(
-        F.col("k").alias("station_id"),
-        wall_clock_of("w.start").alias("window_start"),
-        "readings",
-        "avg_pm25",
-        "max_pm25",
-        "avg_no2",
-        "late_rows",
-        "last_arrival",
     )
 
 
+def add_up(sums: DataFrame) -> DataFrame:
+    """One row per station and hour from any number of partial sums."""
+    return sums.groupBy("station_id", "window_start").agg(
+        *[F.sum(c).alias(c) for c in SUMS], *[F.max(c).alias(c) for c in PEAKS]
+    )
+
+
+def _mean(name: str):
+    return F.try_divide(f"{name}_sum", f"{name}_count")
+
+
 class WindowAlertWriter:
     """``foreachBatch`` writer for hourly windows and the alerts built on them.
 
-    Each micro-batch's updated windows go to ``out/windows/batch=N``. A window
-    is final once its end plus the lateness lies before the latest arrival
-    seen: no counted row can still reach it. Each batch takes the windows that
-    became final since the previous batch's cutoff, appends them to
-    ``out/final/batch=N`` (so every window is written there exactly once), and
-    raises alerts for them
-    in window order per station, against the station's previous final window
-    kept in ``out/alert_state``. Alerts go to ``out/alerts/batch=N`` and the
-    cutoff to ``out/alert_mark/batch=N``. Everything a batch writes is keyed by
-    its id and overwritten on replay, and each batch reads only the state of
-    earlier batches, so a restart neither loses nor repeats an alert.
+    Batch N adds its partial sums to the windows that batch N-1 left open and
+    writes both to ``out/hours/batch=N``. A window is final once its end plus the
+    lateness, and ``disorder_hours`` for files that land out of arrival order,
+    lies before the newest arrival seen. Windows that became final are appended to
+    ``out/final/batch=N`` and leave the state, so a batch reads one earlier folder
+    however long the stream has run; older ``hours`` folders can be expired.
+
+    Alerts are raised for final windows, in order per station, against the
+    station's previous final window in ``out/alert_state``. They go to
+    ``out/alerts/batch=N``, the cutoff and the newest arrival to ``out/mark/batch=N``.
+    Everything a batch writes is keyed by its id and overwritten on replay, and it
+    reads earlier batches only, so a restart neither loses nor repeats an alert.
     """
 
-    FAR_FUTURE = "9999-12-31 00:00:00"
-
-    def __init__(self, spark: SparkSession, out: str, lateness_hours: int = 48, threshold: float = ALERT_AQI):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        lateness_hours: int = LATENESS_HOURS,
+        threshold: float = ALERT_AQI,
+        disorder_hours: int = 0,
+    ):
         self.spark = spark
         self.out = out.rstrip("/")
         self.lateness_hours = lateness_hours
         self.threshold = threshold
-
-    def _batches(self, name: str, before: int) -> DataFrame | None:
-        from aeris.sources.storage import path_exists
-
-        path = f"{self.out}/{name}"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).where(F.col("batch") < before)
+        self.disorder_hours = disorder_hours
 
     def _batch_ids(self, name: str) -> list[int]:
         """Batch ids written under ``out/name``, from the folder listing (no Spark job)."""
@@ -155,139 +158,100 @@ class WindowAlertWriter:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        ids = []
-        for status in fs.listStatus(path):
-            part = status.getPath().getName()
-            if status.isDirectory() and part.startswith("batch="):
-                ids.append(int(part.split("=", 1)[1]))
-        return ids
+        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+        return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch=")]
 
     def _last_batch(self, name: str, before: int) -> DataFrame | None:
         """What the newest batch before ``before`` wrote under ``out/name``."""
         ids = [i for i in self._batch_ids(name) if i < before]
-        if not ids:
-            return None
-        return self.spark.read.parquet(f"{self.out}/{name}/batch={max(ids)}")
-
-    def latest_windows(self, before: int, start_from=None, start_before=None) -> DataFrame | None:
-        """The newest version of every window written by batches before ``before``.
-
-        Optional bounds on ``window_start`` are applied before the grouping, so
-        Parquet statistics skip the files and row groups of other hours.
-        """
-        versions = self._batches("windows", before)
-        if versions is None:
-            return None
-        if start_from is not None:
-            versions = versions.where(F.col("window_start") >= F.lit(str(start_from)).cast("timestamp_ntz"))
-        if start_before is not None:
-            versions = versions.where(F.col("window_start") < F.lit(str(start_before)).cast("timestamp_ntz"))
-        newest = versions.groupBy("station_id", "window_start").agg(F.max("batch").alias("batch"))
-        return versions.join(newest, ["station_id", "window_start", "batch"]).drop("batch")
+        return self.spark.read.parquet(f"{self.out}/{name}/batch={max(ids)}") if ids else None
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Replace a batch's folder, whose id reads back as column ``batch``, and return what it holds."""
+        path = f"{self.out}/{name}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _open(self, before: int) -> tuple[DataFrame | None, dt.datetime | None]:
+        """Windows that earlier batches left open, and the newest arrival these saw."""
+        hours, mark = self._last_batch("hours", before), self._last_batch("mark", before)
+        if hours is None or mark is None:
+            return None, None
+        seen = mark.first()
+        still_open = hours if seen["cutoff"] is None else hours.where(F.col("window_start") >= F.lit(seen["cutoff"]))
+        return still_open, seen["newest"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(batch, "windows", batch_id)
-        written = self.spark.read.parquet(f"{self.out}/windows/batch={batch_id}")
-        self._advance(batch_id, final_all=False, batch_newest=written.agg(F.max("last_arrival")).first()[0])
+        sums = hourly_sums(batch, self.lateness_hours)
+        still_open, newest = self._open(batch_id)
+        if still_open is not None:
+            sums = add_up(sums.unionByName(still_open.select(sums.columns)))
+        hours = self._write(sums, "hours", batch_id)
+        arrived = hours.agg(F.max("last_arrival")).first()[0]
+        newest = max((t for t in (arrived, newest) if t is not None), default=None)
+        wait = dt.timedelta(hours=self.lateness_hours + 1 + self.disorder_hours)
+        cutoff = None if newest is None else newest - wait
+        closed = hours.where(F.lit(False) if cutoff is None else F.col("window_start") < F.lit(cutoff))
+        self._close(closed, batch_id)
+        mark = self.spark.createDataFrame([(cutoff, newest)], "cutoff timestamp_ntz, newest timestamp_ntz")
+        self._write(mark, "mark", batch_id)
 
     def finish(self) -> None:
-        """After the input is exhausted every window is final: raise the rest.
+        """After the input is exhausted every window is final: close the open ones.
 
-        Runs as one more batch after the last one written, and is safe to repeat.
+        Safe to repeat. If the stream goes on later, its next batch replaces what this wrote.
         """
-        ids = self._batch_ids("windows")
-        if ids:
-            self._advance(max(ids) + 1, final_all=True, batch_newest=None)
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        # The batch id is the folder's partition value, read back as column ``batch``.
-        df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
-
-    def _advance(self, batch_id: int, final_all: bool, batch_newest) -> None:
-        mark = self._last_batch("alert_mark", batch_id)
-        prev = None if mark is None else mark.first()
-        prev_cutoff = None if prev is None else prev["cutoff"]
-        newest = max([t for t in (batch_newest, None if prev is None else prev["newest"]) if t is not None], default=None)
-        if final_all:
-            cutoff = self.FAR_FUTURE
-        elif newest is None:
-            return
-        else:
-            cutoff = str(newest - dt.timedelta(hours=self.lateness_hours + 1))
-        windows = self.latest_windows(batch_id + 1, prev_cutoff, cutoff)
-        if windows is None:
-            return
-        # Windows final as of this batch are appended once to the final table.
-        self._write(windows, "final", batch_id)
-        fresh = self.spark.read.parquet(f"{self.out}/final/batch={batch_id}").where(F.col("readings") > 0)
-        rows = fresh.select("station_id", "window_start", aqi("avg_pm25").alias("aqi"), F.lit(False).alias("prior"))
+        batch_id = max(self._batch_ids("mark"), default=-1) + 1
+        still_open, _ = self._open(batch_id)
+        if still_open is not None:
+            self._close(still_open, batch_id)
+
+    def _close(self, windows: DataFrame, batch_id: int) -> None:
+        """Append final windows and raise their alerts."""
+        final = self._write(windows, "final", batch_id).where("readings > 0")
+        rows = final.select("station_id", "window_start", aqi(_mean("pm25")).alias("aqi"), F.lit(False).alias("prior"))
         state = self._last_batch("alert_state", batch_id)
         if state is not None:
             rows = rows.unionByName(state.withColumn("prior", F.lit(True)))
-        # Used twice below (alerts and new state); kept for this batch only.
-        rows = rows.persist()
-        w = Window.partitionBy("station_id").orderBy("window_start")
-        prev_aqi = F.lag("aqi").over(w)
+        in_order = Window.partitionBy("station_id").orderBy("window_start")
+        before = F.lag("aqi").over(in_order)
         raised = (
-            rows.withColumn("prev_aqi", prev_aqi)
+            rows.withColumn("before", before)
             .where(~F.col("prior") & (F.col("aqi") > self.threshold))
-            .where(F.col("prev_aqi").isNull() | (F.col("prev_aqi") <= self.threshold))
-            .select("station_id", "window_start", "aqi", health_category("aqi").alias("health_category"))
+            .where(F.col("before").isNull() | (F.col("before") <= self.threshold))
         )
-        self._write(raised, "alerts", batch_id)
-        newest_per_station = Window.partitionBy("station_id").orderBy(F.col("window_start").desc())
-        last = (
-            rows.withColumn("rn", F.row_number().over(newest_per_station))
-            .where("rn = 1")
-            .select("station_id", "window_start", "aqi")
-        )
-        self._write(last, "alert_state", batch_id)
-        rows.unpersist()
         self._write(
-            self.spark.createDataFrame([(cutoff, None if newest is None else str(newest))], "cutoff string, newest string").select(
-                F.col("cutoff").cast("timestamp_ntz").alias("cutoff"),
-                F.col("newest").cast("timestamp_ntz").alias("newest"),
-            ),
-            "alert_mark",
-            batch_id,
+            raised.select("station_id", "window_start", "aqi", health_category("aqi").alias("health_category")), "alerts", batch_id
         )
+        last = rows.groupBy("station_id").agg(F.max(F.struct("window_start", "aqi")).alias("w"))
+        self._write(last.select("station_id", "w.window_start", "w.aqi"), "alert_state", batch_id)
 
 
 def start_windows_and_alerts(
-    stream: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, disorder_hours: int = 0
 ) -> tuple[StreamingQuery, WindowAlertWriter]:
-    """Run hourly windows in update mode, writing windows and alerts per batch."""
-    writer = WindowAlertWriter(stream.sparkSession, out)
-    q = (
-        hourly_windows(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(writer)
-    )
-    return _run(q, available_now), writer
+    """Write hourly windows and alerts per batch.
+
+    ``disorder_hours`` is the longest time by which files land out of arrival order.
+    """
+    writer = WindowAlertWriter(stream.sparkSession, out, disorder_hours=disorder_hours)
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer), available_now), writer
 
 
 def final_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The final hourly windows with at least one counted row, each once."""
-    final = spark.read.parquet(f"{out}/final")
-    return final.where(F.col("readings") > 0).select(
-        "station_id", "window_start", "readings", "avg_pm25", "max_pm25", "avg_no2"
+    """The final hourly windows with at least one counted row, each once.
+
+    A counted row that landed later than promised, after its window had closed, is still in the result.
+    """
+    final = add_up(spark.read.parquet(f"{out}/final")).where("readings > 0")
+    return final.select(
+        "station_id", "window_start", "readings", _mean("pm25").alias("avg_pm25"), "max_pm25", _mean("no2").alias("avg_no2")
     )
 
 
 def late_row_count(spark: SparkSession, out: str) -> int:
-    """Rows counted as late, over the newest version of every window.
-
-    A late row can reach a window after the window was declared final (it
-    arrived with the delivery that closed it); it is not in the window's
-    values but is in the window's newer versions, so the count takes each
-    window's largest late count over all versions. Rows older than the
-    watermark itself are dropped by Spark before aggregation and reported in
-    the query progress as rows dropped by watermark.
-    """
-    versions = spark.read.parquet(f"{out}/windows")
-    per_window = versions.groupBy("station_id", "window_start").agg(F.max("late_rows").alias("late"))
-    return int(per_window.agg(F.sum("late")).first()[0] or 0)
+    """Rows of the final windows that arrived too late to count."""
+    return int(spark.read.parquet(f"{out}/final").agg(F.sum("late_rows")).first()[0] or 0)
 
 
 def alerts(spark: SparkSession, out: str) -> DataFrame:

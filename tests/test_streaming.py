@@ -108,3 +108,34 @@ def test_late_rows_are_counted_not_averaged(spark, scratch):
     assert sr.late_row_count(spark, out) == 1
     alerts = sr.alerts(spark, out).collect()
     assert [(a["window_start"].day, a["health_category"]) for a in alerts] == [(1, "Very Unhealthy")]
+
+
+def test_a_reading_dated_far_ahead_closes_no_other_window(spark, scratch):
+    # Made-up deliveries: the first one holds a reading dated 2030, the second one an on-time reading of another station.
+    def reading(station, time, pm25, day):
+        return (station, "urban", time, pm25, *[None] * 7, dt.date(2025, 11, day), dt.datetime(2025, 11, day, 6))
+
+    rows = [
+        reading("ST000001", "2030-01-01 00:00:00", 10.0, 2),
+        reading("ST000002", "2025-11-01 10:00:00", 20.0, 2),
+        reading("ST000002", "2025-11-01 10:30:00", 40.0, 3),
+        reading("ST000003", "2025-11-02 10:00:00", None, 3),
+        reading(None, "2025-11-02 10:00:00", 1.0, 3),
+        reading("ST000003", None, 1.0, 3),
+    ]
+    src = _land(spark, spark.createDataFrame(rows, READINGS_SCHEMA), f"{scratch}/landing", chunks=2)
+    out = _windows_and_alerts(spark, src, scratch)
+    got = {(r["station_id"], r["readings"], r["avg_pm25"]) for r in sr.final_windows(spark, out).collect()}
+    assert got == {("ST000001", 1, 10.0), ("ST000002", 2, 30.0), ("ST000003", 1, None)}
+
+
+def test_rows_after_their_window_closed_still_count_once(spark, scratch):
+    # Made-up deliveries that land in the wrong order: the newer one first.
+    rows = [("ST000001", "urban", f"2025-11-{day:02d} 10:00:00", 30.0, *[None] * 7, dt.date(2025, 11, day), dt.datetime(2025, 11, day, 12))
+            for day in (9, 1, 1)]
+    out = sr.WindowAlertWriter(spark, f"{scratch}/tables")
+    for batch_id, row in enumerate(rows):
+        out(spark.createDataFrame([row], READINGS_SCHEMA), batch_id)
+        out(spark.createDataFrame([row], READINGS_SCHEMA), batch_id)
+    out.finish()
+    assert {(r["window_start"].day, r["readings"]) for r in sr.final_windows(spark, f"{scratch}/tables").collect()} == {(9, 1), (1, 2)}
