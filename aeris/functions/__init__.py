@@ -20,7 +20,6 @@ from aeris.functions.timeparts import (
     as_utc_instant,
     day_of_week,
     epoch_seconds,
-    wall_clock_of,
     from_hour_index,
     hour_index,
     hour_start,
@@ -29,7 +28,6 @@ from aeris.functions.timeparts import (
 
 __all__ = [
     "as_utc_instant",
-    "wall_clock_of",
     "CATEGORIES",
     "HEALTH_BANDS",
     "HEALTH_TOP",

@@ -76,13 +76,3 @@ def as_utc_instant(ts: Column | str) -> Column:
         + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
     )
     return F.timestamp_micros(micros)
-
-
-def wall_clock_of(instant: Column | str) -> Column:
-    """Inverse of :func:`as_utc_instant`: the UTC wall clock of an instant, zone-less."""
-    micros = F.unix_micros(_col(instant))
-    days = F.floor(micros / _MICROS_PER_DAY)
-    rest = (micros - days * _MICROS_PER_DAY) / F.lit(1_000_000)
-    return F.lit(EPOCH_DATE).cast("timestamp_ntz") + F.make_dt_interval(
-        days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)")
-    )

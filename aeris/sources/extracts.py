@@ -1,6 +1,7 @@
 """Daily CSV extracts, delivered as text lines, parsed and validated in Spark.
 
-The extracts arrive as one row per text line (file name, line number, text).
+The extracts are one row per text line (file name, line number, text), from a
+table or, with :func:`read_extract_files`, from the CSV files themselves.
 Line 1 of each file is its header; columns bind by header name, so reordered
 columns, extra columns and per-file NULL spellings are all handled per file.
 Parsing is column expressions only: a quote-aware split, one join of each data
@@ -10,7 +11,7 @@ files of any number and size parse in parallel without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.schema import MEASURES, NULL_TOKENS, RAW_COLUMNS, TEXT_COLUMNS
@@ -47,8 +48,32 @@ def null_if_token(value: Column) -> Column:
 
 
 def extract_date_of(file_name: Column) -> Column:
-    """The first ``YYYY-MM-DD`` in a file name, wherever it stands; NULL without a real day."""
-    return F.regexp_extract(file_name, _FILE_DATE, 1).try_cast("date")
+    """The first ``YYYY-MM-DD`` in a file's name, wherever it stands; NULL without a real day. Folders do not count."""
+    return F.regexp_extract(F.substring_index(file_name, "/", -1), _FILE_DATE, 1).try_cast("date")
+
+
+def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Extract files as text lines: ``file_name`` (the whole path), ``line_no`` from 1, and ``line``.
+
+    ``paths`` are CSV files, folders of them or patterns; a missing one is an
+    error. Large files are read in several parts at once. Each part's lines are
+    counted, and a line's number is its place in the part after all earlier parts.
+    """
+    part = ["file_name", "part"]
+    lines = stored(
+        spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("at"),
+            F.col("value").alias("line"),
+        ),
+        "extract_files",
+    )
+    counted = lines.groupBy(*part).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    numbered = stored(counted.select(*part, (before + 1 - F.col("first")).alias("shift")), "extract_parts")
+    return lines.join(numbered, part).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def _field(name: str) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aeris.functions import station_key
@@ -42,9 +42,32 @@ def _csv_options() -> dict[str, str]:
     }
 
 
+def _csv_field(name: str, kind: str) -> Column:
+    """A column as CSV text: NULL is empty, text is quoted if it needs it or has outer spaces."""
+    value = F.col(f"`{name}`")
+    if kind == "string":
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(value.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(value)
+    elif kind.startswith("timestamp"):
+        # Formats zone-less times without taking them through the session's zone.
+        text = F.when(value.isNotNull(), F.to_csv(F.struct(value), _csv_options()))
+    else:
+        text = value.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header; NULL is an empty field, text kept as stored."""
-    df.write.mode("overwrite").options(**_csv_options()).csv(path)
+    """Write rows as CSV, each file with a header; NULL is an empty field, text kept as stored.
+
+    Text is quoted when it holds a comma, a quote, a line break or outer spaces. Spark's CSV writer leaves
+    outer spaces bare, which many readers strip, so lines are put together here.
+    """
+    line = F.concat_ws(",", *[_csv_field(name, kind) for name, kind in df.dtypes])
+    # The lower 33 bits number the rows of a partition, and each partition is one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.lit(",".join(df.columns) + "\n")
+    lines = df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=READINGS_SCHEMA) -> DataFrame:

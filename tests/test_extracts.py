@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 import re
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from aeris.schema import MEASURES, NULL_TOKENS, RAW_COLUMNS, TEXT_COLUMNS
 from aeris.sources import extracts as ex
@@ -156,3 +159,32 @@ def test_all_columns_scan_keeps_extras(spark):
     assert wide.columns[2:13] == RAW_COLUMNS and "qc_flag" in wide.columns
     assert dict(wide.dtypes)["qc_flag"] == "string"
     assert wide.where("qc_flag = 'ok'").count() == 1
+
+
+def test_a_folder_of_files_reads_as_numbered_lines(spark, scratch):
+    # Made-up extracts: a long one that is read in parts, one with other column names, and one with its columns turned round.
+    long = [",".join(RAW_COLUMNS)] + [f"ST{i:06d},urban,2025-12-09 10:00:00,{i}.5,,,,,,," for i in range(3000)]
+    files = {
+        "extract_2025-12-09.csv": long,
+        "extract_2025-12-10.csv": [",".join(RAW_COLUMNS).replace("pm25", "PM25"), "ST1,urban,2025-12-10 10:00:00,1,,,,,,,"],
+        "extract_2025-12-11.csv": [",".join(reversed(RAW_COLUMNS)), ",,,,,,,7.5,2025-12-11 10:00:00,rural,ST1"],
+    }
+    os.mkdir(f"{scratch}/in")
+    for name, lines in files.items():
+        with open(f"{scratch}/in/{name}", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = ex.read_extract_files(spark, f"{scratch}/in")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = {(r["file_name"].split("/")[-1], r["line_no"], r["line"]) for r in lines.collect()}
+    assert got == {(name, i, line) for name, text in files.items() for i, line in enumerate(text, 1)}
+    scanned = ex.scan_extracts(lines).groupBy(ex.extract_date_of(F.col("file_name")).alias("day")).agg(F.count("*").alias("n"), F.max("pm25").alias("top"))
+    assert {(r["day"].day, r["n"], r["top"]) for r in scanned.collect()} == {(9, 3000, 2999.5), (11, 1, 7.5)}
+
+
+def test_a_missing_file_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        ex.read_extract_files(spark, f"{scratch}/none.csv")

@@ -34,6 +34,12 @@ def test_csv_round_trip_keeps_text_and_numbers(spark, scratch):
     so.write_csv(df, f"{scratch}/csv")
     so.write_csv(df, f"{scratch}/csv")
     _multiset_equal(so.read_csv(spark, f"{scratch}/csv"), df)
+    written = [r["value"] for r in spark.read.text(f"{scratch}/csv").collect()]
+    assert set(written) == {
+        ",".join(df.columns),
+        '" st000001 ","Urban ",2025-11-01 00:00:00,0.30000000000000004,-999.0,,1.0E-5,3.0,0.5,-4.5,101.2,2025-11-02,2025-11-02 06:00:00.123456',
+        '"ST""0,2",,,,,,,,,,,2025-11-03,2025-11-03 06:00:00.000001',
+    }
 
 
 def test_stored_readings_round_trip(spark, odd, scratch):
