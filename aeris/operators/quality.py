@@ -94,15 +94,9 @@ def run_validation(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     )
 
 
-def exact_duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Rows repeated identically in every column, once each, with their copy count."""
-    cols = [c for c in READING_COLUMNS if c in readings.columns]
-    return readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-
-
-def deduplicate_readings(readings: DataFrame) -> DataFrame:
-    """One copy of each distinct row (NULLs equal)."""
-    return readings.dropDuplicates()
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """One copy of each distinct row (NULLs equal), with the number of its copies."""
+    return readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def out_of_range_values(readings: DataFrame) -> DataFrame:

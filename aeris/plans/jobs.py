@@ -178,11 +178,10 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report repeated rows; also write the deduplicated raw table (one copy of each row)."""
-    out = run_folder(spark, "exact_duplicate_readings")
-    readings = read_readings(spark, data_dir)
-    so.write_parquet(ql.deduplicate_readings(readings), f"{out}/raw_deduplicated")
-    return ql.exact_duplicate_readings(readings)
+    """Write the raw table with one copy of each row and its number of copies; report the repeated rows."""
+    table = f"{run_folder(spark, 'exact_duplicate_readings')}/raw_deduplicated"
+    so.write_parquet(ql.distinct_readings(read_readings(spark, data_dir)), table)
+    return spark.read.parquet(table).where("copies > 1")
 
 
 def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from aeris.functions import station_key
 from aeris.schema import MEASURES, RAW_COLUMNS, READINGS_SCHEMA
+from aeris.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -162,41 +163,18 @@ CURRENT_COLUMNS = [
 ]
 
 
-def latest_per_key(readings: DataFrame) -> DataFrame:
-    """One row per (normalised station, timestamp): the latest delivery and its count."""
-    keyed = readings.select(
-        station_key("station_id").alias("k"), "timestamp", *[c for c in readings.columns if c != "timestamp"]
-    ).where(F.col("k").isNotNull() & F.col("timestamp").isNotNull())
-    return _reduce_current(
-        keyed.select(
-            F.col("k").alias("station_id"),
-            "timestamp",
-            "station_type",
-            *MEASURES,
-            "extract_date",
-            "received_at",
-            F.lit(1).cast("long").alias("deliveries"),
-        )
-    )
+def _latest():
+    """The winning row of a key: the latest arrival, ties by the measures and then the other columns."""
+    return F.max(F.struct("received_at", *MEASURES, "station_type", "extract_date"))
 
 
-def _reduce_current(rows: DataFrame) -> DataFrame:
-    """Merge rows of the current-readings shape: keep the winner, add the counts."""
-    order = F.struct(
-        "received_at", *MEASURES, "station_type", "extract_date", "deliveries"
-    )
-    best = rows.groupBy("station_id", "timestamp").agg(
-        F.max(order).alias("w"), F.sum("deliveries").alias("deliveries")
-    )
-    return best.select(
-        "station_id",
-        "timestamp",
-        F.col("w.station_type").alias("station_type"),
-        *[F.col(f"w.{m}").alias(m) for m in MEASURES],
-        F.col("w.extract_date").alias("extract_date"),
-        F.col("w.received_at").alias("received_at"),
-        "deliveries",
+def latest_per_key(readings: DataFrame) -> DataFrame:
+    """One row per (normalised station, timestamp): the latest delivery and its count."""
+    keyed = readings.withColumn("station_id", station_key("station_id")).where(
+        F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()
     )
+    best = keyed.groupBy("station_id", "timestamp").agg(_latest().alias("w"), F.count(F.lit(1)).alias("deliveries"))
+    return best.select("station_id", "timestamp", "w.*", "deliveries").select(*CURRENT_COLUMNS)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -222,26 +200,32 @@ def merge_current(spark: SparkSession, batch: DataFrame, batch_id: str, path: st
     """Merge a delivery batch into the current-readings table at ``path``.
 
     The table is partitioned by reading day (the date part of the timestamp
-    text) and keeps, per key, one pre-reduced row per merged batch. A merge
-    rewrites only the days the batch touches: their rows from other batches
-    plus this batch's rows, so merging the same batch again (also after a
-    failure halfway) replaces its own rows and changes nothing. Reading the
-    table reduces the per-batch rows to the winner per key; the winner and the
-    delivery count do not depend on batch boundaries or merge order.
+    text) and keeps one row per key: the winner, and the key's deliveries by
+    batch. A merge rewrites only the days the batch touches. Merging a batch again
+    under the same id replaces its own count and changes nothing, so the id of a
+    batch must never change. Winner and count do not depend on batch boundaries
+    or merge order.
     """
-    incoming = latest_per_key(batch).withColumns(
-        {"batch_id": F.lit(batch_id), "day": F.to_date(F.substring("timestamp", 1, 10))}
-    )
+    day = F.to_date(F.substring("timestamp", 1, 10)).alias("day")
+    incoming = latest_per_key(batch).select(day, "*")
+    rows = incoming.withColumn("batches", F.create_map(F.lit(batch_id), "deliveries"))
     existing = _read_if_exists(spark, path)
-    rows = incoming
     if existing is not None:
-        days = incoming.select("day").distinct()
-        kept = existing.join(days, "day", "left_semi").where(F.col("batch_id") != batch_id)
-        rows = kept.unionByName(incoming)
-    # Cut the lineage: the write replaces partitions that this plan reads.
-    staged = rows.checkpoint()
+        earlier = existing.join(stored(incoming.select("day").distinct(), "merged_days"), "day", "left_semi")
+        both = earlier.unionByName(incoming, allowMissingColumns=True)
+        merged = both.groupBy("day", "station_id", "timestamp").agg(
+            _latest().alias("w"),
+            F.first("batches", ignorenulls=True).alias("old"),
+            F.max(F.when(F.col("batches").isNull(), F.col("deliveries"))).alias("new"),
+        )
+        others = F.map_filter(F.coalesce("old", F.create_map().cast("map<string,bigint>")), lambda k, _: k != batch_id)
+        batches = F.when(F.col("new").isNull(), F.col("old")).otherwise(F.map_concat(others, F.create_map(F.lit(batch_id), "new")))
+        rows = merged.select("day", "station_id", "timestamp", "w.*", batches.alias("batches"))
+    total = F.aggregate(F.map_values("batches"), F.lit(0).cast("long"), lambda a, n: a + n)
+    # Replaced partitions go only when all new files are written, so the plan may read them.
     (
-        staged.repartitionByRange("day", "station_id", "timestamp")
+        rows.withColumn("deliveries", total)
+        .repartitionByRange("day", "station_id", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -251,5 +235,4 @@ def merge_current(spark: SparkSession, batch: DataFrame, batch_id: str, path: st
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current readings: one row per key, latest delivery, total deliveries."""
-    stored = spark.read.parquet(path).drop("batch_id", "day")
-    return _reduce_current(stored).select(*CURRENT_COLUMNS)
+    return spark.read.parquet(path).select(*CURRENT_COLUMNS)

@@ -122,6 +122,19 @@ def test_merge_current_order_and_repeats(spark, odd, scratch):
     ).count()
 
 
+def test_merge_current_keeps_one_row_for_each_key(spark, scratch):
+    # Made-up deliveries: a reading comes twice in the first batch and corrected in the second; another day stays alone.
+    def reading(time, pm25, day):
+        return ("ST000001", "urban", time, pm25, *[None] * 7, dt.date(2025, 11, day), dt.datetime(2025, 11, day, 6))
+
+    first = [reading("2025-11-01 00:00:00", 1.0, 2), reading("2025-11-01 00:00:00", 1.0, 2), reading("2025-11-02 00:00:00", 5.0, 3)]
+    second = [reading("2025-11-01 00:00:00", 2.0, 4), reading("2025-11-01 01:00:00", 3.0, 4)]
+    for name, rows in [("a", first), ("b", second), ("a", first), ("b", second)]:
+        so.merge_current(spark, spark.createDataFrame(rows, READINGS_SCHEMA), name, f"{scratch}/cur")
+    got = sorted((r["timestamp"], r["pm25"], r["deliveries"]) for r in so.read_current(spark, f"{scratch}/cur").collect())
+    assert got == [("2025-11-01 00:00:00", 2.0, 3), ("2025-11-01 01:00:00", 3.0, 1), ("2025-11-02 00:00:00", 5.0, 1)]
+
+
 def test_latest_delivery_wins(spark):
     # Made-up re-delivery: the later arrival carries a corrected pm25.
     rows = [
