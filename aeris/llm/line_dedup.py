@@ -1,16 +1,18 @@
-"""Remove lines that many sites repeat around changing content: menus, licence notes, calls to subscribe.
+"""Remove lines that many sites repeat in different documents: menus, footers, licence notes, passages.
 
-A line is boilerplate if it stands on at least `MIN_SITES` sites, and if its neighbours differ in at least
-every other document that has it. The second condition spares lines of documents that were copied whole,
-which keep their neighbours and are left to document deduplication. Both spreads are estimated with
-mergeable HyperLogLog sketches; lines whose estimates are near a threshold are counted exactly.
+A line is boilerplate if it stands on at least `MIN_SITES` sites and in as many documents that are no copies
+of each other. Equal texts count as one document, however often they were copied. An edited copy is known by its
+own text, the lines that are not widespread: most pairs of neighbouring words there stand in the other copy too,
+while pages that share a menu have nothing else in common, however long the menu. So lines of documents that
+were copied whole stay, and are left to document deduplication.
 
-Only Spark's own functions run here. Lines travel as hashes, and a line's rows meet as sketches only.
+Sites and texts are counted with mergeable HyperLogLog sketches; lines whose estimates are near the threshold
+are counted exactly. Only Spark's own functions run here, and lines travel as hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeris.session import stored
@@ -20,35 +22,80 @@ MIN_SITES = 4
 #: Sketches of 2 ** 11 registers have a standard error of about 2.3%; three of them count as near.
 SKETCH_BITS = 11
 NEAR = 0.07
+#: Word pairs kept for each text, those with the smallest hashes, and the share of them that edited copies have in common.
+PAIRS = 64
+ALIKE = 0.5
+#: Share of a line's texts that may be edited copies which fall short of `ALIKE` by chance.
+MISSED = 0.05
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Key, site, hash and neighbours' hash of every line that has more than white space."""
+    """Key, site, hash and text's hash of every line that has more than white space."""
     hashes = F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)))
-    at = F.posexplode("hashes").alias("at", "line")
-    near = F.xxhash64(F.get("hashes", F.col("at") - 1), F.get("hashes", F.col("at") + 1))
-    rows = docs.select("key", "site", hashes.alias("hashes")).select("key", "site", "hashes", at)
-    return rows.where("line IS NOT NULL").select("key", "site", "line", near.alias("near"))
+    rows = docs.select("key", "site", F.xxhash64("text").alias("content"), F.explode(F.array_distinct(hashes)).alias("line"))
+    return rows.where("line IS NOT NULL")
 
 
-def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Boilerplate lines of a table with `key`, `site` and `text`: `line` (its hash) and `first`, the smallest key that has it."""
-    lines = _lines(docs)
-    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites)
+def _mark(line: Column) -> Column:
+    """The lower half of a line's hash, which tells the lines of one text apart."""
+    return line.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def _word_pairs(text: str) -> Column:
+    """A text's pairs of neighbouring words with the smallest hashes, in order: the hash in the upper half, the line's mark in the lower."""
+
+    def of_line(line: Column) -> Column:
+        words, mark = line["words"], line["mark"]
+        pair = lambda one, other: F.shiftleft(F.hash(one, other).cast("long"), 32).bitwiseOR(mark)
+        return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))), F.slice(words, 2, F.size(words)), pair)
+
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    split = F.transform(lines, lambda line: F.struct(F.split(F.trim(line), r"\s+").alias("words"), _mark(F.xxhash64(line)).alias("mark")))
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(split, of_line)))), 1, PAIRS)
+
+
+def _hashes(pairs: Column) -> Column:
+    return F.array_distinct(F.transform(pairs, lambda pair: F.shiftright(pair, 32).cast("int")))
+
+
+def _alike(own: str, model: str) -> Column:
+    """Whether most word pairs of a text's own lines stand in the model, as far as the model's smallest hashes reach; a short model is whole."""
+    reached = F.filter(own, lambda pair: (F.size(model) < PAIRS // 2) | (pair <= F.array_max(model)))
+    return (F.size(reached) > 0) & (F.size(F.array_intersect(own, model)) >= ALIKE * F.size(reached))
+
+
+def _widespread(lines: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Lines on `least` sites and in as many different texts, with the smallest key that has each; and the rows of repeated lines."""
+    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     repeated = stored(lines.join(often.select("line"), "line", "left_semi"), "repeated-lines")
     estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS)))
-    spread = repeated.groupBy("line").agg(
-        estimate("site").alias("sites"), estimate("near").alias("nears"), F.count(F.lit(1)).alias("n"), F.min("key").alias("first")
-    )
-    near = lambda value, limit: F.abs(value - limit) <= F.greatest(F.lit(1.0), limit * NEAR)
-    half = F.col("n") / 2
-    spread = stored(spread.withColumn("unsure", near(F.col("sites"), F.lit(min_sites)) | near(F.col("nears"), half)), "line-spread")
+    spread = repeated.groupBy("line").agg(estimate("site").alias("sites"), estimate("content").alias("contents"), F.min("key").alias("first"))
+    near = lambda value: F.abs(value - least) <= max(1.0, least * NEAR)
+    spread = stored(spread.withColumn("unsure", near(F.col("sites")) | near(F.col("contents"))), "line-spread")
     # Distinct pairs first, so that a frequent line is counted in many tasks.
     unsure = repeated.join(spread.where("unsure").select("line"), "line", "left_semi")
-    exact = [unsure.select("line", c).distinct().groupBy("line").agg(F.count(c).alias(f"exact_{c}")) for c in ("site", "near")]
+    exact = [unsure.select("line", c).distinct().groupBy("line").agg(F.count(c).alias(f"exact_{c}")) for c in ("site", "content")]
     counted = spread.join(exact[0], "line", "left").join(exact[1], "line", "left")
-    sites, nears = F.coalesce("exact_site", "sites"), F.coalesce("exact_near", "nears")
-    return counted.where((sites >= min_sites) & (nears >= half)).select("line", "first")
+    sites, contents = F.coalesce("exact_site", "sites"), F.coalesce("exact_content", "contents")
+    return stored(counted.where((sites >= least) & (contents >= least)).select("line", "first"), "widespread-lines"), repeated
+
+
+def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Boilerplate lines of a table with `key`, `site` and `text`: `line` (its hash) and `first`, the smallest key that has it."""
+    widespread, repeated = _widespread(_lines(docs), min_sites)
+    by_line = stored(repeated.join(widespread.select("line"), "line", "left_semi").select("line", "content").distinct(), "widespread-lines-by-text")
+    pairs = docs.select(F.xxhash64("text").alias("content"), _word_pairs("text").alias("pairs")).groupBy("content").agg(F.first("pairs").alias("pairs"))
+    texts = by_line.groupBy("content").agg(F.collect_set(_mark(F.col("line"))).alias("marks")).join(pairs, "content")
+    own = F.filter("pairs", lambda pair: ~F.array_contains("marks", _mark(pair)))
+    # A text of widespread lines only is compared as a whole.
+    texts = texts.select("content", "pairs", F.when(F.size(own) > 0, own).otherwise(F.col("pairs")).alias("own"))
+    texts = stored(texts.select("content", _hashes(F.col("pairs")).alias("pairs"), _hashes(F.col("own")).alias("own")), "word-pairs")
+    # Any text of the line will do as its model: the others are either its copies or not.
+    model = by_line.groupBy("line").agg(F.min("content").alias("content")).join(texts, "content").select("line", F.col("pairs").alias("model"))
+    compared = by_line.join(texts.select("content", "own"), "content").join(stored(model, "line-models"), "line").select("line", _alike("own", "model").alias("alike"))
+    others = compared.groupBy("line").agg(F.count_if(~F.col("alike")).alias("others"), F.count(F.lit(1)).alias("n"))
+    found = others.where((F.col("others") + 1 >= min_sites) & (F.col("others") >= MISSED * F.col("n")))
+    return widespread.join(found.select("line"), "line", "left_semi")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:

@@ -111,6 +111,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(found[i] == t for i, t, _, _ in rows[12:]) and len(found) == len(rows)
 
 
+def _without_boilerplate(spark, rows):
+    return {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+
+
+def test_boilerplate_of_several_lines_goes(spark):
+    menu = "Home | About\nNews | Sport\nHelp | Contact\nSign in"
+    rows = [(i, f"{menu}\nown {i}\nmore {i}\n{menu.lower()}", f"site{i % 6}", 1) for i in range(12)]
+    found = _without_boilerplate(spark, rows)
+    assert found == {0: rows[0][1]} | {i: f"own {i}\nmore {i}" for i in range(1, 12)}
+
+
 def test_fingerprints_estimate_and_merge(spark):
     draw = random.Random(5)
     words = [str(draw.random()) for _ in range(3000)]
