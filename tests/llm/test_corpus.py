@@ -122,6 +122,20 @@ def test_boilerplate_of_several_lines_goes(spark):
     assert found == {0: rows[0][1]} | {i: f"own {i}\nmore {i}" for i in range(1, 12)}
 
 
+def test_copies_do_not_outvote_boilerplate(spark):
+    draw = random.Random(7)
+    words = lambda n: [f"w{draw.randint(0, 5000)}" for _ in range(n)]
+    rows = [(i, f"own {i}\nAll rights reserved", f"site{i % 6}", 1) for i in range(20)]
+    rows += [(100 + i, "copied one\nAll rights reserved\ncopied two", f"site{i % 6}", 1) for i in range(300)]
+    # Edited copies: each has other words in a few places of its last line.
+    shared, last = [" ".join(words(40)) for _ in range(3)], words(60)
+    rows += [(1000 + i, "\n".join([*shared, " ".join(w if draw.random() > 0.05 else f"new{i}" for w in last)]), f"site{i % 6}", 1) for i in range(100)]
+    found = _without_boilerplate(spark, rows)
+    assert all(found[i] == f"own {i}" for i in range(1, 20))
+    assert all(found[100 + i] == "copied one\ncopied two" for i in range(300))
+    assert all(found[i] == text for i, text, _, _ in rows[320:])
+
+
 def test_fingerprints_estimate_and_merge(spark):
     draw = random.Random(5)
     words = [str(draw.random()) for _ in range(3000)]
