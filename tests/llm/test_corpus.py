@@ -136,6 +136,11 @@ def test_copies_do_not_outvote_boilerplate(spark):
     assert all(found[i] == text for i, text, _, _ in rows[320:])
 
 
+def test_boilerplate_between_blank_lines_goes(spark):
+    rows = [(i, f"own {i}\n\nSubscribe to our letter\n\nmore {i}", f"site{i % 6}", 1) for i in range(12)]
+    assert _without_boilerplate(spark, rows) == {0: rows[0][1]} | {i: f"own {i}\n\n\nmore {i}" for i in range(1, 12)}
+
+
 def test_fingerprints_estimate_and_merge(spark):
     draw = random.Random(5)
     words = [str(draw.random()) for _ in range(3000)]
