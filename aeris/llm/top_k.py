@@ -21,13 +21,13 @@ from aeris.sources.tables import read_table
 
 CANDIDATES, QUERIES = 8192, 1024
 #: Shares of the lists that are read before the queries are looked at again.
-DEPTHS = (0.25, 0.5)
+DEPTHS = (0.25, 0.5, 0.75, 0.9, 1.0)
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """The k best candidates of a block for each query, as (query, candidate, score); ties go to the smaller id.
+def remainder(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """For each query, which candidates can be among its k best once reading has stopped.
 
-    Components are whole numbers small enough for every sum to be exact as a double.
+    More than 4 * k are left only where ties ask for it.
     """
     for_high, for_low = np.maximum(queries, 0), np.minimum(queries, 0)
     lists = np.sort(vectors, axis=0)
@@ -47,7 +47,15 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         bar = np.partition(least, n - k, axis=1)[:, n - k]
         near[waiting] &= most >= bar[:, None]
         waiting = waiting[near[waiting].sum(axis=1) > 4 * k]
-    found = []
+    return near
+
+
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+    """The k best candidates of a block for each query, as (query, candidate, score); ties go to the smaller id.
+
+    Components are whole numbers small enough for every sum to be exact as a double.
+    """
+    near, found = remainder(ids, vectors, query_ids, queries, k), []
     for i, query in enumerate(queries):
         left = np.flatnonzero(near[i])
         scores = vectors[left] @ query

@@ -60,6 +60,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert [tuple(r) for r in found] == expected
 
 
+def test_top_k_reads_until_few_candidates_are_left():
+    vectors, ids = np.random.default_rng(2).integers(-300, 300, (1000, 64)).astype(float), np.arange(1000)
+    left = top_k.remainder(ids, vectors, ids[:20], vectors[:20], 5)
+    best = np.argsort(-(vectors[:20] @ vectors.T + np.where(ids[:20, None] == ids, -np.inf, 0)), axis=1)[:, :5]
+    assert left.sum(axis=1).max() <= 20 and np.take_along_axis(left, best, axis=1).all()
+
+
 def test_archives_survive_records_inside_payloads(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "PART_BYTES", 20_000)
     # Made-up payloads that hold whole records, openings and line breaks.
