@@ -18,13 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeris.llm.merging import PairRanks, merge_words
-from aeris.llm.words import running, slices, split_words, text_bytes, tokenizer_file
+from aeris.llm.words import SPACES, running, slices, split_words, text_bytes, tokenizer_file
 from aeris.sources.tables import read_table
 
 #: The visible letter that pieces use for a space.
 SPACE = "▁"
 
 
+def opening_spaces(strings: list[str]) -> np.ndarray:
+    """Marks the white space before which a text can be cut, as no string of the vocabulary reaches over such a cut."""
+    opening = SPACES.copy()
+    pairs = {(p[k - 1], p[k]) for p in strings for k in range(1, len(p)) if p[k] < "\x80" and SPACES[ord(p[k])]}
+    while spanned := {b for a, b in pairs if opening[ord(b)] and not (a < "\x80" and opening[ord(a)])}:
+        opening[[ord(b) for b in spanned]] = False
+    return opening
+
+
 class PieceCounter:
     """One vocabulary, ready to count. It must keep white space as it is and break unknown letters into bytes."""
 
@@ -50,7 +59,9 @@ class PieceCounter:
         ]
         left, right, rank, merged = np.array(pairs, dtype=np.int64).T
         self.pairs = PairRanks(left, right, rank.astype(np.int32), merged)
-        strings = pa.array([p.replace(SPACE, " ") for p in pieces], pa.large_string())
+        spelled = [p.replace(SPACE, " ") for p in pieces]
+        self.spaces = opening_spaces(spelled)
+        strings = pa.array(spelled, pa.large_string())
         self.proved = strings.filter(pa.array(self._merged(strings) == 1))
 
     def _merged(self, words: pa.Array) -> np.ndarray:
@@ -71,7 +82,7 @@ class PieceCounter:
         """Tokens of each text."""
         filled = pc.greater(pc.binary_length(texts), 0)
         opened = pc.if_else(filled, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())), texts)
-        words = split_words(pc.replace_substring(opened, SPACE, " "))
+        words = split_words(pc.replace_substring(opened, SPACE, " "), self.spaces)
         counts = np.ones(len(words.distinct), dtype=np.int64)
         rest = pc.invert(pc.is_in(words.distinct, value_set=self.proved))
         counts[rest.to_numpy(zero_copy_only=False)] = self._merged(words.distinct.filter(rest))

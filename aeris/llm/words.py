@@ -51,12 +51,12 @@ class Words:
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut each text wherever white space follows a character that is none."""
+def split_words(texts: pa.Array, spaces: np.ndarray = SPACES) -> Words:
+    """Cut each text wherever white space follows a character that is none. `spaces` marks the bytes that count as white space."""
     data, at = text_bytes(texts)
     low, high = int(at[0]), int(at[-1])
     data, at = data[low:high], at - low
-    space = SPACES[data]
+    space = spaces[data]
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[1:-1] = space[1:] & ~space[:-1]
     begins[at] = True
