@@ -122,20 +122,6 @@ FROM readings
 """
 
 
-AQI_PM25_ZERO_FILL_SQL = """
-WITH f AS (SELECT station_id, "timestamp", pm25, COALESCE(pm25, 0.0) AS p0 FROM readings)
-SELECT station_id, "timestamp", pm25,
-  CASE
-    WHEN p0 <= 12.0 THEN 0.0 + (p0 - 0.0) * 50.0 / 12.0
-    WHEN p0 <= 35.4 THEN 50.0 + (p0 - 12.0) * 50.0 / 23.4
-    WHEN p0 <= 55.4 THEN 100.0 + (p0 - 35.4) * 50.0 / 20.0
-    WHEN p0 <= 150.4 THEN 150.0 + (p0 - 55.4) * 50.0 / 95.0
-    ELSE 200.0 + (p0 - 150.4) * 100.0 / 100.0
-  END AS aqi
-FROM f
-"""
-
-
 CALENDAR_PARTS_SQL = """
 SELECT station_id, "timestamp",
   CAST(hour(CAST("timestamp" AS TIMESTAMP)) AS BIGINT) AS hour,

@@ -134,12 +134,3 @@ def station_type_ratio(enriched: DataFrame) -> DataFrame:
         rnd("m", 2).alias("avg_pm25"),
         rnd(F.try_divide(F.col("m"), F.nullif(baseline, F.lit(0.0))), 2).alias("ratio"),
     )
-
-
-def _r(expr: str, places: int) -> str:
-    return f"CAST(ROUND(CAST({expr} AS DECIMAL(28,8)), {places}) AS DOUBLE)"
-
-
-_GOOD = "count(*) FILTER (WHERE health_category = 'Good')"
-_U3 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy', 'Hazardous'))"
-_U2 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy'))"

@@ -122,12 +122,3 @@ def run_stats(enriched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"),
         rnd(F.avg("aqi"), 2).alias("avg_aqi"),
     )
-
-
-def _r(expr: str, places: int) -> str:
-    return f"CAST(ROUND(CAST({expr} AS DECIMAL(28,8)), {places}) AS DOUBLE)"
-
-
-_GOOD = "count(*) FILTER (WHERE health_category = 'Good')"
-_U3 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy', 'Hazardous'))"
-_U2 = "count(*) FILTER (WHERE health_category IN ('Unhealthy', 'Very Unhealthy'))"

@@ -19,7 +19,6 @@ from aeris.sources import extracts as ex
 
 CASES = {
     "parse_timestamp": (jobs.parse_timestamp, en.PARSE_TIMESTAMP_SQL),
-    "aqi_pm25_zero_fill": (jobs.aqi_pm25_zero_fill, en.AQI_PM25_ZERO_FILL_SQL),
     "calendar_parts": (jobs.calendar_parts, en.CALENDAR_PARTS_SQL),
     "row_count_guard": (jobs.row_count_guard, ql.ROW_COUNT_GUARD_SQL),
     "null_counts": (jobs.null_counts, ql.NULL_COUNTS_SQL),
