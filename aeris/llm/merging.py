@@ -16,6 +16,8 @@ import numpy as np
 from aeris.llm.words import running
 
 NEVER = np.int32(2**31 - 1)
+#: Stands where a part was before it joined another. Parts below zero are letters outside the vocabulary.
+GONE = -2
 
 #: Words of more parts than this are merged with a heap.
 LONGEST_SHORT = 48
@@ -144,11 +146,11 @@ def _merge_long(parts: np.ndarray, pairs: PairRanks) -> list[int]:
         j = behind[i]
         if part[i] != a or j >= n or part[j] != b:
             continue  # one of the two has merged since
-        part[i], part[j] = joined, -1
+        part[i], part[j] = joined, GONE
         behind[i] = behind[j]
         if behind[i] < n:
             before[behind[i]] = i
             offer(i, behind[i])
         if before[i] >= 0:
             offer(before[i], i)
-    return [x for x in part if x >= 0]
+    return [x for x in part if x != GONE]

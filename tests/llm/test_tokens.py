@@ -18,7 +18,7 @@ from aeris.llm.words import slices, tokenizer_file
 # Made-up texts: empty, white space of all kinds, special strings, long words, repeated rows.
 ODD = [
     "", None, " ", "a  b", "a  b", "don't  we'll\n\n x\t\t", "foo<|endoftext|> bar", "a  <|endoftext|>b", "<|startoftext|>\n<|endoftext|> ",
-    "int main() {\r\n  return 0;\r\n}\r\n", "a;\r b;\r\r\n\tc\t;\r", "{\r\n\r\n}\v x\f", "　a b　 c", "é" * 200 + " z", "ab" * 3000, "​ x", "\x85 y", "a\x1c b", "\x00", "😀 👩‍👩‍👧", "ΑΣ ΣΑΣ", "İstanbul", "a ́b", "foo▁ bar", "a ▁▁ b", " " * 300,
+    "int main() {\r\n  return 0;\r\n}\r\n", "a;\r b;\r\r\n\tc\t;\r", "{\r\n\r\n}\v x\f", "　a b　 c", "é" * 200 + " z", "ab" * 3000, "​ x", "\x85 y", "a\x1c b", "\x00", "😀 👩‍👩‍👧", "ΑΣ ΣΑΣ", "İstanbul", "a ́b", "foo▁ bar", "a ▁▁ b", " " * 300, "😀é" * 60,
 ]
 
 
