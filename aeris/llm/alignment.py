@@ -30,6 +30,9 @@ from aeris.llm.words import SPACES, WordMemory, gather, running, slices, split_w
 from aeris.session import stored
 from aeris.sources.tables import read_table
 
+#: Bytes of text encoded at once, and words that each vocabulary remembers, so that two vocabularies fit one worker.
+SLICE_BYTES = 1 << 20
+REMEMBERED = 100_000
 #: Texts of more bytes are cut into ranges of this size.
 RANGE_BYTES = 1 << 16
 #: Fragments composed at once; four rounds reach the longest text that a column can hold.
@@ -49,7 +52,7 @@ class PieceEncoder(PieceCounter):
         self.byte_ids[[int(spelled[i][1:-1], 16) for i in single]] = single
         self.token_lengths = np.array([len(p.replace(SPACE, " ").encode()) for p in spelled])
         self.token_lengths[single] = 1
-        self._known = WordMemory(self._encode_words)
+        self._known = WordMemory(self._encode_words, REMEMBERED)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, at = text_bytes(words)
@@ -80,6 +83,7 @@ class Aligner:
     def __init__(self, byte_vocabulary: str, piece_model: str):
         self.one = load(byte_vocabulary)
         self.one.special = {}  # their strings are plain text here
+        self.one.remember(REMEMBERED)
         self.one_lengths = np.diff(self.one.token_bounds)
         with open(piece_model, "rb") as file:
             self.other = PieceEncoder(file.read())
@@ -153,7 +157,7 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, key: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 own = batch.slice(start, len(texts)).drop_columns(["text", "low", "high"])
                 low, high = (batch.column(c).slice(start, len(texts)).to_numpy(zero_copy_only=False) for c in ("low", "high"))
                 tokens = model.value.fragments(texts, low, high)

@@ -62,7 +62,11 @@ class ByteBpe:
         self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.token_bounds = running(np.array([len(t) for t in tokens]))
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self._known = WordMemory(self._encode_words)
+        self.remember(1 << 19)
+
+    def remember(self, words: int) -> None:
+        """Keep the ids of this many words at most."""
+        self._known = WordMemory(self._encode_words, words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where those of each text begin and end."""

@@ -1,13 +1,16 @@
 """Remove lines that many sites repeat in different documents: menus, footers, licence notes, passages.
 
-A line is boilerplate if it stands on at least `MIN_SITES` sites and in as many documents that are no copies
-of each other. Equal texts count as one document, however often they were copied. An edited copy is known by its
-own text, the lines that are not widespread: most pairs of neighbouring words there stand in the other copy too,
-while pages that share a menu have nothing else in common, however long the menu. So lines of documents that
-were copied whole stay, and are left to document deduplication.
-
-Sites and texts are counted with mergeable HyperLogLog sketches; lines whose estimates are near the threshold
-are counted exactly. Only Spark's own functions run here, and lines travel as hashes.
+A line is boilerplate if it stands on at least `MIN_SITES` sites and in as many documents that are no copies of
+each other. Sites and texts are counted with mergeable HyperLogLog sketches; lines whose estimates are near the
+threshold are counted exactly. Equal texts count as one document, however often they were copied. Edited copies
+are taken off one group at a time: one text of the line serves as the model, its copies go, and if a text is left
+after `MIN_SITES - 1` models, enough documents are no copies of each other. Their number plays no part.
+
+A copy is known by its own text, the lines that are not widespread: many pairs of neighbouring words there stand in
+the model too, while pages that share a menu have nothing else in common, however long the menu. So lines of
+documents that were copied whole stay, and are left to document deduplication.
+
+Only Spark's own functions run here, and lines travel as hashes.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ MIN_SITES = 4
 SKETCH_BITS = 11
 NEAR = 0.07
 #: Word pairs kept for each text, those with the smallest hashes, and the share of them that edited copies have in common.
-PAIRS = 64
-ALIKE = 0.5
-#: Share of a line's texts that may be edited copies which fall short of `ALIKE` by chance.
-MISSED = 0.05
+PAIRS = 128
+ALIKE = 0.3
+#: A text whose own lines hold less than this share of its word pairs is compared as a whole.
+OWN = 1 / 32
+#: Up to so many boilerplate lines (16 bytes each) are looked up where the texts are; beyond it texts are joined to their lines.
+MOST_LOOKED_UP = 1_000_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -87,15 +92,24 @@ def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     pairs = docs.select(F.xxhash64("text").alias("content"), _word_pairs("text").alias("pairs")).groupBy("content").agg(F.first("pairs").alias("pairs"))
     texts = by_line.groupBy("content").agg(F.collect_set(_mark(F.col("line"))).alias("marks")).join(pairs, "content")
     own = F.filter("pairs", lambda pair: ~F.array_contains("marks", _mark(pair)))
-    # A text of widespread lines only is compared as a whole.
-    texts = texts.select("content", "pairs", F.when(F.size(own) > 0, own).otherwise(F.col("pairs")).alias("own"))
+    texts = texts.select("content", "pairs", F.when(F.size(own) > OWN * F.size("pairs"), own).otherwise(F.col("pairs")).alias("own"))
     texts = stored(texts.select("content", _hashes(F.col("pairs")).alias("pairs"), _hashes(F.col("own")).alias("own")), "word-pairs")
-    # Any text of the line will do as its model: the others are either its copies or not.
-    model = by_line.groupBy("line").agg(F.min("content").alias("content")).join(texts, "content").select("line", F.col("pairs").alias("model"))
-    compared = by_line.join(texts.select("content", "own"), "content").join(stored(model, "line-models"), "line").select("line", _alike("own", "model").alias("alike"))
-    others = compared.groupBy("line").agg(F.count_if(~F.col("alike")).alias("others"), F.count(F.lit(1)).alias("n"))
-    found = others.where((F.col("others") + 1 >= min_sites) & (F.col("others") >= MISSED * F.col("n")))
-    return widespread.join(found.select("line"), "line", "left_semi")
+    left = by_line
+    for _ in range(min_sites - 1):
+        model = left.groupBy("line").agg(F.min("content").alias("content")).join(texts, "content")
+        model = stored(model.select("line", F.col("content").alias("of"), F.col("pairs").alias("model")), "line-models")
+        compared = left.join(texts.select("content", "own"), "content").join(model, "line")
+        left = stored(compared.where((F.col("content") != F.col("of")) & ~_alike("own", "model")).select("line", "content"), "texts-left")
+    return widespread.join(left.select("line"), "line", "left_semi")
+
+
+def _lookup(found: DataFrame) -> Column:
+    """All boilerplate lines in one value: an array of small arrays, at the place that the end of a line's hash names."""
+    places = F.sequence(F.lit(0), F.lit(0xFFFF))
+    shelves = found.groupBy(F.col("line").bitwiseAND(0xFFFF).cast("int").alias("place")).agg(F.collect_list(F.struct("line", "first")).alias("lines"))
+    every = found.sparkSession.range(1).select(F.explode(places).alias("place")).join(shelves, "place", "left")
+    ordered = every.agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("lines", F.array()).alias("lines")))).alias("shelves"))
+    return ordered.select("shelves.lines").scalar()
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
@@ -108,11 +122,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, key: str = "
     """
     rows = docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     found = stored(boilerplate(rows, min_sites), "boilerplate")
+    without = lambda drop: F.array_join(F.filter(F.split(text, "\n"), lambda line: (F.trim(line) == "") | ~drop(F.xxhash64(line))), "\n")
+    if found.count() <= MOST_LOOKED_UP:
+        here = lambda line: F.get("__shelves", line.bitwiseAND(0xFFFF).cast("int"))
+        cleaned = without(lambda line: F.exists(here(line), lambda other: (other["line"] == line) & (other["first"] != F.col(key))))
+        cleaned = F.when(F.col(key).isNull(), F.col(text)).otherwise(cleaned)
+        return docs.withColumn("__shelves", _lookup(found)).select(*(cleaned.alias(c) if c == text else F.col(c) for c in docs.columns))
     drop = _lines(rows).select("key", "line").join(found, "line").where("key != first")
     # A document's few boilerplate lines, each once.
     drops = stored(drop.groupBy("key").agg(F.collect_set("line").alias("__drop")), "boilerplate-by-document").withColumnRenamed("key", "__key")
-    kept = F.filter(F.split(text, "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("__drop", F.xxhash64(line)))
-    cleaned = F.when(F.col("__drop").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    cleaned = F.when(F.col("__drop").isNull(), F.col(text)).otherwise(without(lambda line: F.array_contains("__drop", line)))
     return docs.join(drops, F.col(key) == F.col("__key"), "left").select(*(cleaned.alias(c) if c == text else F.col(c) for c in docs.columns))
 
 

@@ -143,6 +143,24 @@ def test_copies_do_not_outvote_boilerplate(spark):
     assert all(found[i] == text for i, text, _, _ in rows[320:])
 
 
+@pytest.mark.parametrize("looked_up", [0, line_dedup.MOST_LOOKED_UP])
+@pytest.mark.parametrize("copies", [300, 1500])
+def test_number_of_edited_copies_does_not_matter(spark, copies, looked_up, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_LOOKED_UP", looked_up)
+    draw = random.Random(copies)
+    words = lambda n: [f"w{draw.randint(0, 5000)}" for _ in range(n)]
+    page = lambda lines: [words(10) for _ in range(lines)]
+    edited = lambda page, extra, i: "\n".join([*(" ".join(w if draw.random() > 0.04 else f"new{i}" for w in line) for line in page), extra])
+    one, two, three = page(12), page(12), page(12)
+    rows = [(i, f"{' '.join(words(30))}\nContact us", f"site{i % 6}", 1) for i in range(30)]
+    rows += [(100 + i, edited(one, "Contact us", i), f"site{i % 6}", 1) for i in range(copies)]
+    # A sentence that two articles share is no boilerplate, however often they were copied.
+    rows += [(5000 + i, edited((two, three)[i % 2], "He said so himself", i), f"site{i % 7}", 1) for i in range(100)]
+    found = _without_boilerplate(spark, rows)
+    assert not any("Contact us" in found[i] for i, *_ in rows[1 : 30 + copies])
+    assert all(found[i] == text for i, text, _, _ in [rows[0], *rows[30 + copies :]])
+
+
 def test_boilerplate_between_blank_lines_goes(spark):
     rows = [(i, f"own {i}\n\nSubscribe to our letter\n\nmore {i}", f"site{i % 6}", 1) for i in range(12)]
     assert _without_boilerplate(spark, rows) == {0: rows[0][1]} | {i: f"own {i}\n\n\nmore {i}" for i in range(1, 12)}
