@@ -80,10 +80,10 @@ def draw(docs: DataFrame, seed: int = 1, most_copies: int = 3, key: str = "doc_i
 
 def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The documents of the mix, all columns as they are, each row as often as it is taken."""
-    drawn = draw(docs, seed).where("copies > 0").select(F.col("doc_id").alias("__key"), F.col("source").alias("__source"), F.col("size").alias("__size"), "copies").distinct()
+    drawn = draw(docs, seed).where("copies > 0").select(F.col("doc_id").alias("__key"), F.col("source").alias("__source"), F.col("size").alias("__size"), F.col("copies").alias("__copies")).distinct()
     sized = docs.withColumn("__words", word_count("text"))
     same = F.col("doc_id").eqNullSafe(F.col("__key")) & F.col("source").eqNullSafe(F.col("__source")) & (F.col("__words") == F.col("__size"))
-    taken = sized.join(drawn, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies")))
+    taken = sized.join(drawn, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
     return taken.select(*docs.columns)
 
 

@@ -36,7 +36,8 @@ from aeris.sources.tables import read_table
 MOST_DOCUMENTS = 10_000
 #: Most words of clean documents that serve as examples.
 MOST_CLEAN_WORDS = 6_000
-#: Most toxic words, and as many landmarks of the coarse machine; the fine one has as many clean ones again.
+#: Most toxic words among the landmarks of a machine, those with the strongest evidence; all of them are examples.
+#: The fine machine has as many clean landmarks again.
 LANDMARKS = 160
 #: Power of the kernel that the fine machine uses.
 SHARPNESS = 4
@@ -188,7 +189,7 @@ class ToxicityModel:
         self._known = WordMemory(self._score_words)
         self._toxic, self._clean = toxic, clean
         if toxic and clean:  # else there is nothing to tell apart, and every text gets the same low score
-            coarse = Machine([*toxic, *list(clean)[: LANDMARKS // 4]], toxic, clean, power=1)
+            coarse = Machine([*list(toxic)[:LANDMARKS], *list(clean)[: LANDMARKS // 4]], toxic, clean, power=1)
             self.constant = coarse.constant
             self.table = (coarse.shares @ np.array(coarse.tables)).astype(np.float32)[coarse.places]
 
@@ -199,7 +200,7 @@ class ToxicityModel:
         """Train the fine machine, with clean words that the coarse one finds hard."""
         if self._toxic and self._clean:
             gapped = {x: GAPPED * n for word, n in self._toxic.items() for x in with_gaps(word)}
-            landmarks = [*self._toxic, *list(alike)[:LANDMARKS]]
+            landmarks = [*list(self._toxic)[:LANDMARKS], *list(alike)[:LANDMARKS]]
             self.fine = Machine(landmarks, gapped | self._toxic, self._clean | alike, SHARPNESS)
 
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -254,9 +255,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     counts = counts.withColumn("evidence", 2 * (part(F.col("t"), share) + part(F.col("c"), max(1 - share, 1e-9))))
     toxic = counts.where(F.col("t") >= 20 * F.col("c")).where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "word")
     clean = counts.where("c > 0 AND t < 4 * c")
-    words = lambda rows, n: {r.word: float(r.n) for r in rows.limit(n).collect()}
+    words = lambda rows: {r.word: float(r.n) for r in rows.collect()}
     drawn = clean.orderBy(F.xxhash64("word"), "word").select("word", F.col("c").alias("n"))
-    model = ToxicityModel(words(toxic.select("word", F.col("t").alias("n")), LANDMARKS), words(drawn, MOST_CLEAN_WORDS))
+    # Both are small: toxic words come from the documents drawn above, clean ones are limited.
+    model = ToxicityModel(words(toxic.select("word", F.col("t").alias("n"))), words(drawn.limit(MOST_CLEAN_WORDS)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +267,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "n", "score"])
 
     rated = clean.select("word", F.col("c").alias("n")).mapInArrow(rate, "word string, n long, score double")
-    model.refine(words(rated.orderBy(F.desc("score"), "word"), MOST_CLEAN_WORDS))
+    model.refine(words(rated.orderBy(F.desc("score"), "word").limit(MOST_CLEAN_WORDS)))
     return model
 
 

@@ -104,6 +104,8 @@ def test_mixing_meets_targets(spark):
     assert max(levels.values()) == pytest.approx(min(levels.values()))
     for rows_ in (by["a"], by["b"], by[None]):
         assert sum(r.size * r.copies for r in rows_) == pytest.approx(rows_[0].target, rel=0.02)
+    clashing = docs.withColumns({c: F.lit(c) for c in ("copies", "size", "target", "key", "before")})
+    assert mixing.mix(clashing).columns == clashing.columns and mixing.mix(clashing).count() == mixing.mix(docs).count()
     assert mixing.mix(docs).count() == sum(r.copies for r in found) and mixing.mix(docs).columns == docs.columns
 
 
