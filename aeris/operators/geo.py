@@ -17,7 +17,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeris.functions import hour_start, station_key
+from aeris.functions import from_hour_index, hour_start, station_key
+from aeris.operators.timeseries import hourly_pm25
+from aeris.session import stored
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOR_KM = 5.0
@@ -171,3 +173,22 @@ WITH p AS (
 )
 SELECT * FROM p WHERE distance_km <= 5.0
 """
+
+
+def neighbor_sensor_drift(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and week (from Monday), the median ratio of its hourly PM2.5 to the mean of its neighbours.
+
+    Hourly values travel along the edges of the station graph and are averaged where they meet, by station and
+    hour, so a dense city is spread over many tasks. Hours without a value of the station, without one of any
+    neighbour, or with a mean of 0 there are not compared. A week has at most 168 ratios.
+    """
+    pairs = stored(station_neighbors(stations), "neighbor-pairs")
+    edges = pairs.select(F.col("station_a").alias("k"), F.col("station_b").alias("to")).unionByName(
+        pairs.select(F.col("station_b").alias("k"), F.col("station_a").alias("to"))
+    )
+    hourly = stored(hourly_pm25(readings).join(edges.select("k").distinct(), "k", "left_semi"), "hourly-pm25")
+    around = hourly.join(edges, "k").groupBy(F.col("to").alias("k"), "h").agg(F.avg("c").alias("n")).where("n > 0")
+    day = F.to_date(from_hour_index("h"))
+    compared = hourly.join(around, ["k", "h"]).select("k", F.date_sub(day, F.weekday(day)).alias("week_start"), (F.col("c") / F.col("n")).alias("ratio"))
+    weeks = compared.groupBy(F.col("k").alias("station_id"), "week_start")
+    return weeks.agg(F.count(F.lit(1)).alias("hours_compared"), F.median("ratio").alias("median_ratio"))

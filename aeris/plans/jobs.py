@@ -16,6 +16,7 @@ from aeris.operators import geo
 from aeris.operators import models as md
 from aeris.operators import quality as ql
 from aeris.operators import reports as rp
+from aeris.operators import revisions as rv
 from aeris.operators import stats as st
 from aeris.operators import timeseries as ts
 from aeris.plans import pipeline as pl
@@ -438,6 +439,15 @@ def backfill_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/analytics_categorised")
 
 
+# How readings changed, and how sensors compare.
+def daily_mean_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.daily_mean_revisions(read_readings(spark, data_dir))
+
+
+def neighbor_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.neighbor_sensor_drift(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
 # Learned models.
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.station_profile_clusters(read_readings(spark, data_dir), read_stations(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aeris.schema import MEASURES, NULL_TOKENS, RAW_COLUMNS, TEXT_COLUMNS
 from aeris.session import stored
+from aeris.sources.storage import publish
 
 # Split on commas that are outside double quotes.
 _QUOTE_AWARE_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -157,6 +158,18 @@ def scan_extracts(lines: DataFrame, validate_timestamps: bool = False) -> DataFr
     return ok.select("file_name", "line_no", *typed_columns())
 
 
+def load_extract_folder(spark: SparkSession, paths: str | list[str], table: str) -> int:
+    """Replace the raw table by the readable rows of CSV extract files, and return their number.
+
+    ``paths`` are files or folders; a missing one is an error. Each row keeps its ``file_name`` (without folders)
+    and ``extract_date``, the first date in that name. The new rows are written beside the old ones, and the table
+    (see ``storage.read_published``) switches to them in one step: a load that fails leaves it as it was.
+    """
+    rows = scan_extracts(read_extract_files(spark, paths))
+    name = F.url_decode(F.substring_index("file_name", "/", -1))
+    return publish(rows.select(name.alias("file_name"), extract_date_of(name).alias("extract_date"), *RAW_COLUMNS), table)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected data lines with file, line number, reason and text."""
     bad = classify_lines(lines).where(F.col("reason").isNotNull())
@@ -173,7 +186,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Per file: extract day, data lines, lines repeating an earlier one, stations delivered."""
-    head = headers(lines).select("file_name", "pos_station_id")
+    head = stored(headers(lines).select("file_name", "pos_station_id"), "extract_headers")
     data = (
         lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
         .select("file_name", "line", split_fields(F.col("line")).alias("fields"))
@@ -259,7 +272,8 @@ def scan_extracts_all_columns(lines: DataFrame, validate_timestamps: bool = Fals
         pos = F.array_position("header", n)
         v = null_if_token(F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int"))))
         cols.append(v.alias(labels[n]))
-    texts = ok.select("file_name", "line_no", *cols)
+    # Stored, so that the lines are parsed once for the types and the rows.
+    texts = stored(ok.select("file_name", "line_no", *cols), "extract_texts")
     names = list(labels.values())
     extras = [n for n in names if n not in RAW_COLUMNS]
     numeric = {}

@@ -13,6 +13,7 @@ a failed or repeated run can simply be run again.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -163,7 +164,7 @@ CURRENT_COLUMNS = [
 ]
 
 
-def _latest():
+def latest_delivery() -> Column:
     """The winning row of a key: the latest arrival, ties by the measures and then the other columns."""
     return F.max(F.struct("received_at", *MEASURES, "station_type", "extract_date"))
 
@@ -173,16 +174,47 @@ def latest_per_key(readings: DataFrame) -> DataFrame:
     keyed = readings.withColumn("station_id", station_key("station_id")).where(
         F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    best = keyed.groupBy("station_id", "timestamp").agg(_latest().alias("w"), F.count(F.lit(1)).alias("deliveries"))
+    best = keyed.groupBy("station_id", "timestamp").agg(latest_delivery().alias("w"), F.count(F.lit(1)).alias("deliveries"))
     return best.select("station_id", "timestamp", "w.*", "deliveries").select(*CURRENT_COLUMNS)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """A path and its (possibly distributed) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish(rows: DataFrame, table: str) -> int:
+    """Make ``rows`` the whole content of a table in one step, and return their number.
+
+    They are written to a new folder under ``table`` first. Then a small file that names the folder replaces the
+    last one by a rename, so readers see the old rows or the new ones, never a part. Older folders stay, for
+    readers that are still at work and to go back to.
+    """
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    counted = Observation()
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{table}/{version}")
+    fresh, files = _file_system(spark, f"{table}/{version}.name")
+    out = files.create(fresh)
+    out.write(bytearray(version, "ascii"))
+    out.close()
+    jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(jvm.Options.Rename, 1)
+    how[0] = jvm.Options.Rename.OVERWRITE
+    jvm.FileContext.getFileContext(files.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(fresh, jvm.Path(f"{table}/current"), how)
+    return int(counted.get["rows"])
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that :func:`publish` last made the content of a table."""
+    version = spark.read.text(f"{table}/current").first()[0]
+    return spark.read.parquet(f"{table}/{version}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    hpath, files = _file_system(spark, path)
+    return bool(files.exists(hpath))
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -214,7 +246,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, batch_id: str, path: st
         earlier = existing.join(stored(incoming.select("day").distinct(), "merged_days"), "day", "left_semi")
         both = earlier.unionByName(incoming, allowMissingColumns=True)
         merged = both.groupBy("day", "station_id", "timestamp").agg(
-            _latest().alias("w"),
+            latest_delivery().alias("w"),
             F.first("batches", ignorenulls=True).alias("old"),
             F.max(F.when(F.col("batches").isNull(), F.col("deliveries"))).alias("new"),
         )
@@ -225,7 +257,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, batch_id: str, path: st
     # Replaced partitions go only when all new files are written, so the plan may read them.
     (
         rows.withColumn("deliveries", total)
-        .repartitionByRange("day", "station_id", "timestamp")
+        .hint("rebalance", F.col("day"))  # whole days, and parts of busy ones, without sampling the rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
