@@ -88,19 +88,20 @@ def _widespread(lines: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
 def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Boilerplate lines of a table with `key`, `site` and `text`: `line` (its hash) and `first`, the smallest key that has it."""
     widespread, repeated = _widespread(_lines(docs), min_sites)
-    by_line = stored(repeated.join(widespread.select("line"), "line", "left_semi").select("line", "content").distinct(), "widespread-lines-by-text")
+    by_text = repeated.join(widespread.select("line"), "line", "left_semi").groupBy("content").agg(F.collect_set("line").alias("lines"))
     pairs = docs.select(F.xxhash64("text").alias("content"), _word_pairs("text").alias("pairs")).groupBy("content").agg(F.first("pairs").alias("pairs"))
-    texts = by_line.groupBy("content").agg(F.collect_set(_mark(F.col("line"))).alias("marks")).join(pairs, "content")
+    texts = by_text.join(pairs, "content").withColumn("marks", F.transform("lines", _mark))
     own = F.filter("pairs", lambda pair: ~F.array_contains("marks", _mark(pair)))
-    texts = texts.select("content", "pairs", F.when(F.size(own) > OWN * F.size("pairs"), own).otherwise(F.col("pairs")).alias("own"))
-    texts = stored(texts.select("content", _hashes(F.col("pairs")).alias("pairs"), _hashes(F.col("own")).alias("own")), "word-pairs")
-    left = by_line
+    texts = texts.withColumn("own", F.when(F.size(own) > OWN * F.size("pairs"), own).otherwise(F.col("pairs")))
+    texts = stored(texts.select("content", "lines", _hashes(F.col("pairs")).alias("pairs"), _hashes(F.col("own")).alias("own")), "word-pairs")
+    left = texts.select("content", F.explode("lines").alias("line"), "own")
     for _ in range(min_sites - 1):
-        model = left.groupBy("line").agg(F.min("content").alias("content")).join(texts, "content")
-        model = stored(model.select("line", F.col("content").alias("of"), F.col("pairs").alias("model")), "line-models")
-        compared = left.join(texts.select("content", "own"), "content").join(model, "line")
-        left = stored(compared.where((F.col("content") != F.col("of")) & ~_alike("own", "model")).select("line", "content"), "texts-left")
-    return widespread.join(left.select("line"), "line", "left_semi")
+        # Few lines are widespread, so their models are small: they go to the texts while their stored size allows.
+        chosen = stored(left.groupBy("line").agg(F.min("content").alias("content")), "chosen-models")
+        model = stored(chosen.join(texts, "content").select("line", F.col("content").alias("of"), F.col("pairs").alias("model")), "line-models")
+        left = left.join(model, "line").where((F.col("content") != F.col("of")) & ~_alike("own", "model")).select("content", "line", "own")
+        left = stored(left, "texts-left")
+    return widespread.join(left.select("line").distinct(), "line", "left_semi")
 
 
 def _lookup(found: DataFrame) -> Column:
