@@ -2,33 +2,18 @@
 
 Every job keeps a checkpoint, so it can be stopped at any moment and restarted
 from where it stopped. Sinks are exactly-once: the Parquet file sink commits
-each micro-batch through its metadata log, and ``foreachBatch`` writers put
-each batch in its own folder and overwrite it, so a replayed batch replaces
-what it wrote instead of adding to it.
-
-Hourly windows are kept as partial sums per station and hour. A reading counts
-only if it arrives at most 48 hours after its window ends, judged from its own
-``received_at``; windows close by arrival times too. The readings' own times
-move nothing, so a reading dated years ahead closes no other window.
+each micro-batch through its metadata log.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aeris.functions import aqi, as_utc_instant, health_category, hour_start, parse_ts, station_key
+from aeris.functions import as_utc_instant
 from aeris.schema import READINGS_SCHEMA
 
-log = logging.getLogger(__name__)
-
-LATENESS_HOURS = 48
-ALERT_AQI = 150.0
-
 
 def read_readings_stream(
     spark: SparkSession, path: str, files_per_trigger: int | None = None
@@ -40,7 +25,8 @@ def read_readings_stream(
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream that stops after what has landed so far, or one that goes on."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -55,7 +41,7 @@ def ingest(
         .option("checkpointLocation", checkpoint)
         .option("path", table_path)
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def deduplicate(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -76,201 +62,5 @@ def ingest_deduplicated(
     return ingest(deduplicate(stream, delay), table_path, checkpoint, available_now)
 
 
-SUMS = ["readings", "pm25_sum", "pm25_count", "no2_sum", "no2_count", "late_rows"]
-PEAKS = ["max_pm25", "last_arrival"]
-
-
-def hourly_sums(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Partial sums per station and clock hour, which :func:`add_up` combines.
-
-    Rows without station or time are left out. Rows that arrive more than
-    ``lateness_hours`` after their window's end, or without an arrival time, are
-    only counted, as late.
-    """
-    keyed = readings.select(
-        station_key("station_id").alias("station_id"),
-        hour_start(parse_ts("timestamp")).alias("window_start"),
-        "pm25",
-        "no2",
-        "received_at",
-    ).where(F.col("station_id").isNotNull() & F.col("window_start").isNotNull())
-    closes = F.col("window_start") + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
-    on_time = F.coalesce(F.col("received_at") <= closes, F.lit(False))
-    pm25, no2 = F.when(on_time, F.col("pm25")), F.when(on_time, F.col("no2"))
-    return keyed.groupBy("station_id", "window_start").agg(
-        F.count_if(on_time).alias("readings"),
-        F.sum(pm25).alias("pm25_sum"),
-        F.count(pm25).alias("pm25_count"),
-        F.sum(no2).alias("no2_sum"),
-        F.count(no2).alias("no2_count"),
-        F.count_if(~on_time).alias("late_rows"),
-        F.max(pm25).alias("max_pm25"),
-        F.max("received_at").alias("last_arrival"),
-    )
-
-
-def add_up(sums: DataFrame) -> DataFrame:
-    """One row per station and hour from any number of partial sums."""
-    return sums.groupBy("station_id", "window_start").agg(
-        *[F.sum(c).alias(c) for c in SUMS], *[F.max(c).alias(c) for c in PEAKS]
-    )
-
-
-def _mean(name: str):
-    return F.try_divide(f"{name}_sum", f"{name}_count")
-
-
-class WindowAlertWriter:
-    """``foreachBatch`` writer for hourly windows and the alerts built on them.
-
-    Batch N adds its partial sums to the windows that batch N-1 left open and
-    writes both to ``out/hours/batch=N``. A window is final once its end plus the
-    lateness, and ``disorder_hours`` for files that land out of arrival order,
-    lies before the newest arrival seen. Windows that became final are appended to
-    ``out/final/batch=N`` and leave the state, so a batch reads one earlier folder
-    however long the stream has run; older ``hours`` folders can be expired.
-
-    Alerts are raised for final windows, in order per station, against the
-    station's previous final window in ``out/alert_state``. They go to
-    ``out/alerts/batch=N``, the cutoff and the newest arrival to ``out/mark/batch=N``.
-    Everything a batch writes is keyed by its id and overwritten on replay, and it
-    reads earlier batches only, so a restart neither loses nor repeats an alert.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        out: str,
-        lateness_hours: int = LATENESS_HOURS,
-        threshold: float = ALERT_AQI,
-        disorder_hours: int = 0,
-    ):
-        self.spark = spark
-        self.out = out.rstrip("/")
-        self.lateness_hours = lateness_hours
-        self.threshold = threshold
-        self.disorder_hours = disorder_hours
-
-    def _batch_ids(self, name: str) -> list[int]:
-        """Batch ids written under ``out/name``, from the folder listing (no Spark job)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/{name}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-        return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch=")]
-
-    def _last_batch(self, name: str, before: int) -> DataFrame | None:
-        """What the newest batch before ``before`` wrote under ``out/name``."""
-        ids = [i for i in self._batch_ids(name) if i < before]
-        return self.spark.read.parquet(f"{self.out}/{name}/batch={max(ids)}") if ids else None
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Replace a batch's folder, whose id reads back as column ``batch``, and return what it holds."""
-        path = f"{self.out}/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _open(self, before: int) -> tuple[DataFrame | None, dt.datetime | None]:
-        """Windows that earlier batches left open, and the newest arrival these saw."""
-        hours, mark = self._last_batch("hours", before), self._last_batch("mark", before)
-        if hours is None or mark is None:
-            return None, None
-        seen = mark.first()
-        still_open = hours if seen["cutoff"] is None else hours.where(F.col("window_start") >= F.lit(seen["cutoff"]))
-        return still_open, seen["newest"]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sums = hourly_sums(batch, self.lateness_hours)
-        still_open, newest = self._open(batch_id)
-        if still_open is not None:
-            sums = add_up(sums.unionByName(still_open.select(sums.columns)))
-        hours = self._write(sums, "hours", batch_id)
-        arrived = hours.agg(F.max("last_arrival")).first()[0]
-        newest = max((t for t in (arrived, newest) if t is not None), default=None)
-        wait = dt.timedelta(hours=self.lateness_hours + 1 + self.disorder_hours)
-        cutoff = None if newest is None else newest - wait
-        closed = hours.where(F.lit(False) if cutoff is None else F.col("window_start") < F.lit(cutoff))
-        self._close(closed, batch_id)
-        mark = self.spark.createDataFrame([(cutoff, newest)], "cutoff timestamp_ntz, newest timestamp_ntz")
-        self._write(mark, "mark", batch_id)
-
-    def finish(self) -> None:
-        """After the input is exhausted every window is final: close the open ones.
-
-        Safe to repeat. If the stream goes on later, its next batch replaces what this wrote.
-        """
-        batch_id = max(self._batch_ids("mark"), default=-1) + 1
-        still_open, _ = self._open(batch_id)
-        if still_open is not None:
-            self._close(still_open, batch_id)
-
-    def _close(self, windows: DataFrame, batch_id: int) -> None:
-        """Append final windows and raise their alerts."""
-        final = self._write(windows, "final", batch_id).where("readings > 0")
-        rows = final.select("station_id", "window_start", aqi(_mean("pm25")).alias("aqi"), F.lit(False).alias("prior"))
-        state = self._last_batch("alert_state", batch_id)
-        if state is not None:
-            rows = rows.unionByName(state.withColumn("prior", F.lit(True)))
-        in_order = Window.partitionBy("station_id").orderBy("window_start")
-        before = F.lag("aqi").over(in_order)
-        raised = (
-            rows.withColumn("before", before)
-            .where(~F.col("prior") & (F.col("aqi") > self.threshold))
-            .where(F.col("before").isNull() | (F.col("before") <= self.threshold))
-        )
-        self._write(
-            raised.select("station_id", "window_start", "aqi", health_category("aqi").alias("health_category")), "alerts", batch_id
-        )
-        last = rows.groupBy("station_id").agg(F.max(F.struct("window_start", "aqi")).alias("w"))
-        self._write(last.select("station_id", "w.window_start", "w.aqi"), "alert_state", batch_id)
-
-
-def start_windows_and_alerts(
-    stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, disorder_hours: int = 0
-) -> tuple[StreamingQuery, WindowAlertWriter]:
-    """Write hourly windows and alerts per batch.
-
-    ``disorder_hours`` is the longest time by which files land out of arrival order.
-    """
-    writer = WindowAlertWriter(stream.sparkSession, out, disorder_hours=disorder_hours)
-    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer), available_now), writer
-
-
-def final_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The final hourly windows with at least one counted row, each once.
-
-    A counted row that landed later than promised, after its window had closed, is still in the result.
-    """
-    final = add_up(spark.read.parquet(f"{out}/final")).where("readings > 0")
-    return final.select(
-        "station_id", "window_start", "readings", _mean("pm25").alias("avg_pm25"), "max_pm25", _mean("no2").alias("avg_no2")
-    )
-
-
-def late_row_count(spark: SparkSession, out: str) -> int:
-    """Rows of the final windows that arrived too late to count."""
-    return int(spark.read.parquet(f"{out}/final").agg(F.sum("late_rows")).first()[0] or 0)
-
-
-def alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/alerts").select("station_id", "window_start", "aqi", "health_category")
-
-
-# Reference SQL (DuckDB) over ``readings``: what the streams hold once all input is consumed.
-FINAL_WINDOWS_SQL = """
-WITH r AS (
-  SELECT upper(trim(station_id)) AS k, CAST("timestamp" AS TIMESTAMP) AS ts, pm25, no2, received_at
-  FROM readings WHERE upper(trim(station_id)) IS NOT NULL AND "timestamp" IS NOT NULL
-), c AS (
-  SELECT k, date_trunc('hour', ts) AS ws, pm25, no2 FROM r
-  WHERE received_at <= date_trunc('hour', ts) + INTERVAL 49 HOUR
-)
-SELECT k AS station_id, ws AS window_start, count(*) AS readings, avg(pm25) AS avg_pm25,
-  max(pm25) AS max_pm25, avg(no2) AS avg_no2
-FROM c GROUP BY ALL
-"""
-
-
+# Reference SQL (DuckDB) over ``readings``: what deduplication leaves.
 DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM readings"

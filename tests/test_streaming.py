@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeris.schema import READINGS_SCHEMA
 from aeris.streaming import readings as sr
+from aeris.streaming import windows as hw
 
 
 def _land(spark, readings, folder, chunks=4):
@@ -67,27 +68,44 @@ def test_dedup_keeps_one_copy_of_each_row(spark, data_root, scratch):
 
 
 def _windows_and_alerts(spark, src, scratch):
-    holder = {}
+    """Run the windows job with a restart; returns its table and its checkpoint."""
+    table, checkpoint = f"{scratch}/windows", f"{scratch}/ckpt"
 
     def start():
         stream = sr.read_readings_stream(spark, src, files_per_trigger=1)
-        q, writer = sr.start_windows_and_alerts(stream, f"{scratch}/tables", f"{scratch}/ckpt")
-        holder["w"] = writer
-        return q
+        return hw.start_windows_and_alerts(stream, table, checkpoint)
 
     _run_twice(start)
-    holder["w"].finish()
-    holder["w"].finish()
-    return f"{scratch}/tables"
+    return table, checkpoint
+
+
+def _alerts_by_hand(windows):
+    """Alerts of a list of windows, station by station in order of time."""
+    found, before = set(), {}
+    for station, start, _, mean, *_ in sorted(windows, key=lambda w: w[:2]):
+        # The index passes 150 where the mean passes 55.4.
+        high = mean is not None and mean > 55.4
+        if high and not before.get(station):
+            found.add((station, start))
+        before[station] = high
+    return found
 
 
 def test_windows_match_reference(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     src = _land(spark, _sample(spark, data_root), f"{scratch}/landing")
     out = _windows_and_alerts(spark, src, scratch)
-    _, win = duckdb_rows(data_dir, sr.FINAL_WINDOWS_SQL)
-    assert_same_rows([tuple(r) for r in sr.final_windows(spark, out).collect()], win)
-    assert sr.alerts(spark, out).count() > 0
+    _, win = duckdb_rows(data_dir, hw.FINAL_WINDOWS_SQL)
+    assert_same_rows([tuple(r) for r in hw.final_windows(spark, *out).collect()], win)
+    # Most windows close while the stream runs; the state holds the others and one closed window a station.
+    closed = spark.read.parquet(out[0]).count()
+    held = spark.read.format("statestore").option("stateVarName", "hours").load(out[1])
+    assert closed > len(win) / 2
+    assert held.where("list_element.closed").count() <= held.select("key.station_id").distinct().count()
+    assert closed + held.where("NOT list_element.closed").count() >= len(win)
+    raised = [(r["station_id"], r["window_start"]) for r in hw.alerts(spark, *out).collect()]
+    assert len(raised) == len(set(raised)) > 0
+    assert set(raised) == _alerts_by_hand(win)
 
 
 def test_late_rows_are_counted_not_averaged(spark, scratch):
@@ -103,10 +121,10 @@ def test_late_rows_are_counted_not_averaged(spark, scratch):
     df = spark.createDataFrame(rows, READINGS_SCHEMA)
     src = _land(spark, df, f"{scratch}/landing", chunks=2)
     out = _windows_and_alerts(spark, src, scratch)
-    win = {r["window_start"].day: r for r in sr.final_windows(spark, out).collect()}
+    win = {r["window_start"].day: r for r in hw.final_windows(spark, *out).collect()}
     assert win[1]["readings"] == 1 and win[1]["avg_pm25"] == 200.0 and win[1]["avg_no2"] is None
-    assert sr.late_row_count(spark, out) == 1
-    alerts = sr.alerts(spark, out).collect()
+    assert hw.late_row_count(spark, *out) == 1
+    alerts = hw.alerts(spark, *out).collect()
     assert [(a["window_start"].day, a["health_category"]) for a in alerts] == [(1, "Very Unhealthy")]
 
 
@@ -125,17 +143,29 @@ def test_a_reading_dated_far_ahead_closes_no_other_window(spark, scratch):
     ]
     src = _land(spark, spark.createDataFrame(rows, READINGS_SCHEMA), f"{scratch}/landing", chunks=2)
     out = _windows_and_alerts(spark, src, scratch)
-    got = {(r["station_id"], r["readings"], r["avg_pm25"]) for r in sr.final_windows(spark, out).collect()}
+    got = {(r["station_id"], r["readings"], r["avg_pm25"]) for r in hw.final_windows(spark, *out).collect()}
     assert got == {("ST000001", 1, 10.0), ("ST000002", 2, 30.0), ("ST000003", 1, None)}
 
 
 def test_rows_after_their_window_closed_still_count_once(spark, scratch):
-    # Made-up deliveries that land in the wrong order: the newer one first.
-    rows = [("ST000001", "urban", f"2025-11-{day:02d} 10:00:00", 30.0, *[None] * 7, dt.date(2025, 11, day), dt.datetime(2025, 11, day, 12))
-            for day in (9, 1, 1)]
-    out = sr.WindowAlertWriter(spark, f"{scratch}/tables")
-    for batch_id, row in enumerate(rows):
-        out(spark.createDataFrame([row], READINGS_SCHEMA), batch_id)
-        out(spark.createDataFrame([row], READINGS_SCHEMA), batch_id)
-    out.finish()
-    assert {(r["window_start"].day, r["readings"]) for r in sr.final_windows(spark, f"{scratch}/tables").collect()} == {(9, 1), (1, 2)}
+    # Made-up deliveries that land in the wrong order: the newest one first, the others after their windows closed.
+    for i, day in enumerate((20, 9, 1, 1)):
+        row = ("ST000001", "urban", f"2025-11-{day:02d} 10:00:00", 90.0, *[None] * 7, dt.date(2025, 11, day), dt.datetime(2025, 11, day, 12))
+        spark.createDataFrame([row], READINGS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/chunk_{i}")
+    out = _windows_and_alerts(spark, f"{scratch}/landing/chunk_*/*.parquet", scratch)
+    assert {(r["window_start"].day, r["readings"]) for r in hw.final_windows(spark, *out).collect()} == {(20, 1), (9, 1), (1, 2)}
+
+
+def test_an_alert_is_raised_again_only_after_the_index_fell(spark, scratch):
+    # Made-up hours of one station: high, high, no value, high, low, high; a week later (all closed by then) high twice.
+    means = {(1, 1): 90.0, (1, 2): 80.0, (1, 3): None, (1, 4): 70.0, (1, 5): 10.0, (1, 6): 60.0, (8, 1): 99.0, (8, 2): 99.0}
+    rows = [
+        ("st000001 ", "urban", f"2025-11-{day:02d} {hour:02d}:15:00", pm25, *[None] * 7, dt.date(2025, 11, day + 1), dt.datetime(2025, 11, day + 1, 6))
+        for (day, hour), pm25 in means.items()
+    ]
+    rows.append(("ST000001", "urban", "2025-11-20 01:00:00", 5.0, *[None] * 7, dt.date(2025, 11, 21), dt.datetime(2025, 11, 21, 6)))
+    src = _land(spark, spark.createDataFrame(rows, READINGS_SCHEMA), f"{scratch}/landing", chunks=3)
+    table, checkpoint = _windows_and_alerts(spark, src, scratch)
+    for ended in (None, checkpoint):
+        raised = {(r["window_start"].day, r["window_start"].hour) for r in hw.alerts(spark, table, ended).collect()}
+        assert raised == {(1, 1), (1, 4), (1, 6)}
