@@ -52,14 +52,21 @@ def impute_station_mean(
     cols: Sequence[str] = SCRIPT_IMPUTED,
     by: str = "station_id",
     match_null_keys: bool = True,
+    means: DataFrame | None = None,
 ) -> DataFrame:
     """Fill NULLs in ``cols`` with the station's mean over the whole table.
 
+    ``means`` gives stored means instead (``by`` and ``mean_<column>``), so that a
+    new day can be filled without reading the days before it.
+
     ``match_null_keys`` decides whether rows with a NULL station form one
     station (True, as a window partition does) or keep their gaps (False, as an
     equality join does). Non-NULL values are never changed; column order is kept.
     """
-    means = stored(station_means(df, cols, by).withColumnRenamed(by, "__key"), "station_means")
+    if means is None:
+        means = stored(station_means(df, cols, by).withColumnRenamed(by, "__key"), "station_means")
+    else:
+        means = means.select(F.col(by).alias("__key"), *[F.col(f"mean_{c}").alias(f"__mean_{c}") for c in cols])
     if match_null_keys:
         cond = df[by].eqNullSafe(means["__key"])
     else:

@@ -20,6 +20,7 @@ from aeris.operators import revisions as rv
 from aeris.operators import stats as st
 from aeris.operators import timeseries as ts
 from aeris.plans import pipeline as pl
+from aeris.plans import running_means as rm
 from aeris.session import run_folder
 from aeris.sources import extracts as ex
 
@@ -382,6 +383,17 @@ def readings_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return so.read_current(spark, out)
 
 
+def running_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's means after its readings came in one delivery month at a time, the newest month first."""
+    out = run_folder(spark, "running_station_means")
+    readings = read_readings(spark, data_dir)
+    month = F.date_format("extract_date", "yyyy-MM")
+    for m in sorted((r[0] for r in readings.where(month.isNotNull()).select(month).distinct().collect()), reverse=True):
+        delivered = readings.where(month == m)
+        rm.update_station_means(delivered, delivered.select("extract_date").distinct(), out)
+    return rm.read_station_means(spark, out)
+
+
 def elt_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "elt_script_run")
     return pl.run_daily(spark, read_extract_lines(spark, data_dir), out)
