@@ -50,16 +50,21 @@ def _with_cube(stations: DataFrame, edge_km: float) -> DataFrame:
 
 def station_neighbors(stations: DataFrame, radius_km: float = NEIGHBOR_KM) -> DataFrame:
     """Unordered pairs of stations within ``radius_km``, with their distance."""
+    return stations_within(stations, stations, radius_km).where(F.col("station_a") < F.col("station_b"))
+
+
+def stations_within(homes: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
+    """For each of ``homes`` (station_a), the other stations within ``radius_km`` (station_b) and their distance."""
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     edge = max(chord, 1e-9) * 1.000001
-    home = _with_cube(stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), edge)
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     offsets = F.array(
         *[
             F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
             for a, b, c in itertools.product((-1, 0, 1), repeat=3)
         ]
     )
-    probe = home.select(
+    probe = _with_cube(homes.where(placed), edge).select(
         F.col("station_id").alias("station_a"),
         F.col("latitude").alias("lat_a"),
         F.col("longitude").alias("lon_a"),
@@ -75,7 +80,7 @@ def station_neighbors(stations: DataFrame, radius_km: float = NEIGHBOR_KM) -> Da
         (F.col("cy") + F.col("o.dy")).alias("cy"),
         (F.col("cz") + F.col("o.dz")).alias("cz"),
     )
-    other = home.select(
+    other = _with_cube(stations.where(placed), edge).select(
         F.col("station_id").alias("station_b"),
         F.col("latitude").alias("lat_b"),
         F.col("longitude").alias("lon_b"),
@@ -83,7 +88,7 @@ def station_neighbors(stations: DataFrame, radius_km: float = NEIGHBOR_KM) -> Da
         "cy",
         "cz",
     )
-    pairs = probe.join(other, ["cx", "cy", "cz"]).where(F.col("station_a") < F.col("station_b"))
+    pairs = probe.join(other, ["cx", "cy", "cz"]).where(F.col("station_a") != F.col("station_b"))
     dist = _haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
     return pairs.select("station_a", "station_b", dist.alias("distance_km")).where(
         F.col("distance_km") <= radius_km

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeris.operators import deliveries as dl
 from aeris.operators import enrich as en
 from aeris.operators import feeds as fd
 from aeris.operators import geo
 from aeris.operators import models as md
+from aeris.operators import network as nw
 from aeris.operators import quality as ql
 from aeris.operators import reports as rp
 from aeris.operators import revisions as rv
@@ -25,7 +27,7 @@ from aeris.session import run_folder
 from aeris.sources import extracts as ex
 
 from aeris.sources import storage as so
-from aeris.sources.tables import read_extract_lines, read_readings, read_stations
+from aeris.sources.tables import read_extract_lines, read_readings, read_stations, read_table
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,6 +462,22 @@ def neighbor_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.neighbor_sensor_drift(read_readings(spark, data_dir), read_stations(spark, data_dir))
 
 
+def fill_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nw.fill_silent_stations(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nw.regional_smog_events(spark, read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
+def feed_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dl.feed_delivery_latency(read_table(spark, data_dir, "feed_arrivals"))
+
+
+def scheduled_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dl.scheduled_run_coverage(read_table(spark, data_dir, "feed_arrivals"))
+
+
 # Learned models.
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.station_profile_clusters(read_readings(spark, data_dir), read_stations(spark, data_dir))
