@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Estimates have a standard error of about 1 / sqrt(SIZE).
@@ -67,3 +67,21 @@ def containment(one: Column, other: Column, size: int = SIZE) -> Column:
 def as_text(own: Column) -> Column:
     """A fingerprint as text: 16 hexadecimal digits for each hash."""
     return F.array_join(F.transform(own, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+
+
+def compare_editions(texts: DataFrame) -> DataFrame:
+    """Fingerprints of every text and of its edited version, and how alike they are.
+
+    ``texts`` has `doc_id`, `text`, `edited` and `next_fingerprint`, that of the next document, which tells how alike
+    unrelated texts seem. Neither text may be NULL.
+    """
+    both = texts.select("*", fingerprint("text").alias("own"), fingerprint("edited").alias("changed"))
+    return both.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("changed")).alias("edited_fingerprint"),
+        resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
+        resemblance(F.col("own"), F.col("next_fingerprint")).alias("near_next"),
+    )

@@ -99,3 +99,16 @@ def fold(leaf: Column | str, path: Column | str = "path") -> Column:
     """The root that a leaf leads to with the siblings of a proof. Only the leaf that the proof was made for leads to the root."""
     start = F.col(leaf) if isinstance(leaf, str) else leaf
     return F.aggregate(path, start, lambda node, s: F.sha2(F.concat(s["left"], node, s["right"]), 256))
+
+
+def prove(rows: DataFrame) -> DataFrame:
+    """Check rows as they are shown now against the manifest of what they were.
+
+    ``rows`` has `doc_id`, `source`, `leaf` (the digest on record) and `shown` (that of the row to check). Each shown
+    digest is folded with the siblings on record up to a root, which equals the manifest's only if nothing changed.
+    """
+    folded = build(rows).select("*", fold("shown").alias("folded_root"))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -182,6 +182,21 @@ def test_fingerprints_estimate_and_merge(spark):
     assert tuple(row[3:]) == (1.0, 0.0, True, 0)
 
 
+def test_compared_editions_equal_shared_shingles(spark):
+    draw = random.Random(7)
+    texts = [" ".join(str(draw.randint(0, 10**6)) for _ in range(n)) for n in (60, 90, 100, 4, 0, 120)]
+    edited = [t[: len(t) // 2] + " and something else" for t in texts]
+    # Texts of at most 120 words have fewer shingles than a fingerprint holds, but both together may have more.
+    rows = [(i, t, e, texts[i - 1], "extra") for i, (t, e) in enumerate(zip(texts, edited))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string, own string").drop("own")
+    found = fingerprints.compare_editions(table.select("doc_id", "text", "edited", fingerprints.fingerprint("next").alias("next_fingerprint")))
+    for row, (i, text, changed, _, _) in zip(found.orderBy("doc_id").collect(), rows):
+        one, other = _shingles(text, 5), _shingles(changed, 5)
+        assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
+        assert len(row.fingerprint) == 16 * len(one) and row.near_next == 0
+        assert row.near_edited == pytest.approx(len(one & other) / len(one | other), abs=0 if len(one | other) <= fingerprints.SIZE else 0.13)
+
+
 def test_toxicity_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.train(docs, labels.where(~toxicity.held_out("doc_id")))
