@@ -14,6 +14,7 @@ from aeris.operators import deliveries as dl
 from aeris.operators import enrich as en
 from aeris.operators import feeds as fd
 from aeris.operators import geo
+from aeris.operators import level_shifts as ls
 from aeris.operators import models as md
 from aeris.operators import network as nw
 from aeris.operators import quality as ql
@@ -470,6 +471,10 @@ def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return nw.regional_smog_events(spark, read_readings(spark, data_dir), read_stations(spark, data_dir))
 
 
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.sensor_level_shifts(read_readings(spark, data_dir), read_stations(spark, data_dir))
+
+
 def feed_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.feed_delivery_latency(read_table(spark, data_dir, "feed_arrivals"))
 
