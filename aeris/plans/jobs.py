@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeris.operators import curated as cu
 from aeris.operators import deliveries as dl
 from aeris.operators import enrich as en
 from aeris.operators import feeds as fd
@@ -386,6 +387,13 @@ def readings_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return so.read_current(spark, out)
 
 
+def curated_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the curated hourly table in place of the previous one, and read it back."""
+    table = run_folder(spark, "curated_hourly_readings")
+    so.publish(cu.curated_hourly_readings(read_readings(spark, data_dir), read_stations(spark, data_dir)), table)
+    return so.read_published(spark, table)
+
+
 def running_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's means after its readings came in one delivery month at a time, the newest month first."""
     out = run_folder(spark, "running_station_means")
