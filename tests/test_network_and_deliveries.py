@@ -94,3 +94,11 @@ def test_delays_and_run_coverage_equal_plain_counts(spark, data_root, folder):
         feeds = {f for _, f in rows}
         expected.append((day, len(rows), len(early), len(early) * 100 / len(rows), len(feeds), len(feeds - set(early)), rows[-(-len(rows) * 95 // 100) - 1][0]))
     assert_same_rows(deliveries.scheduled_run_coverage(log).collect(), expected)
+
+
+def test_empty_tables_give_empty_results(spark, sf001):
+    readings, stations, log = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("readings", "stations", "feed_arrivals"))
+    none = readings.limit(0)
+    results = [network.fill_silent_stations(none, stations), network.regional_smog_events(spark, none, stations)]
+    results += [deliveries.feed_delivery_latency(log.limit(0)), deliveries.scheduled_run_coverage(log.limit(0))]
+    assert all(r.isEmpty() for r in results)
