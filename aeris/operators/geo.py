@@ -11,10 +11,11 @@ two radii, not by the size of the register.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.functions import from_hour_index, hour_start, station_key
@@ -23,9 +24,11 @@ from aeris.session import stored
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOR_KM = 5.0
+#: Search radii. The last one is over half the Earth's circumference and so reaches every station.
+RINGS_KM = (5, 40, 320, 20016)
 
 
-def _haversine_km(lat1, lon1, lat2, lon2):
+def haversine_km(lat1, lon1, lat2, lon2):
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
@@ -89,12 +92,37 @@ def stations_within(homes: DataFrame, stations: DataFrame, radius_km: float) ->
         "cz",
     )
     pairs = probe.join(other, ["cx", "cy", "cz"]).where(F.col("station_a") != F.col("station_b"))
-    dist = _haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
+    dist = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
     return pairs.select("station_a", "station_b", dist.alias("distance_km")).where(
         F.col("distance_km") <= radius_km
     )
 
 
+def nearest_stations(homes: DataFrame, stations: DataFrame, places: int) -> DataFrame:
+    """For each of ``homes`` (k), its ``places`` nearest other stations (helper) in order of distance, then code.
+
+    Only homes with too few stations around search the next, wider ring, so few ever look far. Distances count rounded.
+    """
+    found = []
+    order = Window.partitionBy("k").orderBy("km", "helper")
+    for radius in RINGS_KM:
+        # A station just outside may round into this ring.
+        pairs = stations_within(homes, stations, radius + 1e-5).select(
+            F.col("station_a").alias("k"), F.col("station_b").alias("helper"), F.round("distance_km", 6).alias("km")
+        )
+        ranked = pairs.where(F.col("km") <= radius).withColumn("place", F.row_number().over(order))
+        near = stored(ranked.where(F.col("place") <= places), "nearest-stations")
+        if radius == RINGS_KM[-1]:
+            found.append(near)
+            break
+        complete = near.where(F.col("place") == places).select("k")
+        found.append(near.join(complete, "k", "left_semi"))
+        homes = stored(homes.join(complete.withColumnRenamed("k", "station_id"), "station_id", "left_anti"), "lone-stations")
+        if homes.isEmpty():
+            break
+    return stored(functools.reduce(DataFrame.unionByName, found), "nearest-stations")
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 

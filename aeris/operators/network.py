@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.functions import from_hour_index
-from aeris.operators.geo import connected_components, station_neighbors, stations_within
+from aeris.operators.geo import connected_components, haversine_km, nearest_stations, station_neighbors
 from aeris.operators.timeseries import hourly_pm25
 from aeris.session import stored
 
 HELPERS = 3
-#: Search radii. The last one is over half the Earth's circumference and so reaches every station.
-RINGS_KM = (5, 20, 80, 320, 1280, 5120, 20016)
+#: How many of the nearest stations are looked at for helpers, first and then.
+PLACES = (8, 64)
 SMOG_PM25 = 55.4
 
 
@@ -20,36 +22,65 @@ def _registered_hours(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return hourly_pm25(readings).join(stations.select(F.col("station_id").alias("k")), "k", "left_semi")
 
 
+def _by_day(reports: DataFrame) -> DataFrame:
+    """One row per station and day, its reports in a list of 24 hours."""
+    hours = [F.max(F.when(F.pmod("h", F.lit(24)) == i, F.col("ratio"))) for i in range(24)]
+    return reports.groupBy("helper", F.floor(F.col("h") / 24).alias("day")).agg(F.array(*hours).alias("ratios"))
+
+
+def _summary(found: str) -> list[Column]:
+    """Number, distance and mean ratio of the helpers in a list that is in order of distance."""
+    total = F.aggregate(found, F.lit(0.0), lambda total, helper: total + helper["ratio"])
+    return [F.size(found).alias("helpers"), F.element_at(found, -1)["km"].alias("farthest_km"), (total / F.size(found)).alias("ratio")]
+
+
+def _among_nearest(wanted: DataFrame, days: DataFrame, stations: DataFrame, places: int) -> DataFrame:
+    """Station-hours that have enough helpers among the station's ``places`` nearest others."""
+    homes = stations.join(wanted.select(F.col("k").alias("station_id")).distinct(), "station_id", "left_semi")
+    near = nearest_stations(homes, stations, places)
+    asked = wanted.select("k", F.floor(F.col("h") / 24).alias("day")).distinct()
+    # These tables are small as files, not in memory: no join may send them to every task.
+    around = asked.join(near.hint("merge"), "k").join(days.hint("merge"), ["helper", "day"]).groupBy("k", "day")
+    lists = around.agg(F.sort_array(F.collect_list(F.struct("place", "km", "ratios"))).alias("near"))
+
+    def reporting(hour: Column) -> Column:
+        there = F.slice(F.filter("near", lambda n: n["ratios"][hour].isNotNull()), 1, HELPERS)
+        return F.transform(there, lambda n: F.struct(n["km"].alias("km"), n["ratios"][hour].alias("ratio")))
+
+    hours = lists.select("k", "day", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(23)), reporting)).alias("hour", "found"))
+    return hours.where(F.size("found") == HELPERS).select("k", (F.col("day") * 24 + F.col("hour")).alias("h"), *_summary("found"))
+
+
+def _among_all(wanted: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """The helpers of station-hours in which hardly any station reported, sought among all reports of the hour."""
+    placed = stations.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    home = placed.select(F.col("station_id").alias("k"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
+    other = placed.select(F.col("station_id").alias("helper"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
+    pairs = wanted.join(home, "k").join(reports.join(other, "helper"), "h").where("k != helper")
+    pairs = pairs.withColumn("km", F.round(haversine_km("lat_a", "lon_a", "lat_b", "lon_b"), 6))
+    place = F.row_number().over(Window.partitionBy("k", "h").orderBy("km", "helper"))
+    nearest = pairs.withColumn("place", place).where(F.col("place") <= HELPERS).groupBy("k", "h")
+    return nearest.agg(F.sort_array(F.collect_list(F.struct("place", "km", "ratio"))).alias("found")).select("k", "h", *_summary("found"))
+
+
 def nearest_reports(wanted: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:
     """For each wanted station and hour (k, h), the nearest `HELPERS` other stations with a report in that hour.
 
     ``reports`` has helper, h and ratio. Returns k, h, helpers, farthest_km and the mean ratio; station-hours that
-    no other station can help have no row. Only station-hours that a ring leaves with too few helpers search the
-    next, wider one, so few stations ever look far.
+    no other station can help have no row. Nearly all find their helpers among a few nearest stations, however many
+    there are; only the others look at more, and at last at every report of the hour.
     """
+    days = stored(_by_day(reports), "reports-by-day")
     found = []
-    for radius in RINGS_KM:
-        homes = stations.join(wanted.select(F.col("k").alias("station_id")).distinct(), "station_id", "left_semi")
-        # Distances count rounded, so one just outside may still belong to this ring.
-        pairs = stations_within(homes, stations, radius + 1e-5).select(
-            F.col("station_a").alias("k"), F.col("station_b").alias("helper"), F.round("distance_km", 6).alias("km")
-        )
-        near = stored(pairs.where(F.col("km") <= radius), "helper-pairs")
-        order = Window.partitionBy("k", "h").orderBy("km", "helper")
-        ranked = reports.join(near, "helper").join(wanted, ["k", "h"]).withColumn("place", F.row_number().over(order))
-        nearest = ranked.where(F.col("place") <= HELPERS).groupBy("k", "h").agg(
-            F.count(F.lit(1)).cast("int").alias("helpers"), F.max("km").alias("farthest_km"), F.avg("ratio").alias("ratio")
-        )
-        if radius != RINGS_KM[-1]:
-            nearest = nearest.where(F.col("helpers") == HELPERS)
-        found.append(stored(nearest, "helped-hours"))
-        wanted = stored(wanted.join(found[-1], ["k", "h"], "left_anti"), "hours-without-help")
+    for places in PLACES:
+        near = _among_nearest(wanted, days, stations, places)
+        found.append(stored(near.join(wanted.hint("merge"), ["k", "h"], "left_semi"), "helped-hours"))
+        wanted = stored(wanted.join(found[-1].hint("merge"), ["k", "h"], "left_anti"), "hours-without-help")
         if wanted.isEmpty():
             break
-    helped = found[0]
-    for ring in found[1:]:
-        helped = helped.unionByName(ring)
-    return helped
+    else:
+        found.append(stored(_among_all(wanted, reports, stations), "helped-hours"))
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def fill_silent_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -64,7 +95,7 @@ def fill_silent_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     reports = hourly.join(levels.where("level > 0").select("k", "level"), "k").select(F.col("k").alias("helper"), "h", (F.col("c") / F.col("level")).alias("ratio"))
     hours = levels.select("k", F.explode(F.sequence("lo", "hi")).alias("h"))
     helped = nearest_reports(hours, reports, stations)
-    known = hours.join(hourly, ["k", "h"], "left").join(helped, ["k", "h"], "left").join(levels.select("k", "total", "n", "level"), "k")
+    known = hours.join(hourly.hint("merge"), ["k", "h"], "left").join(helped.hint("merge"), ["k", "h"], "left").join(levels.select("k", "total", "n", "level"), "k")
     known = stored(known, "known-and-silent-hours")
     others = F.try_divide(F.col("total") - F.col("c"), F.col("n") - 1)
     errors = known.groupBy("k").agg(F.avg(F.abs(F.col("c") - others * F.col("ratio"))).alias("typical_error"))

@@ -102,3 +102,22 @@ def test_empty_tables_give_empty_results(spark, sf001):
     results = [network.fill_silent_stations(none, stations), network.regional_smog_events(spark, none, stations)]
     results += [deliveries.feed_delivery_latency(log.limit(0)), deliveries.scheduled_run_coverage(log.limit(0))]
     assert all(r.isEmpty() for r in results)
+
+
+def _write_network(spark, folder, places, reports):
+    """Stations at (latitude, longitude) and their readings (station number, hour, PM2.5), all made up for the test."""
+    codes = [f"T{i:03d}" for i in range(len(places))]
+    spark.createDataFrame([(c, *p) for c, p in zip(codes, places)], "station_id string, latitude double, longitude double").write.parquet(f"{folder}/stations.parquet")
+    times = [(codes[i], str(dt.datetime(2025, 1, 1) + h * HOUR), c) for i, h, c in reports]
+    spark.createDataFrame(times, "station_id string, timestamp string, pm25 double").write.parquet(f"{folder}/readings.parquet")
+
+
+def test_helpers_are_found_beyond_the_nearest_stations(spark, scratch):
+    """70 stations in a row: after the first hour the near ones fall silent, then all but the last two."""
+    first = {0: 0, 1: 60, 2: 67, 3: 68, 4: 0}
+    reports = [(i, h, 10.0 + i % 7 + h) for h, start in first.items() for i in range(start, 70)]
+    _write_network(spark, f"{scratch}/row", [(50.0, 5.0 + i / 100) for i in range(70)], reports)
+    test_filled_hours_equal_a_plain_search(spark, scratch, "row")
+    stations = spark.read.parquet(f"{scratch}/row/stations.parquet")
+    near = geo.nearest_stations(stations, stations, 8).groupBy("k").count().collect()
+    assert [n for _, n in near] == [8] * 70
