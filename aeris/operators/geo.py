@@ -123,6 +123,19 @@ def nearest_stations(homes: DataFrame, stations: DataFrame, places: int) -> Data
     return stored(functools.reduce(DataFrame.unionByName, found), "nearest-stations")
 
 
+def station_cells(stations: DataFrame, radius_km: float = NEIGHBOR_KM) -> DataFrame:
+    """Stations (k) in cells so small that all stations of a cell are within ``radius_km`` of each other.
+
+    A cell is named by its lowest station code. A station without a position is a cell of its own.
+    """
+    chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    lowest = F.min("station_id").over(Window.partitionBy("cx", "cy", "cz"))
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return _with_cube(stations, chord / math.sqrt(3) * 0.999999).select(
+        F.col("station_id").alias("k"), F.when(placed, lowest).otherwise(F.col("station_id")).alias("cell")
+    )
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 

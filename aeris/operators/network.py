@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.functions import from_hour_index
-from aeris.operators.geo import connected_components, haversine_km, nearest_stations, station_neighbors
+from aeris.operators.geo import connected_components, haversine_km, nearest_stations, station_cells, station_neighbors
 from aeris.operators.timeseries import hourly_pm25
 from aeris.session import stored
 
@@ -105,26 +105,46 @@ def fill_silent_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _cell_links(polluted: DataFrame, stations: DataFrame) -> DataFrame:
+    """Hours h in which a station of cell_a and a neighbour of it in cell_b were both polluted.
+
+    A station's polluted hours are bits, 64 to a number, so a pair of neighbours costs one row for 64 hours. Of the
+    hours that a pair shares without a break, the first one links both sides.
+    """
+    bits = F.bit_or(F.expr("shiftleft(1L, CAST(pmod(h, 64) AS INT))")).alias("bits")
+    hours = stored(polluted.groupBy("k", "cell", F.floor(F.col("h") / 64).alias("block")).agg(bits), "polluted-hour-bits")
+    one = hours.select(F.col("k").alias("station_a"), F.col("cell").alias("cell_a"), "block", F.col("bits").alias("bits_a"))
+    other = hours.select(F.col("k").alias("station_b"), F.col("cell").alias("cell_b"), "block", F.col("bits").alias("bits_b"))
+    pairs = stored(station_neighbors(stations).select("station_a", "station_b"), "neighbor-pairs")
+    both = pairs.join(one, "station_a").join(other, ["station_b", "block"]).where("cell_a != cell_b")
+    first = both.withColumn("both", F.expr("bits_a & bits_b")).withColumn("first", F.expr("both & ~shiftleft(both, 1)"))
+    links = first.where("first != 0").groupBy("cell_a", "cell_b", "block").agg(F.bit_or("first").alias("first"))
+    return links.select("cell_a", "cell_b", "block", "first", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).where(
+        "shiftright(first, bit) & 1 = 1"
+    ).select("cell_a", "cell_b", (F.col("block") * 64 + F.col("bit")).alias("h"))
+
+
 def regional_smog_events(spark: SparkSession, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Smog events: polluted hours joined over consecutive hours of a station and over neighbours in the same hour.
 
-    A station's unbroken polluted hours are joined first, so the graph that is searched for events has one node for
-    each such run. A run is named by its first hour and station; the smallest name in an event is where it began.
+    All stations of a cell are neighbours, so its polluted hours join first, as long as a station goes on being
+    polluted. The graph that is searched for events has one node for each such run, named by its first hour and cell.
     """
     hourly = _registered_hours(readings, stations).withColumn("c", F.round("c", 6)).where(F.col("c") > SMOG_PM25)
-    unbroken = F.col("h") - F.row_number().over(Window.partitionBy("k").orderBy("h"))
-    start = F.min("h").over(Window.partitionBy("k", "unbroken"))
-    polluted = hourly.withColumn("unbroken", unbroken).select("k", "h", "c", F.struct(start.alias("h"), F.col("k")).alias("id"))
-    polluted = stored(polluted, "polluted-hours")
-    one = polluted.select(F.col("k").alias("station_a"), "h", F.col("id").alias("src"))
-    other = polluted.select(F.col("k").alias("station_b"), "h", F.col("id").alias("dst"))
-    links = one.join(station_neighbors(stations), "station_a").join(other, ["station_b", "h"]).select("src", "dst").distinct()
-    labels = connected_components(spark, polluted.select("id"), links)
-    events = polluted.join(labels, "id").groupBy("label").agg(
-        F.min("h").alias("first"), F.max("h").alias("last"), F.count_distinct("k").alias("stations"), F.count(F.lit(1)).alias("station_hours"),
+    goes_on = F.coalesce(F.lag("h").over(Window.partitionBy("k").orderBy("h")) == F.col("h") - 1, F.lit(False))
+    polluted = stored(hourly.withColumn("goes_on", goes_on).join(station_cells(stations), "k"), "polluted-hours")
+    cells = polluted.groupBy("cell", "h").agg(F.max("goes_on").alias("goes_on"))
+    start = F.max(F.when(~F.col("goes_on"), F.col("h"))).over(Window.partitionBy("cell").orderBy("h"))
+    runs = stored(cells.select("cell", "h", F.struct(start.alias("h"), F.col("cell")).alias("id")), "polluted-runs")
+    links = _cell_links(polluted, stations)
+    links = links.join(runs.select(F.col("cell").alias("cell_a"), "h", F.col("id").alias("src")), ["cell_a", "h"])
+    links = links.join(runs.select(F.col("cell").alias("cell_b"), "h", F.col("id").alias("dst")), ["cell_b", "h"])
+    labels = connected_components(spark, runs.select("id"), links.select("src", "dst").distinct())
+    events = polluted.join(runs, ["cell", "h"]).join(labels, "id").groupBy("label").agg(
+        F.min(F.struct("h", "k")).alias("first"), F.max("h").alias("last"), F.count_distinct("k").alias("stations"), F.count(F.lit(1)).alias("station_hours"),
         F.min(F.struct((-F.col("c")).alias("c"), F.col("h"), F.col("k"))).alias("peak"),
     )
     return events.select(
-        F.col("label.k").alias("first_station"), from_hour_index("first").alias("event_start"), from_hour_index("last").alias("event_end"),
+        F.col("first.k").alias("first_station"), from_hour_index("first.h").alias("event_start"), from_hour_index("last").alias("event_end"),
         "stations", "station_hours", (-F.col("peak.c")).alias("peak_pm25"), F.col("peak.k").alias("peak_station"),
     )

@@ -121,3 +121,16 @@ def test_helpers_are_found_beyond_the_nearest_stations(spark, scratch):
     stations = spark.read.parquet(f"{scratch}/row/stations.parquet")
     near = geo.nearest_stations(stations, stations, 8).groupBy("k").count().collect()
     assert [n for _, n in near] == [8] * 70
+
+
+def test_smog_events_of_a_dense_city_equal_a_plain_search(spark, scratch):
+    """Stations closer together than neighbours need to be, polluted at random over more than 64 hours."""
+    rng = np.random.default_rng(5)
+    places = [(50.0 + float(y), 5.0 + float(x)) for y, x in rng.uniform(0, 0.15, (40, 2))]
+    reports = [(i, h, 80.0 + float(rng.integers(50))) for i in range(40) for h in range(140) if rng.random() < 0.08]
+    _write_network(spark, f"{scratch}/city", places, reports)
+    test_smog_events_equal_a_plain_search(spark, scratch, "city")
+    stations = spark.read.parquet(f"{scratch}/city/stations.parquet")
+    cells, pairs = dict(geo.station_cells(stations).collect()), {(a, b) for a, b, _ in geo.station_neighbors(stations).collect()}
+    assert 1 < len(set(cells.values())) < 40
+    assert all((a, b) in pairs for a in cells for b in cells if a < b and cells[a] == cells[b])
