@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from aeris.functions import aqi, as_utc_instant, from_hour_index, health_category, hour_index, parse_ts, station_key
-from aeris.session import RECOMMENDED_CONF
-from aeris.streaming.readings import run_stream
+from aeris.streaming.readings import run_stream, stored_state
 
 LATENESS_HOURS = 48
 ALERT_AQI = 150.0
 HOUR_MS = 3_600_000
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 class Hour(NamedTuple):
@@ -184,18 +182,10 @@ def close_windows(
 def start_windows_and_alerts(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, disorder_hours: int = 0
 ) -> StreamingQuery:
-    """Append each hourly window to ``table`` once it is closed.
-
-    State with timers needs the RocksDB store; the session's own choice of store is put back after the start.
-    """
-    conf = stream.sparkSession.conf
-    own = conf.get(STATE_PROVIDER)
-    conf.set(STATE_PROVIDER, RECOMMENDED_CONF[STATE_PROVIDER])
-    try:
+    """Append each hourly window to ``table`` once it is closed."""
+    with stored_state(stream.sparkSession):
         writer = close_windows(stream, disorder_hours=disorder_hours).writeStream.format("parquet").partitionBy("alert")
         return run_stream(writer.option("path", table).option("checkpointLocation", checkpoint), available_now)
-    finally:
-        conf.set(STATE_PROVIDER, own)
 
 
 def _windows(spark: SparkSession, table: str, ended: str | None) -> DataFrame:

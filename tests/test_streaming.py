@@ -169,3 +169,13 @@ def test_an_alert_is_raised_again_only_after_the_index_fell(spark, scratch):
     for ended in (None, checkpoint):
         raised = {(r["window_start"].day, r["window_start"].hour) for r in hw.alerts(spark, table, ended).collect()}
         assert raised == {(1, 1), (1, 4), (1, 6)}
+
+
+def test_state_has_as_many_parts_as_cores(spark):
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"]
+    before = [spark.conf.get(key) for key in keys]
+    with sr.stored_state(spark):
+        parts, store = (spark.conf.get(key) for key in keys)
+        assert int(parts) == spark.sparkContext.defaultParallelism != int(before[0])
+        assert store.endswith("RocksDBStateStoreProvider")
+    assert [spark.conf.get(key) for key in keys] == before
