@@ -124,31 +124,41 @@ class WindowCloser(StatefulProcessor):
         else:
             self.hours.clear()
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+    def _close_due(self, key, parts: list[Hour], watermark: int) -> tuple[list[Row], int | None]:
+        """Add ``parts`` to a station's hours and take out those that are due.
+
+        The hours are read and written once: each one passes through Python, which costs far more than adding it up.
+        Also returns the hour that was to close next before.
+        """
         still_open, newest = self._read()
         next_hour = min(still_open, default=None)
-        for row in rows:
-            part = Hour(*(row[name] for name in Hour._fields))
+        for part in parts:
             still_open[part.hour] = still_open[part.hour].add(part) if part.hour in still_open else part
-        self._write(still_open, newest)
-        if next_hour is None or min(still_open) < next_hour:
-            self.handle.registerTimer(self._closes(min(still_open)))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        still_open, newest = self._read()
-        due = sorted(hour for hour in still_open if self._closes(hour) <= timerValues.getCurrentWatermarkInMs())
-        if not due:
-            return
-        for hour in due:
+        closed = []
+        for hour in sorted(hour for hour in still_open if self._closes(hour) <= watermark):
             window = still_open.pop(hour)
             judged = window.readings > 0 and (newest is None or hour > newest.hour)
             before = newest.pm25_sum / newest.pm25_count if newest and newest.pm25_count else None
-            yield Row(station_id=key[0], **window._asdict(), judged=judged, pm25_before=before)
+            closed.append(Row(station_id=key[0], **window._asdict(), judged=judged, pm25_before=before))
             newest = window if judged else newest
-        self._write(still_open, newest)
-        if still_open:
-            self.handle.registerTimer(self._closes(min(still_open)))
+        if parts or closed:
+            self._write(still_open, newest)
+        coming = min(still_open, default=None)
+        if coming is not None and coming != next_hour:
+            self.handle.registerTimer(self._closes(coming))
+        return closed, next_hour
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        parts = [Hour(*(row[name] for name in Hour._fields)) for row in rows]
+        watermark = timerValues.getCurrentWatermarkInMs()
+        closed, next_hour = self._close_due(key, parts, watermark)
+        if next_hour is not None and self._closes(next_hour) <= watermark:
+            # Its hour has just been closed.
+            self.handle.deleteTimer(self._closes(next_hour))
+        return iter(closed)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        return iter(self._close_due(key, [], timerValues.getCurrentWatermarkInMs())[0])
 
     def close(self) -> None:
         pass

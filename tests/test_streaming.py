@@ -171,6 +171,45 @@ def test_an_alert_is_raised_again_only_after_the_index_fell(spark, scratch):
         assert raised == {(1, 1), (1, 4), (1, 6)}
 
 
+class _CountedState:
+    """Stands in for a station's list state and timers, and counts how often the list is read and written."""
+
+    def __init__(self):
+        self.rows, self.timers, self.calls = [], set(), []
+        self.registerTimer, self.deleteTimer = self.timers.add, self.timers.discard
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls.append("get")
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.calls.append("put")
+        self.rows = rows
+
+
+def test_new_readings_close_due_hours_in_one_pass_over_the_state():
+    class Now:
+        def __init__(self, hour):
+            self.getCurrentWatermarkInMs = lambda: hour * hw.HOUR_MS
+
+    def sums(hour, pm25):
+        return hw.Hour(hour, 1, 0, pm25, 1, 0.0, 0, pm25)._asdict()
+
+    closer, state = hw.WindowCloser(), _CountedState()
+    closer.init(state)
+    assert list(closer.handleInputRows(("ST000001",), iter([sums(10, 90.0), sums(11, 20.0)]), Now(0))) == []
+    assert state.timers == {59 * hw.HOUR_MS + 1}
+    state.calls.clear()
+    closed = list(closer.handleInputRows(("ST000001",), iter([sums(11, 40.0), sums(100, 5.0)]), Now(61)))
+    assert state.calls == ["get", "put"]
+    assert [(r.hour, r.readings, r.pm25_sum, r.pm25_before) for r in closed] == [(10, 1, 90.0, None), (11, 2, 60.0, 90.0)]
+    assert state.timers == {149 * hw.HOUR_MS + 1}
+    assert [r.hour for r in closer.handleExpiredTimer(("ST000001",), Now(150), None)] == [100]
+
+
 def test_state_has_as_many_parts_as_cores(spark):
     keys = ["spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"]
     before = [spark.conf.get(key) for key in keys]
