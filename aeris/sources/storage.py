@@ -152,6 +152,9 @@ def read_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(~F.col("is_marker")).drop("is_marker")
 
 
+#: Rows of one reading day that one task merges.
+ROWS_OF_A_PART = 500_000
+
 # Columns of the current-readings table, keyed by (station_id, timestamp).
 CURRENT_COLUMNS = [
     "station_id",
@@ -169,12 +172,16 @@ def latest_delivery() -> Column:
     return F.max(F.struct("received_at", *MEASURES, "station_type", "extract_date"))
 
 
-def latest_per_key(readings: DataFrame) -> DataFrame:
-    """One row per (normalised station, timestamp): the latest delivery and its count."""
-    keyed = readings.withColumn("station_id", station_key("station_id")).where(
+def _keyed(readings: DataFrame) -> DataFrame:
+    """Readings with the station's code; those without a station or timestamp have no key and are left out."""
+    return readings.withColumn("station_id", station_key("station_id")).where(
         F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    best = keyed.groupBy("station_id", "timestamp").agg(latest_delivery().alias("w"), F.count(F.lit(1)).alias("deliveries"))
+
+
+def latest_per_key(readings: DataFrame) -> DataFrame:
+    """One row per (normalised station, timestamp): the latest delivery and its count."""
+    best = _keyed(readings).groupBy("station_id", "timestamp").agg(latest_delivery().alias("w"), F.count(F.lit(1)).alias("deliveries"))
     return best.select("station_id", "timestamp", "w.*", "deliveries").select(*CURRENT_COLUMNS)
 
 
@@ -239,25 +246,26 @@ def merge_current(spark: SparkSession, batch: DataFrame, batch_id: str, path: st
     or merge order.
     """
     day = F.to_date(F.substring("timestamp", 1, 10)).alias("day")
-    incoming = latest_per_key(batch).select(day, "*")
-    rows = incoming.withColumn("batches", F.create_map(F.lit(batch_id), "deliveries"))
+    # The batch's rows meet the table's as they are.
+    both = _keyed(batch).select(day, "*", F.lit(1).cast("long").alias("deliveries"), F.lit(None).cast("map<string,bigint>").alias("batches"))
     existing = _read_if_exists(spark, path)
     if existing is not None:
-        earlier = existing.join(stored(incoming.select("day").distinct(), "merged_days"), "day", "left_semi")
-        both = earlier.unionByName(incoming, allowMissingColumns=True)
-        merged = both.groupBy("day", "station_id", "timestamp").agg(
-            latest_delivery().alias("w"),
-            F.first("batches", ignorenulls=True).alias("old"),
-            F.max(F.when(F.col("batches").isNull(), F.col("deliveries"))).alias("new"),
-        )
-        others = F.map_filter(F.coalesce("old", F.create_map().cast("map<string,bigint>")), lambda k, _: k != batch_id)
-        batches = F.when(F.col("new").isNull(), F.col("old")).otherwise(F.map_concat(others, F.create_map(F.lit(batch_id), "new")))
-        rows = merged.select("day", "station_id", "timestamp", "w.*", batches.alias("batches"))
+        both = both.unionByName(existing.join(stored(both.select("day").distinct(), "merged_days"), "day", "left_semi"))
+    largest = both.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    # Whole days, and parts of busy ones, are dealt out once, both to merge and to write them.
+    part = F.pmod(F.xxhash64("station_id", "timestamp"), F.lit(largest // ROWS_OF_A_PART + 1))
+    merged = both.withColumn("part", part).repartition("day", "part").groupBy("day", "part", "station_id", "timestamp").agg(
+        latest_delivery().alias("w"),
+        F.first("batches", ignorenulls=True).alias("old"),
+        F.sum(F.when(F.col("batches").isNull(), F.col("deliveries"))).alias("new"),
+    )
+    others = F.map_filter(F.coalesce("old", F.create_map().cast("map<string,bigint>")), lambda k, _: k != batch_id)
+    batches = F.when(F.col("new").isNull(), F.col("old")).otherwise(F.map_concat(others, F.create_map(F.lit(batch_id), "new")))
+    rows = merged.select("day", "station_id", "timestamp", "w.*", batches.alias("batches"))
     total = F.aggregate(F.map_values("batches"), F.lit(0).cast("long"), lambda a, n: a + n)
     # Replaced partitions go only when all new files are written, so the plan may read them.
     (
         rows.withColumn("deliveries", total)
-        .hint("rebalance", F.col("day"))  # whole days, and parts of busy ones, without sampling the rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

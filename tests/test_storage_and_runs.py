@@ -135,6 +135,24 @@ def test_merge_current_keeps_one_row_for_each_key(spark, scratch):
     assert got == [("2025-11-01 00:00:00", 2.0, 3), ("2025-11-01 01:00:00", 3.0, 1), ("2025-11-02 00:00:00", 5.0, 1)]
 
 
+def test_merge_current_splits_a_busy_day(spark, scratch, monkeypatch):
+    # Made-up deliveries: one day with forty readings, delivered twice.
+    monkeypatch.setattr(so, "ROWS_OF_A_PART", 5)
+    rows = [
+        ("ST000001", "urban", f"2025-11-01 00:{minute:02d}:00", 1.0, *[None] * 7, dt.date(2025, 11, 2), dt.datetime(2025, 11, 2, 6))
+        for minute in range(40)
+    ]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for name in ("a", "b"):
+            so.merge_current(spark, spark.createDataFrame(rows, READINGS_SCHEMA), name, f"{scratch}/cur")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    current = so.read_current(spark, f"{scratch}/cur")
+    assert [r["deliveries"] for r in current.collect()] == [2] * 40
+    assert len(current.inputFiles()) > 1
+
+
 def test_latest_delivery_wins(spark):
     # Made-up re-delivery: the later arrival carries a corrected pm25.
     rows = [
