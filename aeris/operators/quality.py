@@ -19,6 +19,8 @@ from aeris.schema import MEASURES, READING_COLUMNS
 
 SENTINEL = -999.0
 SENTINEL_MEASURES = ["pm25", "pm10", "no2", "o3"]
+#: Whole rows that one task compares: a few hundred MB of memory.
+ROWS_OF_A_TASK = 500_000
 
 
 def row_count_guard(raw: DataFrame) -> DataFrame:
@@ -95,8 +97,14 @@ def run_validation(raw: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One copy of each distinct row (NULLs equal), with the number of its copies."""
-    return readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One copy of each distinct row (NULLs equal), with the number of its copies.
+
+    Nearly all rows differ, so a task must hold all of its rows as groups: there are more tasks the more rows there are.
+    """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, readings.count() // ROWS_OF_A_TASK + 1)
+    columns = [c for c in READING_COLUMNS if c in readings.columns]
+    dealt = readings.repartition(tasks, *[c for c in ("station_id", "timestamp", "received_at") if c in columns])
+    return dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def out_of_range_values(readings: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeris.operators import enrich as en
+from aeris.operators import quality as ql
 from aeris.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -75,3 +77,12 @@ def test_top_k_uses_a_bounded_sort(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     worst = _plan(jobs.daily_worst_stations_top10(spark, sf001))
     assert "WindowGroupLimit" in worst
+
+
+def test_whole_rows_are_compared_in_more_tasks_the_more_there_are(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ql, "ROWS_OF_A_TASK", 100)
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    distinct = ql.distinct_readings(readings)
+    assert distinct.rdd.getNumPartitions() == readings.count() // 100 + 1
+    assert distinct.agg(F.sum("copies")).first()[0] == readings.count()
+    assert _plan(distinct).count("Exchange") == 1
