@@ -144,18 +144,14 @@ def station_quality_scorecard(readings: DataFrame) -> DataFrame:
     Repeated rows come from one pre-aggregation by the full row: every group of
     identical rows adds ``copies - 1``, so no second pass over the readings runs.
     """
-    cols = [c for c in READING_COLUMNS if c in readings.columns]
     day = F.to_date(parse_ts("timestamp"))
     sentinel_cells = sum(
         (F.when(F.col(c) == SENTINEL, 1).otherwise(0) for c in SENTINEL_MEASURES), F.lit(0)
     )
     late = F.col("timestamp").isNotNull() & (F.datediff("extract_date", day) >= 2)
     grouped = (
-        readings.where(station_key("station_id").isNotNull())
-        .groupBy(*cols)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-        )
+        distinct_readings(readings)
+        .where(station_key("station_id").isNotNull())
         .select(
             station_key("station_id").alias("k"),
             "copies",

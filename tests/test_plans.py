@@ -86,3 +86,9 @@ def test_whole_rows_are_compared_in_more_tasks_the_more_there_are(spark, sf001,
     assert distinct.rdd.getNumPartitions() == readings.count() // 100 + 1
     assert distinct.agg(F.sum("copies")).first()[0] == readings.count()
     assert _plan(distinct).count("Exchange") == 1
+
+
+def test_scorecard_compares_whole_rows_in_the_same_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ql, "ROWS_OF_A_TASK", 100)
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    assert "REPARTITION_BY_NUM" in _plan(ql.station_quality_scorecard(readings))
