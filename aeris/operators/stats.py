@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeris.functions import parse_ts, station_key, type_key
+from aeris.session import stored
 
 PERCENTILES = [0.5, 0.9, 0.98]
 QUARTILES = [0.25, 0.5, 0.75, 0.99]
@@ -151,16 +152,17 @@ def sigma_clipped_station_means(
     nothing. The work runs on a (station, value, count) table, which is much
     smaller than the readings and is written once to the checkpoint folder;
     each round is one aggregate over it joined to the per-station state, and the
-    state is checkpointed every round so the plan never grows. The loop ends
+    state is written every round, so the plan never grows and the small state
+    goes to the values instead of all values being shuffled to it. The loop ends
     when every station has converged; each unfinished round removes at least one
     value, so it always terminates.
     """
-    vc = _value_counts(readings, station_key("station_id")).checkpoint()
+    vc = stored(_value_counts(readings, station_key("station_id")), "value-counts")
     first = vc.groupBy("k").agg(
         F.sum("n").alias("n_initial"),
         (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("shift"),
     )
-    state = first.select(
+    start = first.select(
         "k",
         "n_initial",
         "shift",
@@ -171,7 +173,8 @@ def sigma_clipped_station_means(
         F.col("n_initial").alias("n_kept"),
         F.lit(None).cast("double").alias("mean"),
         F.lit(None).cast("double").alias("sd"),
-    ).checkpoint()
+    )
+    state = stored(start, "clipped-stations")
     while True:
         active = state.where(~F.col("done"))
         kept = vc.join(active.select("k", "lo", "hi", "shift"), "k").where(
@@ -201,23 +204,19 @@ def sigma_clipped_station_means(
         finished = F.col("c_kept").isNull() | (
             F.col("lo").isNotNull() & (F.col("c_kept") == F.col("n_kept"))
         )
-        updated = (
-            state.join(stats, "k", "left")
-            .select(
-                "k",
-                "n_initial",
-                _unless_done("shift", F.col("m")),
-                _unless_done("lo", F.col("m") - sigmas * F.col("s")),
-                _unless_done("hi", F.col("m") + sigmas * F.col("s")),
-                _unless_done("rounds", F.when(finished, F.col("rounds")).otherwise(F.col("rounds") + 1)),
-                (F.col("done") | finished).alias("done"),
-                _unless_done("n_kept", F.coalesce(F.col("c_kept"), F.col("n_kept"))),
-                _unless_done("mean", F.coalesce(F.col("m"), F.col("mean"))),
-                _unless_done("sd", F.coalesce(F.col("s"), F.col("sd"))),
-            )
-            .checkpoint()
+        updated = state.join(stats, "k", "left").select(
+            "k",
+            "n_initial",
+            _unless_done("shift", F.col("m")),
+            _unless_done("lo", F.col("m") - sigmas * F.col("s")),
+            _unless_done("hi", F.col("m") + sigmas * F.col("s")),
+            _unless_done("rounds", F.when(finished, F.col("rounds")).otherwise(F.col("rounds") + 1)),
+            (F.col("done") | finished).alias("done"),
+            _unless_done("n_kept", F.coalesce(F.col("c_kept"), F.col("n_kept"))),
+            _unless_done("mean", F.coalesce(F.col("m"), F.col("mean"))),
+            _unless_done("sd", F.coalesce(F.col("s"), F.col("sd"))),
         )
-        state = updated
+        state = stored(updated, "clipped-stations")
         if state.where(~F.col("done")).isEmpty():
             break
     return state.select(

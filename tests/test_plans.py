@@ -7,8 +7,10 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from aeris import session
 from aeris.operators import enrich as en
 from aeris.operators import quality as ql
+from aeris.operators import stats as st
 from aeris.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -92,3 +94,18 @@ def test_scorecard_compares_whole_rows_in_the_same_tasks(spark, sf001, monkeypat
     monkeypatch.setattr(ql, "ROWS_OF_A_TASK", 100)
     readings = spark.read.parquet(f"{sf001}/readings.parquet")
     assert "REPARTITION_BY_NUM" in _plan(ql.station_quality_scorecard(readings))
+
+
+def test_clipping_rounds_do_not_shuffle_the_values(spark, sf001, monkeypatch):
+    rounds = []
+
+    def stored(rows, job):
+        out = session.stored(rows, job)
+        if job == "clipped-stations":
+            rounds.append(_plan(rows))
+        return out
+
+    monkeypatch.setattr(st, "stored", stored)
+    st.sigma_clipped_station_means(spark, spark.read.parquet(f"{sf001}/readings.parquet"))
+    assert len(rounds) > 2
+    assert all("BroadcastHashJoin" in plan for plan in rounds[1:])
