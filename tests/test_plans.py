@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeris import session
 from aeris.operators import enrich as en
+from aeris.operators import models
 from aeris.operators import quality as ql
 from aeris.operators import stats as st
 from aeris.plans import jobs
@@ -109,3 +110,10 @@ def test_clipping_rounds_do_not_shuffle_the_values(spark, sf001, monkeypatch):
     st.sigma_clipped_station_means(spark, spark.read.parquet(f"{sf001}/readings.parquet"))
     assert len(rounds) > 2
     assert all("BroadcastHashJoin" in plan for plan in rounds[1:])
+
+
+def test_training_rows_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id % 7 AS k", "id AS h")
+    assert models._for_training(rows).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(models, "ROWS_OF_A_TASK", 100)
+    assert models._for_training(rows).rdd.getNumPartitions() == 11
