@@ -117,3 +117,14 @@ def test_training_rows_are_dealt_to_more_tasks_the_more_there_are(spark, monkeyp
     assert models._for_training(rows).rdd.getNumPartitions() == 2
     monkeypatch.setattr(models, "ROWS_OF_A_TASK", 100)
     assert models._for_training(rows).rdd.getNumPartitions() == 11
+
+
+def test_gap_filling_looks_up_neighbouring_hours_once(spark):
+    # Made-up hours of one station: two with values, one without, and a value after a silent hour.
+    made = [("A", f"2025-11-01 {hour:02d}:10:00", value) for hour, value in ((1, 10.0), (2, 20.0), (3, None), (5, 50.0))]
+    empty = [f"CAST(NULL AS DOUBLE) AS {c}" for c in ("pm10", "no2", "o3", "co", "temperature", "humidity")]
+    readings = spark.createDataFrame(made, "station_id string, timestamp string, pm25 double").selectExpr("*", *empty)
+    rows = models._gap_fill_rows(readings)
+    assert "Window" not in _plan(rows)
+    found = {r.ts.hour: (r.prev_pm25, r.next_pm25) for r in rows.collect()}
+    assert found == {1: (None, 20.0), 2: (10.0, None), 3: (20.0, None), 5: (None, None)}
