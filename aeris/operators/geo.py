@@ -224,17 +224,37 @@ SELECT * FROM p WHERE distance_km <= 5.0
 def neighbor_sensor_drift(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and week (from Monday), the median ratio of its hourly PM2.5 to the mean of its neighbours.
 
-    Hourly values travel along the edges of the station graph and are averaged where they meet, by station and
-    hour, so a dense city is spread over many tasks. Hours without a value of the station, without one of any
-    neighbour, or with a mean of 0 there are not compared. A week has at most 168 ratios.
+    The values of a day travel along the edges of the station graph together, in one row. The rows of a week and a small
+    area are gathered first, so that most of the values that meet at a station are added up before they are sent on.
+    Hours without a value of the station, without one of any neighbour, or with a mean of 0 there are not compared.
+    A week has at most 168 ratios.
     """
     pairs = stored(station_neighbors(stations), "neighbor-pairs")
     edges = pairs.select(F.col("station_a").alias("k"), F.col("station_b").alias("to")).unionByName(
         pairs.select(F.col("station_b").alias("k"), F.col("station_a").alias("to"))
     )
-    hourly = stored(hourly_pm25(readings).join(edges.select("k").distinct(), "k", "left_semi"), "hourly-pm25")
-    around = hourly.join(edges, "k").groupBy(F.col("to").alias("k"), "h").agg(F.avg("c").alias("n")).where("n > 0")
-    day = F.to_date(from_hour_index("h"))
-    compared = hourly.join(around, ["k", "h"]).select("k", F.date_sub(day, F.weekday(day)).alias("week_start"), (F.col("c") / F.col("n")).alias("ratio"))
+    days = stored(_pm25_days(hourly_pm25(readings).join(edges.select("k").distinct(), "k", "left_semi")), "pm25-days")
+    around = _means_around(days, edges, stations)
+    week = F.date_sub("date", F.weekday("date")).alias("week_start")
+    ratios = F.array(*[F.when(F.col(f"n{i}") > 0, F.col(f"c{i}") / F.col(f"n{i}")) for i in range(24)])
+    compared = days.join(around, ["k", "date"]).select("k", week, F.explode(ratios).alias("ratio")).where("ratio IS NOT NULL")
     weeks = compared.groupBy(F.col("k").alias("station_id"), "week_start")
     return weeks.agg(F.count(F.lit(1)).alias("hours_compared"), F.median("ratio").alias("median_ratio"))
+
+
+def _pm25_days(hourly: DataFrame) -> DataFrame:
+    """Hourly values as one row per station (k) and date, with columns c0 to c23."""
+    dated = hourly.select("k", F.to_date(from_hour_index("h")).alias("date"), F.pmod("h", F.lit(24)).alias("hour"), "c")
+    values = [F.max(F.when(F.col("hour") == i, F.col("c"))).alias(f"c{i}") for i in range(24)]
+    # Dealt out first: rows of single hours are much smaller than partly filled days.
+    return dated.repartition("k", "date").groupBy("k", "date").agg(*values)
+
+
+def _means_around(days: DataFrame, edges: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station (k) and date, the mean of its neighbours' values in each hour, as columns n0 to n23."""
+    cube = F.min(F.struct("cx", "cy", "cz")).alias("area")
+    areas = _with_cube(stations, NEIGHBOR_KM).groupBy(F.col("station_id").alias("k")).agg(cube)
+    near = edges.groupBy("k").agg(F.collect_list("to").alias("near")).join(areas, "k")
+    gathered = days.join(near, "k").repartition("area", F.date_trunc("week", "date"))
+    sent = gathered.select(F.explode("near").alias("k"), "date", *[f"c{i}" for i in range(24)])
+    return sent.groupBy("k", "date").agg(*[F.avg(f"c{i}").alias(f"n{i}") for i in range(24)])

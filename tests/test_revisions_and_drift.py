@@ -77,6 +77,29 @@ def test_drift_equals_a_plain_loop(spark, data_root, folder):
     assert_same_rows(geo.neighbor_sensor_drift(raw, stations).collect(), expected)
 
 
+def _most_rows(plan):
+    """The most rows that any step of a plan that has run gave out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _most_rows(plan.executedPlan())
+    inner = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner)])
+
+
+def test_drift_in_a_dense_city_sends_days_not_hours_to_neighbours(spark, sf001):
+    # Made-up city: 30 stations at one place, each with a reading in every hour of a day.
+    names = [f"ST{i:06d}" for i in range(30)]
+    stations = spark.createDataFrame([(name, 50.0, 8.0) for name in names], "station_id string, latitude double, longitude double")
+    made = [{"station_id": name, "timestamp": f"2025-11-03 {h:02d}:10:00", "pm25": 10.0 + i} for i, name in enumerate(names) for h in range(24)]
+    schema = _readings(spark, sf001).schema
+    drift = geo.neighbor_sensor_drift(spark.createDataFrame([[m.get(c) for c in schema.names] for m in made], schema), stations)
+    total = sum(10.0 + i for i in range(30))
+    expected = [(name, dt.date(2025, 11, 3), 24, (10.0 + i) * 29 / (total - 10.0 - i)) for i, name in enumerate(names)]
+    assert_same_rows(drift.collect(), expected)
+    assert 30 * 29 <= _most_rows(drift._jdf.queryExecution().executedPlan()) < 30 * 29 * 24 / 10
+
+
 def test_folder_loads_replace_the_table_or_leave_it(spark, scratch):
     head = "station_id,station_type,timestamp,pm25,pm10,no2,o3,so2,co,temperature,humidity"
     os.mkdir(f"{scratch}/in")
