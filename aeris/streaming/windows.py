@@ -5,11 +5,14 @@ after the hour ends, judged from its own ``received_at``. Windows close by arriv
 times too: the watermark follows ``received_at``, and each station has a timer for
 the window that closes next. The readings' own times move nothing, so a reading
 dated years ahead closes no other window. What a closed window held leaves the state.
+A station's newest arrival closes its earlier hours at once, so only the hours that
+can still change are ever stored.
 
 Closed windows go to one table through the exactly-once file sink, split by
 whether they raise an alert, so no restart repeats or loses either. Readings are
 added up per station and hour where they are read, before the shuffle: a station
-that sends most readings costs its task a few rows per hour.
+that sends most readings costs its task a few values per hour. The hours of a
+station travel together, as lists in one row.
 """
 
 from __future__ import annotations
@@ -53,22 +56,44 @@ HOUR_SCHEMA = (
 )
 # The newest closed window of a station stays in its state: the next one's alert depends on it.
 STATE_SCHEMA = f"{HOUR_SCHEMA}, closed boolean"
-CLOSED_SCHEMA = f"station_id string, {HOUR_SCHEMA}, judged boolean, pm25_before double"
+CLOSED_SCHEMA = f"{HOUR_SCHEMA}, judged boolean, pm25_before double"
+#: Readings that a task adds up at a time.
+ROWS_AT_ONCE = 500_000
 
 
-def _add_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per station and hour of each batch."""
-    names = ["station_id", "hour", *SUMS, "max_pm25", "arrival"]
+def _as_lists(schema: str) -> str:
+    """The schema of one row per station that holds a list of each column."""
+    return "station_id string, " + ", ".join("{} array<{}>".format(*column.split()) for column in schema.split(", "))
+
+
+def _add_up(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per station, with lists of its hours' sums and the newest arrival."""
     totals = [(name, "sum") for name in SUMS] + [("max_pm25", "max"), ("arrival", "max")]
+    hours = pa.Table.from_batches(batches).group_by(["station_id", "hour"], use_threads=False).aggregate(totals)
+    hours = hours.select(["station_id", "hour", *(f"{a}_{b}" for a, b in totals)]).rename_columns(["station_id", *Hour._fields, "arrival"])
+    lists = [(name, "list") for name in Hour._fields] + [("arrival", "max")]
+    stations = hours.group_by("station_id", use_threads=False).aggregate(lists)
+    names = ["station_id", *(f"{a}_{b}" for a, b in lists)]
+    yield from stations.select(names).rename_columns(["station_id", *Hour._fields, "arrival"]).to_batches()
+
+
+def _add_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, rows = [], 0
     for batch in batches:
-        table = pa.Table.from_batches([batch]).group_by(["station_id", "hour"]).aggregate(totals)
-        yield from table.select(["station_id", "hour", *(f"{a}_{b}" for a, b in totals)]).rename_columns(names).to_batches()
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= ROWS_AT_ONCE:
+            yield from _add_up(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield from _add_up(waiting)
 
 
 def hourly_sums(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Partial sums per station and clock hour, any number for each, with their newest ``arrival`` in microseconds.
+    """Partial sums per station and clock hour, as lists in any number of rows per station.
 
-    Rows without station or time are left out. Rows that arrive more than
+    Each row has the newest ``arrival`` of its readings, in microseconds.
+    Readings without station or time are left out. Those that arrive more than
     ``lateness_hours`` after their window's end, or without an arrival time, are only counted, as late.
     """
     time = parse_ts("timestamp")
@@ -90,7 +115,7 @@ def hourly_sums(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Da
         counted("pm25").alias("max_pm25"),
         F.unix_micros(as_utc_instant("received_at")).alias("arrival"),
     ).where(F.col("station_id").isNotNull() & F.col("hour").isNotNull())
-    return rows.mapInArrow(_add_up_batches, f"station_id string, {HOUR_SCHEMA}, arrival long")
+    return rows.mapInArrow(_add_up_batches, f"{_as_lists(HOUR_SCHEMA)}, arrival long")
 
 
 class WindowCloser(StatefulProcessor):
@@ -148,14 +173,16 @@ class WindowCloser(StatefulProcessor):
             self.handle.registerTimer(self._closes(coming))
         return closed, next_hour
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        parts = [Hour(*(row[name] for name in Hour._fields)) for row in rows]
-        watermark = timerValues.getCurrentWatermarkInMs()
+    def _take_in(self, key, parts: list[Hour], watermark: int) -> list[Row]:
         closed, next_hour = self._close_due(key, parts, watermark)
         if next_hour is not None and self._closes(next_hour) <= watermark:
             # Its hour has just been closed.
             self.handle.deleteTimer(self._closes(next_hour))
-        return iter(closed)
+        return closed
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        parts = [Hour(*(row[name] for name in Hour._fields)) for row in rows]
+        return iter(self._take_in(key, parts, timerValues.getCurrentWatermarkInMs()))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         return iter(self._close_due(key, [], timerValues.getCurrentWatermarkInMs())[0])
@@ -164,6 +191,34 @@ class WindowCloser(StatefulProcessor):
         pass
 
 
+class ListedWindowCloser(WindowCloser):
+    """Takes a station's hours as lists, hands them out as lists, and closes what the station's newest arrival allows.
+
+    A micro-batch brings all of its readings of a station at once. Later ones arrive at most ``disorder_hours`` before
+    the newest of them, so hours that close earlier are complete and need not be stored until the watermark has moved.
+    """
+
+    def __init__(self, lateness_hours: int = LATENESS_HOURS, disorder_hours: int = 0):
+        super().__init__(lateness_hours)
+        self.disorder_hours = disorder_hours
+
+    def _listed(self, key, closed: list[Row]) -> Iterator[Row]:
+        if closed:
+            names = closed[0].__fields__[1:]
+            yield Row(station_id=key[0], **dict(zip(names, map(list, list(zip(*closed))[1:]))))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        parts, watermark = [], timerValues.getCurrentWatermarkInMs()
+        for row in rows:
+            parts += map(Hour, *(row[name] for name in Hour._fields))
+            if row["newest"] is not None:
+                watermark = max(watermark, row["newest"] // 1000 - self.disorder_hours * HOUR_MS)
+        return self._listed(key, self._take_in(key, parts, watermark))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        return self._listed(key, list(super().handleExpiredTimer(key, timerValues, expiredTimerInfo)))
+
+
 def _mean(name: str) -> Column:
     return F.try_divide(f"{name}_sum", f"{name}_count")
 
@@ -182,11 +237,13 @@ def close_windows(
 
     ``disorder_hours`` is the longest time by which readings come out of arrival order.
     """
-    sums = hourly_sums(stream, lateness_hours).withColumn("arrival", F.timestamp_micros("arrival"))
+    sums = hourly_sums(stream, lateness_hours).withColumn("newest", F.col("arrival")).withColumn("arrival", F.timestamp_micros("arrival"))
     # Without the arrival column Spark drops no row as late: lateness is judged above, for each reading.
     timed = sums.withWatermark("arrival", f"{disorder_hours} hours").drop("arrival")
-    closed = timed.groupBy("station_id").transformWithState(WindowCloser(lateness_hours), CLOSED_SCHEMA, "Append", "EventTime")
-    return _with_alert(closed, threshold)
+    closer = ListedWindowCloser(lateness_hours, disorder_hours)
+    closed = timed.groupBy("station_id").transformWithState(closer, _as_lists(CLOSED_SCHEMA), "Append", "EventTime")
+    windows = closed.select("station_id", F.inline(F.arrays_zip(*closed.columns[1:])))
+    return _with_alert(windows, threshold)
 
 
 def start_windows_and_alerts(

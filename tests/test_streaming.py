@@ -210,6 +210,21 @@ def test_new_readings_close_due_hours_in_one_pass_over_the_state():
     assert [r.hour for r in closer.handleExpiredTimer(("ST000001",), Now(150), None)] == [100]
 
 
+def test_hours_that_can_no_longer_change_are_never_stored():
+    class Start:
+        def getCurrentWatermarkInMs(self):
+            return 0
+
+    closer, state = hw.ListedWindowCloser(disorder_hours=1), _CountedState()
+    closer.init(state)
+    hours = [hw.Hour(hour, 1, 0, 20.0, 1, 0.0, 0, 20.0) for hour in (10, 11, 12)]
+    newest = (12 + hw.LATENESS_HOURS + 1) * hw.HOUR_MS * 1000 + 1000
+    row = dict(zip(hw.Hour._fields, map(list, zip(*hours)))) | {"newest": newest}
+    (closed,) = closer.handleInputRows(("ST000001",), iter([row]), Start())
+    assert (closed.station_id, closed.hour, closed.pm25_before) == ("ST000001", [10, 11], [None, 20.0])
+    assert [(hour, done) for hour, *_, done in state.rows] == [(12, False), (11, True)]
+
+
 def test_state_has_as_many_parts_as_cores(spark):
     keys = ["spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"]
     before = [spark.conf.get(key) for key in keys]
